@@ -57,3 +57,39 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_folder(spark: SparkSession, name: str) -> str:
     """A new, unique folder path under the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def ship_package(spark: SparkSession, folder: str) -> str:
+    """Zip this package into ``folder`` and add it to the session's Python path.
+
+    Needed where executors' Python workers do not have the package installed;
+    the zip is written once per call into a folder the caller owns.
+    """
+    import os
+    import zipfile
+
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    root = os.path.dirname(package_dir)
+    os.makedirs(folder, exist_ok=True)
+    target = os.path.join(folder, f"takt-{uuid.uuid4().hex[:8]}.zip")
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
+        for dirpath, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py") or name.endswith(".sql"):
+                    path = os.path.join(dirpath, name)
+                    zf.write(path, os.path.relpath(path, root))
+    spark.sparkContext.addPyFile(target)
+    return target
+
+
+def materialize(df):
+    """Write ``df`` to the session's reliable checkpoint folder and cut its lineage.
+
+    Used where one intermediate result feeds several branches of a plan, so
+    that its Python passes and shuffles run once.  Reliable checkpoints live in
+    the shared ``spark.checkpoint.dir`` and survive the loss of an executor.
+    """
+    spark = df.sparkSession
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(checkpoint_root(spark) + "/rdd-checkpoints")
+    return df.checkpoint(eager=True)
