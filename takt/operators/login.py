@@ -169,22 +169,23 @@ def _chain(columns: dict, lo: int, hi: int) -> dict:
     return out
 
 
+def badge_step(state: int, emp: int, eligible: bool) -> tuple[str, int]:
+    """One badge scan on a slot: its outcome and the slot's next occupant code."""
+    if state == FREE:
+        return (LOGIN, emp) if eligible else (LOGIN_DENIED, state)
+    if emp == NO_EMPLOYEE:
+        return BAD_FORMAT, state
+    if emp == state:
+        return LOGOUT, FREE
+    return OCCUPIED, state
+
+
 def _replay(columns: dict, lo: int, hi: int) -> dict:
     """Outcome and occupant after each badge of one chunk."""
     state = int(columns["bucket_start"][lo])
     outcomes, holders = [], []
     for e, ok in zip(columns["emp_id"][lo:hi], columns["eligible"][lo:hi]):
-        if state == FREE:
-            if ok:
-                outcome, state = LOGIN, e
-            else:
-                outcome = LOGIN_DENIED
-        elif e == NO_EMPLOYEE:
-            outcome = BAD_FORMAT
-        elif e == state:
-            outcome, state = LOGOUT, FREE
-        else:
-            outcome = OCCUPIED
+        outcome, state = badge_step(state, e, ok)
         outcomes.append(outcome)
         holders.append(None if state == FREE else state)
     return {"scan_id": columns["scan_id"][lo:hi], "outcome": outcomes, "holder_after": holders}

@@ -27,3 +27,30 @@ def chunked_row_number(df: DataFrame, keys: list[str], order_cols: list[str],
     return (local.join(offsets, [*keys, bucket])
             .withColumn(out, (F.col("_local_rank") + F.col("_offset")).cast("int"))
             .drop("_local_rank", "_offset"))
+
+
+def chunked_running_max(df: DataFrame, keys: list[str], order_cols: list[str], bucket: str,
+                        value: str, out: str) -> DataFrame:
+    """Largest ``value`` over *earlier* rows of the same key, computed per bucket.
+
+    Inside a (key, bucket) a window gives the maximum over earlier rows; the
+    maximum over earlier buckets comes from one pre-aggregated row per
+    (key, bucket).  The overall value is the larger of the two (NULL if none).
+    """
+    before = Window.partitionBy(*keys, bucket).orderBy(*order_cols) \
+                   .rowsBetween(Window.unboundedPreceding, -1)
+    local = df.withColumn("_local_max", F.max(value).over(before))
+    per_bucket = df.groupBy(*keys, bucket).agg(F.max(value).alias("_bucket_max"))
+    earlier = Window.partitionBy(*keys).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
+    prior = per_bucket.select(*keys, bucket, F.max("_bucket_max").over(earlier).alias("_prior_max"))
+    return (local.join(prior, [*keys, bucket])
+            .withColumn(out, F.greatest("_local_max", "_prior_max"))
+            .drop("_local_max", "_prior_max"))
+
+
+def span_bucket(df: DataFrame, column: str, n_buckets: int = 4096):
+    """A bucket expression splitting the observed range of ``column`` evenly."""
+    row = df.agg(F.min(column).alias("lo"), F.max(column).alias("hi")).first()
+    lo = row["lo"] or 0
+    width = max(1, ((row["hi"] or 0) - lo) // n_buckets + 1)
+    return F.floor((F.col(column) - F.lit(lo)) / F.lit(width)).cast("long")

@@ -66,8 +66,9 @@ class ScanOrder:
         return ScanOrder(("ts", "scan_id"), F.floor(F.unix_micros("ts") / F.lit(us)))
 
     @staticmethod
-    def by_arrival(chunk_scans: int = 50_000) -> "ScanOrder":
-        return ScanOrder(("scan_id",), F.floor(F.col("scan_id") / F.lit(chunk_scans)))
+    def by_arrival(bucket: Column) -> "ScanOrder":
+        """Arrival order; ``bucket`` must not decrease with scan_id (see ``span_bucket``)."""
+        return ScanOrder(("scan_id",), bucket)
 
 
 # ------------------------------------------------------------------ dimensions

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from takt import schemas
 from takt.operators import scans as S
 from takt.operators import slots as slot_ops
+from takt.operators.ranking import chunked_running_max, span_bucket
 from takt.session import scratch_folder
 from takt.sources.snapshots import conform
 from takt.sources.tables import read_table
@@ -38,6 +39,26 @@ def _distinct(spark: SparkSession, folder: str) -> DataFrame:
     return S.distinct_scans(scan_requests(spark, folder))
 
 
+def parquet_table_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored activities table, loaded by name with its saved column types."""
+    return conform(read_table(spark, folder, "activities"), schemas.ACTIVITIES)
+
+
+def late_scans(spark: SparkSession, folder: str, threshold_us: int = 3_600_000_000) -> DataFrame:
+    """Scans that arrived after a scan of the same scanner made over an hour later.
+
+    ``lag_us`` is the largest scan time among earlier arrivals (smaller scan_id)
+    of the same ID text minus the scan's own time.  The running maximum is
+    computed per arrival bucket so that a busy scanner spans many tasks.
+    """
+    d = _distinct(spark, folder).where(~S.codes.is_blank(F.col("ID")))
+    d = d.select("scan_id", "ID", "ts", F.unix_micros("ts").alias("ts_us"))
+    d = d.withColumn("bucket", span_bucket(d, "scan_id"))
+    r = chunked_running_max(d, ["ID"], ["scan_id"], "bucket", "ts_us", "prior_us")
+    lag = F.col("prior_us") - F.col("ts_us")
+    return r.where(lag > threshold_us).select("scan_id", "ID", "ts", lag.alias("lag_us"))
+
+
 def scan_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """One row per scan_id with the number of delivered copies."""
     return _distinct(spark, folder).select("scan_id", "ts", "Z", "ID",
