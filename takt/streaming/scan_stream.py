@@ -48,69 +48,78 @@ _ELEMENT_OUT = ("scan_id long, ts_us long, workplace_id long, OrderName string,
 _ELEMENT_STATE = "records long, last_scan long"
 
 
+def _columns(frames) -> dict:
+    """The group's rows as plain lists, in ascending scan_id."""
+    frames = list(frames)
+    pdf = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
+    cols = {c: pdf[c].tolist() for c in pdf.columns}
+    ids = cols["scan_id"]
+    if any(ids[i] > ids[i + 1] for i in range(len(ids) - 1)):
+        order = sorted(range(len(ids)), key=ids.__getitem__)
+        cols = {c: [v[i] for i in order] for c, v in cols.items()}
+    return cols
+
+
+def _value(v):
+    """A pandas cell as a Python value, NULL as None."""
+    return None if v is None or v != v else v
+
+
+_SLOT_COLS = [c.strip().split(" ")[0] for c in _SLOT_OUT.split(",")]
+_ELEMENT_COLS = [c.strip().split(" ")[0] for c in _ELEMENT_OUT.split(",")]
+
+
 def _slot_state_machine(key, frames, state):
-    pdf = pd.concat(list(frames), ignore_index=True).sort_values("scan_id", kind="mergesort")
+    c = _columns(frames)
     if state.exists:
         occupant, last = state.get
     else:
-        occupant, last = int(pdf["initial"].iloc[0]), -(2 ** 63)
-    out = []
-    for r in pdf.itertuples(index=False):
-        if r.scan_id <= last:
+        occupant, last = int(c["initial"][0]), -(2 ** 63)
+    out = {name: [] for name in _SLOT_COLS}
+    for i, scan_id in enumerate(c["scan_id"]):
+        if scan_id <= last:
             continue
-        last = r.scan_id
-        if r.kind == "BADGE":
-            emp = login.NO_EMPLOYEE if pd.isna(r.emp_id) else int(r.emp_id)
-            outcome, occupant = login.badge_step(occupant, emp, bool(r.eligible))
-            holder = None if occupant == login.FREE else occupant
-            out.append((r.scan_id, r.ts_us, key[0], key[1], "BADGE", None if pd.isna(r.emp_id)
-                        else int(r.emp_id), outcome, holder, None, None, None, None))
+        last = scan_id
+        emp = _value(c["emp_id"][i])
+        number = _value(c["ElementNumber"][i])
+        if c["kind"][i] == "BADGE":
+            code = login.NO_EMPLOYEE if emp is None else int(emp)
+            outcome, occupant = login.badge_step(occupant, code, bool(c["eligible"][i]))
+            row = ("BADGE", None if emp is None else int(emp), outcome,
+                   None if occupant == login.FREE else occupant, None, None, None, None)
         else:
             operator = None if occupant == login.FREE else occupant
-            if operator is None:
-                outcome = S.NOT_LOGGED_IN
-            elif pd.isna(r.ElementNumber):
-                outcome = S.BAD_FORMAT
-            else:
-                outcome = CANDIDATE
-            number = None if pd.isna(r.ElementNumber) else int(r.ElementNumber)
-            out.append((r.scan_id, r.ts_us, key[0], key[1], "ELEMENT", None, outcome, None,
-                        operator, r.OrderName, r.PositionName, number))
+            outcome = (S.NOT_LOGGED_IN if operator is None
+                       else S.BAD_FORMAT if number is None else CANDIDATE)
+            row = ("ELEMENT", None, outcome, None, operator, c["OrderName"][i],
+                   c["PositionName"][i], None if number is None else int(number))
+        for name, v in zip(_SLOT_COLS, (scan_id, c["ts_us"][i], key[0], key[1]) + row):
+            out[name].append(v)
     state.update((occupant, last))
-    cols = [c.strip().split(" ")[0] for c in _SLOT_OUT.split(",")]
-    frame = pd.DataFrame(out, columns=cols)
-    for c in ["scan_id", "ts_us", "workplace_id", "emp_id", "holder_after", "operator"]:
-        frame[c] = pd.array(frame[c], dtype="Int64")
-    for c in ["scanner", "ElementNumber"]:
-        frame[c] = pd.array(frame[c], dtype="Int32")
-    yield frame
+    yield pd.DataFrame(out)
 
 
 def _element_counter(key, frames, state):
-    pdf = pd.concat(list(frames), ignore_index=True).sort_values("scan_id", kind="mergesort")
+    c = _columns(frames)
     if state.exists:
         records, last = state.get
     else:
-        records, last = int(pdf["stored_count"].iloc[0]), -(2 ** 63)
-    out = []
-    for r in pdf.itertuples(index=False):
-        if r.scan_id <= last:
+        records, last = int(c["stored_count"][0]), -(2 ** 63)
+    out = {name: [] for name in _ELEMENT_COLS}
+    for i, scan_id in enumerate(c["scan_id"]):
+        if scan_id <= last:
             continue
-        last = r.scan_id
+        last = scan_id
         if records < 2:
-            outcome = (S.START, S.FINISH)[records]
-            operator = int(r.operator)
+            outcome, operator = (S.START, S.FINISH)[records], int(c["operator"][i])
             records += 1
         else:
             outcome, operator = S.ALREADY_FINISHED, None
-        out.append((r.scan_id, r.ts_us, key[0], key[1], key[2], key[3], outcome, operator))
+        for name, v in zip(_ELEMENT_COLS, (scan_id, c["ts_us"][i], key[0], key[1], key[2],
+                                           key[3], outcome, operator)):
+            out[name].append(v)
     state.update((records, last))
-    cols = [c.strip().split(" ")[0] for c in _ELEMENT_OUT.split(",")]
-    frame = pd.DataFrame(out, columns=cols)
-    for c in ["scan_id", "ts_us", "workplace_id", "operator"]:
-        frame[c] = pd.array(frame[c], dtype="Int64")
-    frame["ElementNumber"] = pd.array(frame["ElementNumber"], dtype="Int32")
-    yield frame
+    yield pd.DataFrame(out)
 
 
 def invalid_outcomes(scans: DataFrame, workplaces: DataFrame) -> DataFrame:
