@@ -10,7 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_CSV = {"quote": '"', "escape": '"', "encoding": "UTF-8"}
+# Spaces around values are data (titles and dates may carry them), so nothing is trimmed.
+_CSV = {"quote": '"', "escape": '"', "encoding": "UTF-8",
+        "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
 def read_csv_with_header(spark: SparkSession, path: str, columns: list[str],
