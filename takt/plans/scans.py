@@ -146,11 +146,22 @@ def activity_gate(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def scan_outcomes(spark: SparkSession, folder: str) -> DataFrame:
-    """Outcome of every scan in one batch replay, written with its scan_id."""
+    """The batch replay of every scan, with all of its effects written.
+
+    Copies are dropped by scan_id; outcomes are written with their scan_id;
+    START and FINISH scans are appended to the activity log; the final slot
+    occupants are merged into the workplaces table.  Returns the outcomes.
+    """
     r = replay(spark, folder)
-    path = scratch_folder(spark, "scan-outcomes")
-    r.outcomes.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    root = scratch_folder(spark, "scan-replay")
+    r.outcomes.write.mode("overwrite").parquet(f"{root}/outcomes")
+    slot_ops.start_log(r.activities, f"{root}/activities")
+    slot_ops.append_to_log(spark, r.accepted, r.order_cols, f"{root}/activities")
+    wp = workplaces(spark, folder)
+    wp.write.mode("overwrite").parquet(f"{root}/workplaces")
+    slot_ops.merge_workplaces(spark, f"{root}/workplaces",
+                              slot_ops.occupancy(r.badge_outcomes, wp, r.order_cols))
+    return spark.read.parquet(f"{root}/outcomes")
 
 
 def scan_messages(spark: SparkSession, folder: str) -> DataFrame:

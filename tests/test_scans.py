@@ -120,3 +120,25 @@ def test_messages_cover_every_scan(spark, odd):
     rows = m.collect()
     assert all(r.message for r in rows)
     assert {r.http_status for r in rows if r.outcome in ("MISSING_PARAMS", "BAD_FORMAT")} <= {400}
+
+
+def test_append_is_idempotent(spark, odd):
+    import tempfile
+    from takt.operators import slots as slot_ops
+    r = scan_jobs.replay(spark, odd)
+    path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/log"
+    slot_ops.start_log(r.activities, path)
+    first = slot_ops.append_to_log(spark, r.accepted, r.order_cols, path).count()
+    second = slot_ops.append_to_log(spark, r.accepted, r.order_cols, path).count()
+    assert first == second == r.activities.count() + r.accepted.count()
+
+
+def test_slot_update_is_stable_without_new_scans(spark, odd):
+    from takt.operators import slots as slot_ops
+    r = scan_jobs.replay(spark, odd)
+    updated = scan_jobs.workplaces_slot_update(spark, odd)
+    none = r.badge_outcomes.limit(0)
+    again = slot_ops.occupancy(none, updated, r.order_cols)
+    cols = ["WorkplaceID", *[f"CurrentScanerUser{n}" for n in range(1, 6)]]
+    assert sorted(tuple(x) for x in again.select(*cols).collect()) == \
+        sorted(tuple(x) for x in updated.select(*cols).collect())
