@@ -11,14 +11,18 @@ nothing twice:
                 the slot's operator at that moment (state: one occupant and
                 the last applied scan per slot, starting from workplaces).
 ``elements``    numbers accepted element scans per element key (state: one
-                record count per key, starting from the stored activities,
-                never expired because a finished element stays finished).
+                record count per key in a ``MapState``, starting from the
+                stored activities, never expired because a finished element
+                stays finished).  Groups are a workplace and a hash bucket of
+                the element, so a busy workplace spreads over many tasks and
+                Spark's per-group cost is paid per bucket, not per element.
 ``activities``  appends START and FINISH scans to the activity log.
 ``counts``      keeps per-day outcome counts, emitting updated counts each
                 micro-batch.
 
-The slot and element stages each hold one ``applyInPandasWithState`` operator;
-Spark allows one per query, hence the chain.  Each group's rows are sorted by
+The slot stage holds one ``applyInPandasWithState`` operator and the element
+stage one ``transformWithStateInPandas`` operator (which needs the RocksDB
+state store); Spark allows one such operator per query, hence the chain.  Each group's rows are sorted by
 ``scan_id`` inside the state function, since a group arrives in chunks.
 """
 
@@ -29,6 +33,7 @@ from dataclasses import dataclass
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from takt import schemas
@@ -45,7 +50,7 @@ _SLOT_OUT = ("scan_id long, ts_us long, workplace_id long, scanner int, kind str
 _SLOT_STATE = "occupant long, last_scan long"
 _ELEMENT_OUT = ("scan_id long, ts_us long, workplace_id long, OrderName string, "
                 "PositionName string, ElementNumber int, outcome string, operator long")
-_ELEMENT_STATE = "records long, last_scan long"
+STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 
 
 def _columns(frames) -> dict:
@@ -99,27 +104,46 @@ def _slot_state_machine(key, frames, state):
     yield pd.DataFrame(out)
 
 
-def _element_counter(key, frames, state):
-    c = _columns(frames)
-    if state.exists:
-        records, last = state.get
-    else:
-        records, last = int(c["stored_count"][0]), -(2 ** 63)
-    out = {name: [] for name in _ELEMENT_COLS}
-    for i, scan_id in enumerate(c["scan_id"]):
-        if scan_id <= last:
-            continue
-        last = scan_id
-        if records < 2:
-            outcome, operator = (S.START, S.FINISH)[records], int(c["operator"][i])
-            records += 1
-        else:
-            outcome, operator = S.ALREADY_FINISHED, None
-        for name, v in zip(_ELEMENT_COLS, (scan_id, c["ts_us"][i], key[0], key[1], key[2],
-                                           key[3], outcome, operator)):
-            out[name].append(v)
-    state.update((records, last))
-    yield pd.DataFrame(out)
+ELEMENT_BUCKETS = 64  # part of the element state's key; fixed for a checkpoint's lifetime
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+class ElementCounts(StatefulProcessor):
+    """Record count and last applied scan of every element, in arrival order."""
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.counts = handle.getMapState(
+            "records", "OrderName string, PositionName string, ElementNumber int",
+            "records long, last_scan long")
+
+    def handleInputRows(self, key, rows, timerValues):
+        c = _columns(rows)
+        seen: dict = {}
+        out = {name: [] for name in _ELEMENT_COLS}
+        for i, scan_id in enumerate(c["scan_id"]):
+            element = (c["OrderName"][i], c["PositionName"][i], int(c["ElementNumber"][i]))
+            if element not in seen:
+                stored = self.counts.getValue(element)
+                seen[element] = (list(stored) if stored is not None
+                                 else [int(c["stored_count"][i]), -(2 ** 63)])
+            records, last = seen[element]
+            if scan_id <= last:
+                continue
+            if records < 2:
+                outcome, operator = (S.START, S.FINISH)[records], int(c["operator"][i])
+                records += 1
+            else:
+                outcome, operator = S.ALREADY_FINISHED, None
+            seen[element] = [records, scan_id]
+            for name, v in zip(_ELEMENT_COLS, (scan_id, c["ts_us"][i], key[0], *element,
+                                               outcome, operator)):
+                out[name].append(v)
+        for element, (records, last) in seen.items():
+            self.counts.updateValue(element, (records, last))
+        yield pd.DataFrame(out)
+
+    def close(self) -> None:
+        pass
 
 
 def invalid_outcomes(scans: DataFrame, workplaces: DataFrame) -> DataFrame:
@@ -206,8 +230,12 @@ class ScanStreamJob:
             .withColumnRenamed("WorkplaceNumber", "workplace_id")
         cand = cand.join(stored, S.ELEMENT_KEY, "left") \
                    .withColumn("stored_count", F.coalesce("stored_count", F.lit(0)))
-        out = cand.groupBy(*S.ELEMENT_KEY).applyInPandasWithState(
-            _element_counter, _ELEMENT_OUT, _ELEMENT_STATE, "append", GroupStateTimeout.NoTimeout)
+        cand = cand.withColumn("bucket", F.pmod(
+            F.hash("OrderName", "PositionName", "ElementNumber"), F.lit(ELEMENT_BUCKETS)))
+        if self.spark.conf.get(STATE_PROVIDER, "") != ROCKSDB:
+            self.spark.conf.set(STATE_PROVIDER, ROCKSDB)
+        out = cand.groupBy("workplace_id", "bucket").transformWithStateInPandas(
+            ElementCounts(), _ELEMENT_OUT, "Append", "None")
         self._run(out, "elements", trigger)
 
     def run_activities(self, trigger: dict | None = None) -> None:
