@@ -13,8 +13,10 @@ passes:
 1. each chunk computes its transition summary: the occupant at its end for
    each occupant it could start with (free, or an employee badged in it;
    any other holder passes through unchanged);
-2. each slot chains its chunk summaries in order, from the stored occupant,
-   giving every chunk's starting occupant; this pass touches summaries only;
+2. each slot chains its badge chunks' summaries in order, from the stored
+   occupant, giving their starting and ending occupants; this pass touches
+   summaries only.  Chunks without badges start with the end occupant of the
+   latest earlier badge chunk (a JVM window over one row per chunk);
 3. each chunk replays its badges from that occupant, giving every badge its
    outcome and the occupant after it.
 
@@ -42,7 +44,7 @@ CHUNK = SLOT + ["bucket"]
 
 _SUMMARY_SCHEMA = ("workplace_id long, scanner int, bucket long, initial long, "
                    "start_state long, end_state long")
-_START_SCHEMA = "workplace_id long, scanner int, bucket long, bucket_start long"
+_CHAIN_SCHEMA = "workplace_id long, scanner int, bucket long, bucket_start long, bucket_end long"
 _REPLAY_SCHEMA = "scan_id long, outcome string, holder_after long"
 
 
@@ -147,25 +149,25 @@ def _summarize(columns: dict, lo: int, hi: int) -> dict:
 
 
 def _chain(columns: dict, lo: int, hi: int) -> dict:
-    """Starting occupant of each chunk of one slot, from its stored occupant."""
+    """Start and end occupant of each badge chunk of one slot, from its stored occupant."""
     state = int(columns["initial"][lo])
     bucket_col, start_col, end_col = columns["bucket"], columns["start_state"], columns["end_state"]
-    buckets, starts = [], []
+    buckets, starts, ends = [], [], []
     i = lo
     while i < hi:
         b = bucket_col[i]
         trans = {}
         while i < hi and bucket_col[i] == b:
-            if start_col[i] == start_col[i]:  # not NaN: a summary row
-                trans[int(start_col[i])] = int(end_col[i])
+            trans[int(start_col[i])] = int(end_col[i])
             i += 1
         buckets.append(int(b))
         starts.append(state)
-        if trans:
-            state = trans[FREE] if state == FREE else trans.get(state, state)
+        state = trans[FREE] if state == FREE else trans.get(state, state)
+        ends.append(state)
     out = _repeat(columns, lo, SLOT, len(buckets))
     out["bucket"] = buckets
     out["bucket_start"] = starts
+    out["bucket_end"] = ends
     return out
 
 
@@ -197,15 +199,26 @@ def chunk_starts(badges: DataFrame, others: DataFrame, order_cols: list[str]) ->
     ``badges``: ``workplace_id, scanner, bucket, initial, scan_id, emp_id,
     eligible`` plus the order columns.  ``others``: ``workplace_id, scanner,
     bucket, initial`` of chunks that need a starting occupant too.
+
+    Badge chunks are chained in Python from their summaries.  A chunk without
+    badges starts with the end occupant of the slot's latest earlier badge
+    chunk, or the stored occupant: a JVM window over one row per chunk.
     """
     cols = [*CHUNK, "initial", "scan_id", "emp_id", "eligible", *order_cols]
     cols = list(dict.fromkeys(cols))
     summaries = _sorted_groups(badges.select(*cols), CHUNK, order_cols, _summarize,
                                _SUMMARY_SCHEMA)
-    markers = others.select(*CHUNK, "initial").distinct().select(
-        *CHUNK, "initial", F.lit(None).cast("long").alias("start_state"),
-        F.lit(None).cast("long").alias("end_state"))
-    return _sorted_groups(summaries.unionByName(markers), SLOT, ["bucket"], _chain, _START_SCHEMA)
+    chained = _sorted_groups(summaries, SLOT, ["bucket", "start_state"], _chain, _CHAIN_SCHEMA)
+    quiet = others.select(*CHUNK, "initial").distinct().join(
+        chained.select(*CHUNK), CHUNK, "left_anti")
+    rows = quiet.select(*CHUNK, "initial", F.lit(None).cast("long").alias("bucket_end")) \
+        .unionByName(chained.select(*CHUNK, F.lit(None).cast("long").alias("initial"),
+                                    "bucket_end"))
+    earlier = Window.partitionBy(*SLOT).orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    rows = rows.withColumn("_prior_end", F.last("bucket_end", ignorenulls=True).over(earlier))
+    quiet_starts = rows.where(F.col("bucket_end").isNull()).select(
+        *CHUNK, F.coalesce("_prior_end", "initial").alias("bucket_start"))
+    return chained.select(*CHUNK, "bucket_start").unionByName(quiet_starts)
 
 
 def replay_badges(badges: DataFrame, starts: DataFrame, order_cols: list[str]) -> DataFrame:

@@ -77,3 +77,34 @@ def activities_to_json(spark: SparkSession, folder: str) -> DataFrame:
     return text.select(
         F.get_json_object("value", "$.ActivityID").cast("bigint").alias("ActivityID"),
         F.col("value").alias("json"))
+
+
+def create_domain_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Create the typed domain tables in the catalog and load the stored tables into them.
+
+    Returns one row per catalog table with its column count and loaded rows.
+    """
+    import uuid
+
+    from takt.operators.capacity import capacity_long
+    from takt.sources import catalog
+
+    database = f"plant_{uuid.uuid4().hex[:8]}"
+    catalog.create_tables(spark, database, scratch_folder(spark, "domain-tables"))
+    sources = {
+        "production_orders": conform(read_table(spark, folder, "production_orders"), schemas.ORDERS),
+        "activities": conform(read_table(spark, folder, "activities"), schemas.ACTIVITIES),
+        "workplaces": conform(read_table(spark, folder, "workplaces"), schemas.WORKPLACES),
+        "line_capacity": capacity_long(conform(read_table(spark, folder, "line_capacity_wide"),
+                                               schemas.LINE_CAPACITY_WIDE)),
+        "finance": conform(read_table(spark, folder, "finance"), schemas.FINANCE),
+        "employees": _employees(spark, folder).select(
+            *[F.col(c).cast("string") for c in schemas.EMPLOYEE_COLUMNS]),
+        "scan_requests": conform(read_table(spark, folder, "scan_requests"), schemas.SCAN_REQUESTS),
+    }
+    rows = []
+    for name, df in sources.items():
+        catalog.insert(df, f"{database}.{name}")
+        t = spark.table(f"{database}.{name}")
+        rows.append((name, len(t.columns), t.count()))
+    return spark.createDataFrame(rows, "table_name string, n_columns int, n_rows long")

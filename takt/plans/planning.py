@@ -123,3 +123,20 @@ def line_utilization(spark: SparkSession, folder: str) -> DataFrame:
 def overloaded_line_weeks(spark: SparkSession, folder: str) -> DataFrame:
     """Line-weeks of 2024 whose planned load exceeds the available hours."""
     return capacity.overloaded_weeks(line_utilization(spark, folder))
+
+
+def week_bounds(spark: SparkSession, folder: str) -> DataFrame:
+    """Monday and Sunday of every week, in both numberings, of every year the orders touch."""
+    o = orders(spark, folder).select("StartDate", "EndDate")
+    span = planning_calendar_years(o)
+    rows = [(mode, year, week, start, start + planning.DAY * 6)
+            for year in span for mode in cal.MODES
+            for week, start in cal.weeks_of_year(year, mode)]
+    return spark.createDataFrame(
+        rows, "mode string, year int, week int, week_start date, week_end date")
+
+
+def planning_calendar_years(o: DataFrame) -> list[int]:
+    from takt.operators.calendar import date_span_years
+    span = date_span_years(o, ["StartDate", "EndDate"])
+    return list(range(span[0], span[1] + 1)) if span else []
