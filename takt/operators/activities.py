@@ -7,7 +7,7 @@ then ActivityID) is its start and the second its finish.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from takt.operators.slots import utc_day
@@ -106,3 +106,30 @@ def real_hours_by_line_week(durations: DataFrame, workplaces: DataFrame) -> Data
     return (durations.join(wp, "WorkplaceNumber").where(F.col("LineID").isNotNull())
             .groupBy("LineID", week.alias("Week"))
             .agg(F.sum(F.col("duration_s") / 3600.0).alias("RealManHours")))
+
+
+def work_in_progress(activities: DataFrame, workplaces: DataFrame) -> DataFrame:
+    """Elements open at the end of each day, per line.
+
+    An element is open from the UTC day of its start record until the day of
+    its finish record (exclusive); without a finish it stays open.  Each element
+    contributes +1 on its start day and -1 on its finish day; the counts are the
+    running sum of these per line over the days with any change, so the work is
+    one aggregate over elements and one window over (line, day) rows.
+    """
+    r = first_two_records(activities)
+    wp = workplaces.select(F.col("WorkplaceID").alias("WorkplaceNumber"), "LineID")
+    r = r.join(wp, "WorkplaceNumber", "left")
+    starts = r.select("LineID", utc_day(F.col("first.ts")).alias("day"), F.lit(1).alias("delta"))
+    ends = r.where(F.col("second").isNotNull()).select(
+        "LineID", utc_day(F.col("second.ts")).alias("day"), F.lit(-1).alias("delta"))
+    per_day = starts.unionByName(ends).groupBy("LineID", "day").agg(
+        F.sum("delta").alias("delta"),
+        F.sum(F.when(F.col("delta") > 0, 1).otherwise(0)).alias("started"),
+        F.sum(F.when(F.col("delta") < 0, 1).otherwise(0)).alias("finished"))
+    # One row per line and day with a change: bounded by the calendar, not by the elements.
+    running = Window.partitionBy("LineID").orderBy("day").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    return per_day.select("LineID", "day", F.col("started").cast("bigint"),
+                          F.col("finished").cast("bigint"),
+                          F.sum("delta").over(running).cast("bigint").alias("open_elements"))

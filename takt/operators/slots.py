@@ -159,3 +159,23 @@ def outcome_daily(outcomes: DataFrame, prepared: DataFrame) -> DataFrame:
     j = outcomes.join(prepared.select("scan_id", "ts"), "scan_id")
     return j.groupBy(utc_day(F.col("ts")).alias("day"), "outcome").agg(
         F.count(F.lit(1)).alias("n_scans"))
+
+
+def logged_hours_by_week(sessions_df: DataFrame) -> DataFrame:
+    """Hours each operator was logged in per ISO week, from closed sessions.
+
+    A session is cut at Monday 00:00 UTC boundaries: each session yields one row
+    per week it spans (a generated sequence of week starts), so a long session
+    adds to every week it covers.  Sessions still open are left out.
+    """
+    closed = sessions_df.where(F.col("logout_ts").isNotNull())
+    first_monday = F.date_trunc("week", F.col("login_ts"))
+    last_monday = F.date_trunc("week", F.col("logout_ts"))
+    weeks = closed.withColumn("week_start", F.explode(
+        F.sequence(first_monday, last_monday, F.expr("INTERVAL 7 DAYS"))))
+    lo = F.greatest(F.col("login_ts"), F.col("week_start"))
+    hi = F.least(F.col("logout_ts"), F.col("week_start") + F.expr("INTERVAL 7 DAYS"))
+    seconds = (F.unix_micros(hi) - F.unix_micros(lo)) / F.lit(1e6)
+    return weeks.groupBy("emp_id", F.to_date("week_start").alias("week_start")).agg(
+        F.count(F.lit(1)).alias("sessions"),
+        (F.sum(seconds) / 3600.0).alias("logged_hours"))

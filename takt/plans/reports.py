@@ -79,3 +79,9 @@ def line_real_vs_available(spark: SparkSession, folder: str) -> DataFrame:
     path = scratch_folder(spark, "line-capacity-real")
     filled.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
+
+
+def line_work_in_progress(spark: SparkSession, folder: str) -> DataFrame:
+    """Open elements per line at the end of every day with a start or finish."""
+    wp = conform(read_table(spark, folder, "workplaces"), schemas.WORKPLACES)
+    return act.work_in_progress(_activities(spark, folder), wp)

@@ -211,3 +211,18 @@ def append_activities(spark: SparkSession, folder: str) -> DataFrame:
     path = scratch_folder(spark, "activities")
     slot_ops.start_log(r.activities, path)
     return slot_ops.append_to_log(spark, r.accepted, r.order_cols, path)
+
+
+def operator_logged_hours(spark: SparkSession, folder: str) -> DataFrame:
+    """Logged-in hours per operator and week, beside the element work they recorded."""
+    from takt.operators import activities as act
+    r = replay(spark, folder)
+    logged = slot_ops.logged_hours_by_week(slot_ops.sessions(r.badge_outcomes, r.order_cols))
+    work = act.work_durations(r.activities).where(F.col("operator").isNotNull()).groupBy(
+        F.col("operator").alias("emp_id"),
+        F.to_date(F.date_trunc("week", "finish_ts")).alias("week_start")).agg(
+        (F.sum("duration_s") / 3600.0).alias("work_hours"))
+    return logged.join(work, ["emp_id", "week_start"], "full").select(
+        "emp_id", "week_start", F.coalesce("sessions", F.lit(0)).cast("bigint").alias("sessions"),
+        F.coalesce("logged_hours", F.lit(0.0)).alias("logged_hours"),
+        F.coalesce("work_hours", F.lit(0.0)).alias("work_hours"))
