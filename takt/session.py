@@ -62,14 +62,21 @@ def scratch_folder(spark: SparkSession, name: str) -> str:
 
 
 def ship_package(spark: SparkSession, folder: str) -> str:
-    """Zip this package into ``folder`` and add it to the session's Python path.
-
-    Needed where executors' Python workers do not have the package installed;
-    the zip is written once per call into a folder the caller owns.
+    """Make this package available to the session's Python workers.
+
+    Needed where workers do not have the package installed.  The package is
+    zipped into ``folder`` (a folder the caller owns) and added to the workers'
+    path, and it is registered to be pickled by value, so functions and
+    stateful processors sent to Python runners that do not load added files
+    (such as the driver-side runner of ``transformWithStateInPandas``) carry
+    their own code.
     """
     import os
+    import sys
     import zipfile
 
+    from pyspark import cloudpickle
+
     package_dir = os.path.dirname(os.path.abspath(__file__))
     root = os.path.dirname(package_dir)
     os.makedirs(folder, exist_ok=True)
@@ -81,6 +88,7 @@ def ship_package(spark: SparkSession, folder: str) -> str:
                     path = os.path.join(dirpath, name)
                     zf.write(path, os.path.relpath(path, root))
     spark.sparkContext.addPyFile(target)
+    cloudpickle.register_pickle_by_value(sys.modules[__package__])
     return target
 
 
