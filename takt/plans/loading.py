@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from takt import schemas
 from takt.operators import employees as emp
+from takt.operators.capacity import capacity_long
 from takt.operators import integrity
 from takt.session import scratch_folder
-from takt.sources import files
+from takt.sources import catalog, files
 from takt.sources.snapshots import conform
 from takt.sources.tables import read_table
 
@@ -84,11 +87,6 @@ def create_domain_tables(spark: SparkSession, folder: str) -> DataFrame:
 
     Returns one row per catalog table with its column count and loaded rows.
     """
-    import uuid
-
-    from takt.operators.capacity import capacity_long
-    from takt.sources import catalog
-
     database = f"plant_{uuid.uuid4().hex[:8]}"
     catalog.create_tables(spark, database, scratch_folder(spark, "domain-tables"))
     sources = {

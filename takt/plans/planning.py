@@ -9,7 +9,7 @@ from takt import schemas
 from takt.functions import calendar as cal
 from takt.functions.sql import register_working_days
 from takt.operators import capacity, planning
-from takt.operators.calendar import calendar_for
+from takt.operators.calendar import calendar_for, date_span_years
 from takt.session import scratch_folder
 from takt.sources.snapshots import conform, read_snapshot, refresh_snapshot
 from takt.sources.tables import read_table, table_path
@@ -137,6 +137,5 @@ def week_bounds(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def planning_calendar_years(o: DataFrame) -> list[int]:
-    from takt.operators.calendar import date_span_years
     span = date_span_years(o, ["StartDate", "EndDate"])
     return list(range(span[0], span[1] + 1)) if span else []

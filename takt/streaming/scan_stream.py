@@ -223,8 +223,7 @@ class ScanStreamJob:
         self._run(out, "slots", trigger)
 
     def run_elements(self, trigger: dict | None = None) -> None:
-        from pyspark.sql.types import _parse_datatype_string
-        rows = self._read(self.path("slots"), _parse_datatype_string(_SLOT_OUT))
+        rows = self._read(self.path("slots"), _SLOT_OUT)
         cand = rows.where(F.col("outcome") == CANDIDATE)
         stored = self.activities.groupBy(*S.STORED_KEY).agg(F.count(F.lit(1)).alias("stored_count")) \
             .withColumnRenamed("WorkplaceNumber", "workplace_id")
@@ -240,9 +239,8 @@ class ScanStreamJob:
 
     def run_activities(self, trigger: dict | None = None) -> None:
         """Append accepted scans to the activity log, ids after the stored maximum."""
-        from pyspark.sql.types import _parse_datatype_string
         top = self.activities.agg(F.max("ActivityID")).first()[0] or 0
-        rows = self._read(self.path("elements"), _parse_datatype_string(_ELEMENT_OUT))
+        rows = self._read(self.path("elements"), _ELEMENT_OUT)
         acc = rows.where(F.col("outcome").isin(S.START, S.FINISH)).select(
             (F.lit(top) + F.col("scan_id")).cast("bigint").alias("ActivityID"),
             F.col("workplace_id").alias("WorkplaceNumber"), "OrderName", "PositionName",
@@ -252,13 +250,12 @@ class ScanStreamJob:
 
     def run_counts(self, trigger: dict | None = None) -> None:
         """Per-day outcome counts, updated rows written per micro-batch."""
-        from pyspark.sql.types import _parse_datatype_string
         unique = self._read(self.path("unique"), schemas.SCAN_REQUESTS)
         invalid = invalid_outcomes(unique, self.workplaces).select("ts", "outcome")
-        slots = self._read(self.path("slots"), _parse_datatype_string(_SLOT_OUT)) \
+        slots = self._read(self.path("slots"), _SLOT_OUT) \
             .where(F.col("outcome") != CANDIDATE) \
             .select(F.timestamp_micros("ts_us").alias("ts"), "outcome")
-        elements = self._read(self.path("elements"), _parse_datatype_string(_ELEMENT_OUT)) \
+        elements = self._read(self.path("elements"), _ELEMENT_OUT) \
             .select(F.timestamp_micros("ts_us").alias("ts"), "outcome")
         counts = invalid.unionByName(slots).unionByName(elements) \
             .groupBy(utc_day(F.col("ts")).alias("day"), "outcome").agg(
