@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from takt.operators import login
-from takt.operators.ranking import chunked_row_number
+from takt.operators.ranking import chunked_row_number, span_bucket
 from takt.schemas import ACTIVITIES_LOG, SLOT_COLUMNS
 
 
@@ -81,22 +81,20 @@ def sessions(badge_outcomes: DataFrame, order_cols: list[str]) -> DataFrame:
 
 
 def surrogate_ids(accepted: DataFrame, activities: DataFrame, order_cols: list[str],
-                  bucket_seconds: int = 86_400) -> DataFrame:
+                  n_buckets: int = 65_536) -> DataFrame:
     """ActivityID = largest stored id + rank among ``accepted`` by ``order_cols``.
 
-    The rank is computed per day bucket and shifted by earlier buckets' counts,
-    so no single task numbers all new rows.
+    The rank is a row number inside each of ``n_buckets`` even slices of the
+    ordering's range (scan time, or scan_id in arrival order), shifted by the
+    counts of earlier slices; no task numbers more than one slice.
     """
     top = activities.agg(F.max("ActivityID").alias("m")).first()["m"] or 0
-    bucket_us = bucket_seconds * 1_000_000
-    if "ts" in order_cols:
-        bucket = F.floor(F.unix_micros("ts") / F.lit(bucket_us))
-    else:
-        bucket = F.floor(F.col("scan_id") / F.lit(1_000_000))
-    ranked = chunked_row_number(accepted.withColumn("_bucket", bucket), [], order_cols,
-                                "_bucket", "_rank")
+    key = F.unix_micros("ts") if "ts" in order_cols else F.col("scan_id")
+    keyed = accepted.withColumn("_key", key)
+    ranked = chunked_row_number(keyed.withColumn("_bucket", span_bucket(keyed, "_key", n_buckets)),
+                                [], order_cols, "_bucket", "_rank")
     return ranked.withColumn("ActivityID", (F.lit(top) + F.col("_rank")).cast("bigint")) \
-                 .drop("_bucket", "_rank")
+                 .drop("_key", "_bucket", "_rank")
 
 
 def start_log(activities: DataFrame, path: str) -> None:

@@ -142,3 +142,14 @@ def test_slot_update_is_stable_without_new_scans(spark, odd):
     cols = ["WorkplaceID", *[f"CurrentScanerUser{n}" for n in range(1, 6)]]
     assert sorted(tuple(x) for x in again.select(*cols).collect()) == \
         sorted(tuple(x) for x in updated.select(*cols).collect())
+
+
+def test_surrogate_ids_follow_scan_order(spark, odd):
+    want, _ = brute_replay(_load(odd, "scan_requests"), _load(odd, "workplaces"),
+                           _load(odd, "employees_raw"), _load(odd, "activities"))
+    scans_by_id = {s["scan_id"]: s for s in _load(odd, "scan_requests")}
+    accepted = sorted((scans_by_id[k]["ts"], k) for k, v in want.items()
+                      if v["outcome"] in ("START", "FINISH"))
+    top = max(a["ActivityID"] for a in _load(odd, "activities"))
+    got = {r.scan_id: r.ActivityID for r in scan_jobs.assign_surrogate_ids(spark, odd).collect()}
+    assert got == {k: top + i + 1 for i, (_ts, k) in enumerate(accepted)}
