@@ -65,6 +65,26 @@ class ScanOrder:
         us = chunk_seconds * 1_000_000
         return ScanOrder(("ts", "scan_id"), F.floor(F.unix_micros("ts") / F.lit(us)))
 
+    @staticmethod
+    def adaptive(raw_scans: DataFrame, target_rows: int = 200_000,
+                 max_seconds: int = 3600) -> "ScanOrder":
+        """Time order with chunks small enough for the busiest scanner.
+
+        Hourly chunks, unless the scanner with the most scans would average more
+        than ``target_rows`` per chunk over the scans' time span; then the chunk
+        width shrinks in proportion (down to one second).  Costs one partial
+        aggregate over the scans.
+        """
+        per_id = raw_scans.groupBy("ID").agg(
+            F.count(F.lit(1)).alias("n"), F.min("ts").alias("lo"), F.max("ts").alias("hi"))
+        row = per_id.agg(F.max("n").alias("n"), F.min("lo").alias("lo"),
+                         F.max("hi").alias("hi")).first()
+        if row is None or not row["n"]:
+            return ScanOrder.by_time(max_seconds)
+        span = max(1.0, (row["hi"] - row["lo"]).total_seconds())
+        width = int(min(max_seconds, max(1.0, span * target_rows / row["n"])))
+        return ScanOrder.by_time(width)
+
     @staticmethod
     def by_arrival(bucket: Column) -> "ScanOrder":
         """Arrival order; ``bucket`` must not decrease with scan_id (see ``span_bucket``)."""
@@ -181,7 +201,7 @@ class ScanReplay:
         self.workplaces = workplaces
         self.employees = employees
         self.activities = activities
-        self.order = order or ScanOrder.by_time()
+        self.order = order or ScanOrder.adaptive(raw_scans)
         self.order_cols = list(self.order.columns)
 
     @cached_property

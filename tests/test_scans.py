@@ -153,3 +153,12 @@ def test_surrogate_ids_follow_scan_order(spark, odd):
     top = max(a["ActivityID"] for a in _load(odd, "activities"))
     got = {r.scan_id: r.ActivityID for r in scan_jobs.assign_surrogate_ids(spark, odd).collect()}
     assert got == {k: top + i + 1 for i, (_ts, k) in enumerate(accepted)}
+
+
+def test_adaptive_chunks_shrink_for_a_dense_scanner(spark):
+    rows = [(i, T0 + dt.timedelta(seconds=i), "E:1:0", "1:1") for i in range(1000)]
+    raw = spark.createDataFrame(rows, "scan_id long, ts timestamp, Z string, ID string")
+    order = ScanOrder.adaptive(raw, target_rows=100)
+    buckets = raw.select(order.bucket.alias("b")).distinct().count()
+    assert 9 <= buckets <= 11
+    assert ScanOrder.adaptive(raw, target_rows=10_000).columns == ("ts", "scan_id")
