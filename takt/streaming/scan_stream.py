@@ -172,6 +172,7 @@ class ScanStreamJob:
     employees: DataFrame
     activities: DataFrame
     source_glob: str | None = None
+    max_files_per_trigger: int | None = 1000
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -179,10 +180,13 @@ class ScanStreamJob:
     def checkpoint(self, name: str) -> str:
         return f"{self.root}/_checkpoints/{name}"
 
-    def _read(self, path: str, schema, glob: str | None = None) -> DataFrame:
+    def _read(self, path: str, schema, glob: str | None = None,
+              max_files: int | None = None) -> DataFrame:
         reader = self.spark.readStream.schema(schema)
         if glob:
             reader = reader.option("pathGlobFilter", glob)
+        if max_files:
+            reader = reader.option("maxFilesPerTrigger", max_files)
         return reader.parquet(path)
 
     def _run(self, df: DataFrame, name: str, trigger: dict | None) -> None:
@@ -194,7 +198,11 @@ class ScanStreamJob:
 
     # -- stages ---------------------------------------------------------------
     def run_unique(self, trigger: dict | None = None) -> None:
-        raw = self._read(self.source, schemas.SCAN_REQUESTS, self.source_glob)
+        """Drop redelivered copies.  Source files arrive in scan order, so this
+        stage may take them a bounded number per micro-batch; later stages read
+        whole upstream batches, which the per-element order relies on."""
+        raw = self._read(self.source, schemas.SCAN_REQUESTS, self.source_glob,
+                         self.max_files_per_trigger)
         self._run(raw.dropDuplicates(["scan_id"]), "unique", trigger)
 
     def run_slots(self, trigger: dict | None = None) -> None:

@@ -18,13 +18,13 @@ def _load(folder, table):
     return pq.read_table(f"{folder}/{table}.parquet").to_pylist()
 
 
-def _job(spark, folder, source, root, glob=None):
+def _job(spark, folder, source, root, glob=None, max_files=None):
     return ScanStreamJob(
         spark=spark, source=source, root=root,
         workplaces=conform(read_table(spark, folder, "workplaces"), schemas.WORKPLACES),
         employees=read_table(spark, folder, "employees_raw"),
         activities=conform(read_table(spark, folder, "activities"), schemas.ACTIVITIES),
-        source_glob=glob)
+        source_glob=glob, max_files_per_trigger=max_files)
 
 
 def test_stream_in_parts_with_restarts_equals_arrival_replay(spark, odd):
@@ -34,12 +34,14 @@ def test_stream_in_parts_with_restarts_equals_arrival_replay(spark, odd):
     source = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     n = table.num_rows
-    cuts = [0, n // 3, 2 * n // 3, n]
-    for i in range(3):
-        # A new file arrives; a fresh job object restarts from the checkpoints.
+    cuts = [0, n // 5, 2 * n // 5, 3 * n // 5, 4 * n // 5, n]
+    for i in range(5):
+        # New files arrive; a fresh job object restarts from the checkpoints.
         pq.write_table(table.slice(cuts[i], cuts[i + 1] - cuts[i]),
                        os.path.join(source, f"part-{i}.parquet"))
-        _job(spark, odd, source, root).run_available()
+        if i in (0, 2):
+            continue  # two files arrive together: one micro-batch per file
+        _job(spark, odd, source, root, max_files=1).run_available()
     job = _job(spark, odd, source, root)
     got = {}
     for r in job.outcomes().collect():
