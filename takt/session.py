@@ -92,14 +92,15 @@ def ship_package(spark: SparkSession, folder: str) -> str:
     return target
 
 
-def materialize(df):
-    """Write ``df`` to the session's reliable checkpoint folder and cut its lineage.
+def materialize(df, name: str = "intermediate"):
+    """Write ``df`` as a Parquet table in the shared checkpoint folder and read it back.
 
-    Used where one intermediate result feeds several branches of a plan, so
-    that its Python passes and shuffles run once.  Reliable checkpoints live in
-    the shared ``spark.checkpoint.dir`` and survive the loss of an executor.
+    Used where one intermediate result feeds several branches of a plan: its
+    Python passes and shuffles run once, the lineage is cut, and the table
+    survives the loss of an executor.  (An RDD checkpoint would compute the
+    plan twice unless cached.)
     """
     spark = df.sparkSession
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(checkpoint_root(spark) + "/rdd-checkpoints")
-    return df.checkpoint(eager=True)
+    path = scratch_folder(spark, name)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
