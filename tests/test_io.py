@@ -86,3 +86,19 @@ def test_jdbc_ranges_read_every_row_once(spark):
     assert back.rdd.getNumPartitions() == 7
     got = sorted((r.OrderID or 0, r.Comment) for r in back.collect())
     assert got == sorted((r.OrderID or 0, r.Comment) for r in df.collect())
+
+
+def test_activities_json_export_equals_rows(spark, odd):
+    import pyarrow.parquet as pq
+    from takt.plans import loading
+    stored = {r["ActivityID"]: r for r in pq.read_table(f"{odd}/activities.parquet").to_pylist()}
+    got = loading.activities_to_json(spark, odd).collect()
+    assert len(got) == len(stored)
+    for r in got:
+        obj = json.loads(r.json)
+        want = stored[r.ActivityID]
+        for c in ("ActivityID", "WorkplaceNumber", "OrderName", "PositionName", "ElementNumber"):
+            assert obj[c] == want[c]
+        assert obj.get("EmpID") == want["EmpID"]
+        ts = dt.datetime.fromisoformat(obj["Timestamp"].replace("Z", "+00:00"))
+        assert ts == want["Timestamp"].astimezone(dt.timezone.utc)

@@ -116,10 +116,19 @@ def test_sessions_never_overlap(spark, odd):
 
 
 def test_messages_cover_every_scan(spark, odd):
-    m = scan_jobs.scan_messages(spark, odd)
-    rows = m.collect()
-    assert all(r.message for r in rows)
-    assert {r.http_status for r in rows if r.outcome in ("MISSING_PARAMS", "BAD_FORMAT")} <= {400}
+    want, _ = brute_replay(_load(odd, "scan_requests"), _load(odd, "workplaces"),
+                           _load(odd, "employees_raw"), _load(odd, "activities"))
+    rows = scan_jobs.scan_messages(spark, odd).collect()
+    assert len(rows) == len(want)
+    status = {"MISSING_PARAMS": 400, "BAD_FORMAT": 400, "UNKNOWN_SLOT": 500}
+    for r in rows:
+        w = want[r.scan_id]
+        assert r.outcome == w["outcome"] and r.message
+        assert r.http_status == status.get(r.outcome, 200)
+        if r.outcome == "OCCUPIED":
+            assert str(w["holder_after"]) in r.message
+        if r.outcome in ("LOGIN", "LOGOUT"):
+            assert str(w["slot"][0]) in r.message and str(w["slot"][1]) in r.message
 
 
 def test_append_is_idempotent(spark, odd):
