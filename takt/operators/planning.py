@@ -120,7 +120,7 @@ def order_week_shares(spark: SparkSession, orders: DataFrame, year: int,
     weeks = week_table(spark, year, mode)
     weeks = with_day_counts(weeks, "week_start", calendar, mode, "ws_")
     weeks = with_day_counts(weeks, "week_end", calendar, mode, "we_")
-    o = o.join(F.broadcast(weeks), "week_start")
+    o = o.join(F.broadcast(weeks), "week_start")  # at most 54 rows, fixed by the year
     before_lo = F.when(F.col("StartDate") > F.col("week_start"), F.col("s_before")) \
                  .otherwise(F.col("ws_before"))
     through_hi = F.when(F.col("EndDate") < F.col("week_end"), F.col("e_through")) \

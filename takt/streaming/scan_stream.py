@@ -39,6 +39,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from takt import schemas
 from takt.functions import codes
 from takt.operators import login
+from takt.operators.joins import bounded_broadcast
 from takt.operators import scans as S
 from takt.operators.slots import utc_day
 
@@ -151,7 +152,7 @@ def invalid_outcomes(scans: DataFrame, workplaces: DataFrame) -> DataFrame:
     d = S.decode(scans)
     d = d.withColumn("workplace_id", codes.parse_int(F.col("workplace"))) \
          .withColumn("scanner", codes.parse_scanner(F.col("scanner_text")))
-    s = F.broadcast(S.slots(workplaces))  # five rows per stored workplace
+    s = bounded_broadcast(S.slots(workplaces))
     j = d.join(s, (d.workplace_id == s.WorkplaceID) & (d.scanner == s.scanner), "left")
     reason = S.format_reason(j).when(F.col("WorkplaceID").isNull(), F.lit(S.UNKNOWN_SLOT))
     return j.select("scan_id", "ts", reason.alias("outcome")).where(F.col("outcome").isNotNull())
@@ -210,7 +211,7 @@ class ScanStreamJob:
         d = S.decode(scans)
         d = d.withColumn("workplace_id", codes.parse_int(F.col("workplace"))) \
              .withColumn("scanner", codes.parse_scanner(F.col("scanner_text")))
-        s = F.broadcast(S.slots(self.workplaces))  # five rows per stored workplace
+        s = bounded_broadcast(S.slots(self.workplaces))
         j = d.join(s, (d.workplace_id == s.WorkplaceID) & (d.scanner == s.scanner), "inner") \
              .drop(s.scanner)
         j = j.where(S.format_reason(j).isNull())
