@@ -26,20 +26,18 @@ def clean_dates(employees: DataFrame) -> DataFrame:
 
     Empty text is a NULL date, not a rejection.  ``rejected_fields`` names, in
     column order and comma-separated, the columns whose text was rejected.
+    Dates are parsed in one projection and checked in the next, so each date's
+    rule is evaluated once per row.
     """
-    out = []
-    rejected = []
-    for c in EMPLOYEE_COLUMNS:
-        if c in EMPLOYEE_DATE_COLUMNS:
-            value = normalize_date(F.col(c))
-            out.append(value.alias(c))
-            rejected.append(F.when(~is_empty(F.col(c)) & value.isNull(), F.lit(c)))
-        elif c == "EmpID":
-            out.append(F.col(c).cast("bigint").alias(c))
-        else:
-            out.append(F.col(c))
+    raw = {c: f"_raw_{c}" for c in EMPLOYEE_DATE_COLUMNS}
+    parsed = employees.select(
+        *[F.col(c).cast("bigint").alias(c) if c == "EmpID"
+          else normalize_date(F.col(c)).alias(c) if c in raw else F.col(c)
+          for c in EMPLOYEE_COLUMNS],
+        *[F.col(c).alias(r) for c, r in raw.items()])
+    rejected = [F.when(~is_empty(F.col(r)) & F.col(c).isNull(), F.lit(c)) for c, r in raw.items()]
     fields = F.concat_ws(",", *rejected)
-    return employees.select(*out, F.when(fields != "", fields).alias("rejected_fields"))
+    return parsed.select(*EMPLOYEE_COLUMNS, F.when(fields != "", fields).alias("rejected_fields"))
 
 
 def staff_dimension(employees: DataFrame) -> DataFrame:
