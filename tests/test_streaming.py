@@ -53,3 +53,27 @@ def test_stream_in_parts_with_restarts_equals_arrival_replay(spark, odd):
     # Running again with nothing new changes nothing.
     job.run_available()
     assert job.outcomes().count() == len(want)
+
+
+def test_stream_equals_batch_when_times_follow_arrival(spark, odd):
+    """Scan times are rewritten to follow scan_id (made-up times for the test)."""
+    import pyarrow as pa
+    import pyarrow.compute as pc
+
+    from takt.operators.scans import ScanReplay
+
+    table = pq.read_table(f"{odd}/scan_requests.parquet")
+    order = pc.rank(table["scan_id"], sort_keys="ascending", tiebreaker="dense")
+    base = pa.scalar(1_704_067_200_000_000, pa.int64())  # 2024-01-01 UTC, in microseconds
+    micros = pc.add(base, pc.multiply(pc.cast(order, pa.int64()), pa.scalar(60_000_000, pa.int64())))
+    ts = pc.cast(micros, pa.timestamp("us", tz="UTC"))
+    table = table.set_column(table.schema.get_field_index("ts"), "ts", ts)
+    source = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    pq.write_table(table, os.path.join(source, "scan_requests.parquet"))
+
+    job = _job(spark, odd, source, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    job.run_available()
+    streamed = {r.scan_id: (r.outcome, r.operator) for r in job.outcomes().collect()}
+    batch = ScanReplay(spark.read.parquet(source), job.workplaces, job.employees, job.activities)
+    replayed = {r.scan_id: (r.outcome, r.operator) for r in batch.outcomes.collect()}
+    assert streamed == replayed
