@@ -187,6 +187,12 @@ def badge_titles(scans: DataFrame, employees: DataFrame) -> DataFrame:
             .withColumnRenamed("Title", "title")
 
 
+def element_record_counts(activities: DataFrame) -> DataFrame:
+    """Stored records per element key, keyed like element scans (``workplace_id``)."""
+    return activities.groupBy(*STORED_KEY).agg(F.count(F.lit(1)).alias("stored_count")) \
+        .withColumnRenamed("WorkplaceNumber", "workplace_id")
+
+
 # ------------------------------------------------------------------ replay
 
 class ScanReplay:
@@ -201,8 +207,13 @@ class ScanReplay:
         self.workplaces = workplaces
         self.employees = employees
         self.activities = activities
-        self.order = order or ScanOrder.adaptive(raw_scans)
-        self.order_cols = list(self.order.columns)
+        self._order = order
+        self.order_cols = list(order.columns) if order else ["ts", "scan_id"]
+
+    @cached_property
+    def order(self) -> ScanOrder:
+        """The given order, or time order with chunks sized for the busiest scanner."""
+        return self._order or ScanOrder.adaptive(self.raw_scans)
 
     @cached_property
     def prepared(self) -> DataFrame:
@@ -255,8 +266,7 @@ class ScanReplay:
         return materialize(self.elements.join(ops, "scan_id"))
 
     def stored_counts(self) -> DataFrame:
-        return self.activities.groupBy(*STORED_KEY).agg(F.count(F.lit(1)).alias("stored_count")) \
-            .withColumnRenamed("WorkplaceNumber", "workplace_id")
+        return element_record_counts(self.activities)
 
     @cached_property
     def candidates(self) -> DataFrame:

@@ -121,7 +121,6 @@ def scan_operator_asof(spark: SparkSession, folder: str) -> DataFrame:
 
 def activity_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Stored records of the same element at the same workplace, per element scan."""
-    r = replay(spark, folder)
     d = S.decode(_distinct(spark, folder))
     e = d.where((F.col("z_fields") == 3) & (F.col("f1") != "E") & (F.col("id_fields") == 2))
     e = e.select("scan_id",
@@ -129,7 +128,7 @@ def activity_counts(spark: SparkSession, folder: str) -> DataFrame:
                  F.col("f1").alias("OrderName"), F.col("f2").alias("PositionName"),
                  S.codes.parse_int(F.col("f3")).try_cast("int").alias("ElementNumber"))
     e = e.where(F.col("workplace_id").isNotNull() & F.col("ElementNumber").isNotNull())
-    counts = r.stored_counts()
+    counts = S.element_record_counts(activities(spark, folder))
     return e.join(counts, S.ELEMENT_KEY, "left").select(
         "scan_id", "workplace_id", "OrderName", "PositionName", "ElementNumber",
         F.coalesce("stored_count", F.lit(0)).cast("bigint").alias("stored_count"))

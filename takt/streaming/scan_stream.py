@@ -234,8 +234,7 @@ class ScanStreamJob:
     def run_elements(self, trigger: dict | None = None) -> None:
         rows = self._read(self.path("slots"), _SLOT_OUT)
         cand = rows.where(F.col("outcome") == CANDIDATE)
-        stored = self.activities.groupBy(*S.STORED_KEY).agg(F.count(F.lit(1)).alias("stored_count")) \
-            .withColumnRenamed("WorkplaceNumber", "workplace_id")
+        stored = S.element_record_counts(self.activities)
         cand = cand.join(stored, S.ELEMENT_KEY, "left") \
                    .withColumn("stored_count", F.coalesce("stored_count", F.lit(0)))
         cand = cand.withColumn("bucket", F.pmod(
