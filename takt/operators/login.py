@@ -193,22 +193,25 @@ def _replay(columns: dict, lo: int, hi: int) -> dict:
     return {"scan_id": columns["scan_id"][lo:hi], "outcome": outcomes, "holder_after": holders}
 
 
-def chunk_starts(badges: DataFrame, others: DataFrame, order_cols: list[str]) -> DataFrame:
-    """Occupant at the start of every chunk holding a badge or another scan.
+def chain_badge_chunks(badges: DataFrame, order_cols: list[str]) -> DataFrame:
+    """Start and end occupant of every chunk holding a badge.
 
     ``badges``: ``workplace_id, scanner, bucket, initial, scan_id, emp_id,
-    eligible`` plus the order columns.  ``others``: ``workplace_id, scanner,
-    bucket, initial`` of chunks that need a starting occupant too.
-
-    Badge chunks are chained in Python from their summaries.  A chunk without
-    badges starts with the end occupant of the slot's latest earlier badge
-    chunk, or the stored occupant: a JVM window over one row per chunk.
+    eligible`` plus the order columns.  Chunk summaries are chained per slot
+    in Python; the chain sees summaries only, never the scans.
     """
-    cols = [*CHUNK, "initial", "scan_id", "emp_id", "eligible", *order_cols]
-    cols = list(dict.fromkeys(cols))
+    cols = list(dict.fromkeys([*CHUNK, "initial", "scan_id", "emp_id", "eligible", *order_cols]))
     summaries = _sorted_groups(badges.select(*cols), CHUNK, order_cols, _summarize,
                                _SUMMARY_SCHEMA)
-    chained = _sorted_groups(summaries, SLOT, ["bucket", "start_state"], _chain, _CHAIN_SCHEMA)
+    return _sorted_groups(summaries, SLOT, ["bucket", "start_state"], _chain, _CHAIN_SCHEMA)
+
+
+def quiet_chunk_starts(others: DataFrame, chained: DataFrame) -> DataFrame:
+    """Starting occupant of chunks of ``others`` that hold no badge.
+
+    Such a chunk starts with the end occupant of the slot's latest earlier
+    badge chunk, or the stored occupant: a JVM window over one row per chunk.
+    """
     quiet = others.select(*CHUNK, "initial").distinct().join(
         chained.select(*CHUNK), CHUNK, "left_anti")
     rows = quiet.select(*CHUNK, "initial", F.lit(None).cast("long").alias("bucket_end")) \
@@ -216,9 +219,14 @@ def chunk_starts(badges: DataFrame, others: DataFrame, order_cols: list[str]) ->
                                     "bucket_end"))
     earlier = Window.partitionBy(*SLOT).orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     rows = rows.withColumn("_prior_end", F.last("bucket_end", ignorenulls=True).over(earlier))
-    quiet_starts = rows.where(F.col("bucket_end").isNull()).select(
+    return rows.where(F.col("bucket_end").isNull()).select(
         *CHUNK, F.coalesce("_prior_end", "initial").alias("bucket_start"))
-    return chained.select(*CHUNK, "bucket_start").unionByName(quiet_starts)
+
+
+def chunk_starts(badges: DataFrame, others: DataFrame, order_cols: list[str]) -> DataFrame:
+    """Occupant at the start of every chunk holding a badge or one of ``others``."""
+    chained = chain_badge_chunks(badges, order_cols)
+    return chained.select(*CHUNK, "bucket_start").unionByName(quiet_chunk_starts(others, chained))
 
 
 def replay_badges(badges: DataFrame, starts: DataFrame, order_cols: list[str]) -> DataFrame:

@@ -246,14 +246,23 @@ class ScanReplay:
         return e.withColumn("ElementNumber", codes.parse_int(F.col("f3")).try_cast("int")) \
                 .withColumnRenamed("f1", "OrderName").withColumnRenamed("f2", "PositionName")
 
+    @cached_property
+    def badge_chunks(self) -> DataFrame:
+        """Start and end occupant of every chunk holding a badge."""
+        return materialize(login.chain_badge_chunks(self.badges, self.order_cols))
+
     @cached_property
     def chunk_starts(self) -> DataFrame:
-        return materialize(login.chunk_starts(self.badges, self.elements, self.order_cols))
+        """Starting occupant of every chunk holding a badge or an element scan."""
+        quiet = login.quiet_chunk_starts(self.elements, self.badge_chunks)
+        return materialize(self.badge_chunks.select(*login.CHUNK, "bucket_start")
+                           .unionByName(quiet))
 
     @cached_property
     def badge_outcomes(self) -> DataFrame:
         """``scan_id, workplace_id, scanner, emp_id, outcome, holder_after`` + order."""
-        res = login.replay_badges(self.badges, self.chunk_starts, self.order_cols)
+        starts = self.badge_chunks.select(*login.CHUNK, "bucket_start")
+        res = login.replay_badges(self.badges, starts, self.order_cols)
         return materialize(self.badges.select("scan_id", *login.CHUNK, "emp_id",
                                               *[c for c in self.order_cols if c != "scan_id"])
                            .join(res, "scan_id"))
