@@ -171,3 +171,18 @@ def test_adaptive_chunks_shrink_for_a_dense_scanner(spark):
     buckets = raw.select(order.bucket.alias("b")).distinct().count()
     assert 9 <= buckets <= 11
     assert ScanOrder.adaptive(raw, target_rows=10_000).columns == ("ts", "scan_id")
+
+
+def test_partitioning_changes_nothing_and_busy_slot_spans_chunks(spark, odd):
+    base = scan_jobs.replay(spark, odd)
+    want = {r.scan_id: (r.outcome, r.operator) for r in base.outcomes.collect()}
+    busiest = base.badge_chunks.groupBy("workplace_id", "scanner").count() \
+                  .orderBy("count", ascending=False).first()
+    assert busiest["count"] > 50
+    old = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "3")
+    try:
+        other = scan_jobs.replay(spark, odd)
+        assert {r.scan_id: (r.outcome, r.operator) for r in other.outcomes.collect()} == want
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", old)
