@@ -190,6 +190,12 @@ class ScanStreamJob:
             reader = reader.option("maxFilesPerTrigger", max_files)
         return reader.parquet(path)
 
+    def _use_rocksdb(self) -> None:
+        """Keep streaming state in RocksDB (required by the element stage); a query
+        keeps the provider recorded in its checkpoint on restart."""
+        if self.spark.conf.get(STATE_PROVIDER, "") != ROCKSDB:
+            self.spark.conf.set(STATE_PROVIDER, ROCKSDB)
+
     def _run(self, df: DataFrame, name: str, trigger: dict | None) -> None:
         q = (df.writeStream.format("parquet").outputMode("append")
              .option("path", self.path(name)).option("checkpointLocation", self.checkpoint(name))
@@ -202,11 +208,13 @@ class ScanStreamJob:
         """Drop redelivered copies.  Source files arrive in scan order, so this
         stage may take them a bounded number per micro-batch; later stages read
         whole upstream batches, which the per-element order relies on."""
+        self._use_rocksdb()
         raw = self._read(self.source, schemas.SCAN_REQUESTS, self.source_glob,
                          self.max_files_per_trigger)
         self._run(raw.dropDuplicates(["scan_id"]), "unique", trigger)
 
     def run_slots(self, trigger: dict | None = None) -> None:
+        self._use_rocksdb()
         scans = self._read(self.path("unique"), schemas.SCAN_REQUESTS)
         d = S.decode(scans)
         d = d.withColumn("workplace_id", codes.parse_int(F.col("workplace"))) \
@@ -239,8 +247,7 @@ class ScanStreamJob:
                    .withColumn("stored_count", F.coalesce("stored_count", F.lit(0)))
         cand = cand.withColumn("bucket", F.pmod(
             F.hash("OrderName", "PositionName", "ElementNumber"), F.lit(ELEMENT_BUCKETS)))
-        if self.spark.conf.get(STATE_PROVIDER, "") != ROCKSDB:
-            self.spark.conf.set(STATE_PROVIDER, ROCKSDB)
+        self._use_rocksdb()
         out = cand.groupBy("workplace_id", "bucket").transformWithStateInPandas(
             ElementCounts(), _ELEMENT_OUT, "Append", "None")
         self._run(out, "elements", trigger)
@@ -258,6 +265,7 @@ class ScanStreamJob:
 
     def run_counts(self, trigger: dict | None = None) -> None:
         """Per-day outcome counts, updated rows written per micro-batch."""
+        self._use_rocksdb()
         unique = self._read(self.path("unique"), schemas.SCAN_REQUESTS)
         invalid = invalid_outcomes(unique, self.workplaces).select("ts", "outcome")
         slots = self._read(self.path("slots"), _SLOT_OUT) \
