@@ -13,9 +13,9 @@ def bounded_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT,
                       known_rows: int | None = None) -> DataFrame:
     """Mark ``df`` for broadcast if it has at most ``limit`` rows.
 
-    When the size is not known from the plan's parameters, it is measured with a
-    short ``limit(limit + 1).count()``.  Larger sides are left to Spark's sort-merge
+    When the size is not known from the plan's parameters, it is counted, which
+    Spark combines within each task first.  Larger sides are left to Spark's sort-merge
     or shuffled hash join (and AQE's runtime re-planning).
     """
-    n = known_rows if known_rows is not None else df.limit(limit + 1).count()
+    n = known_rows if known_rows is not None else df.count()
     return F.broadcast(df) if n <= limit else df
