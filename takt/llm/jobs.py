@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from takt.llm.decontamination import contaminated
 from takt.llm.exact_dedup import exact_duplicates
+from takt.llm.jaccard_join import similar_groups
 from takt.llm.packing import pack
 from takt.llm.token_counts import context_limits, length_histogram
 from takt.llm.tokens import tokenizer_path
@@ -37,3 +38,8 @@ def token_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Documents, tokens and losses of the whole corpus for every context limit."""
     histogram = materialize(length_histogram(read_table(spark, folder, "documents"), tokenizer_path()), "token-lengths")
     return context_limits(histogram)
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents whose three-word shingles agree to at least 90 percent."""
+    return similar_groups(read_table(spark, folder, "documents"), percent=90, width=3)
