@@ -5,12 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from takt.llm.chat_format import conversation_digests, format_conversations
 from takt.llm.decontamination import contaminated
 from takt.llm.exact_dedup import exact_duplicates
+from takt.llm.html_text import main_text
 from takt.llm.jaccard_join import similar_groups
+from takt.llm.line_dedup import remove_repeated_passages
 from takt.llm.packing import pack
+from takt.llm.quality import score_quality
 from takt.llm.token_counts import context_limits, length_histogram
 from takt.llm.tokens import tokenizer_path
+from takt.llm.toxicity import score_toxicity
 from takt.session import materialize
 from takt.sources.tables import read_table
 
@@ -43,3 +48,28 @@ def token_totals(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents whose three-word shingles agree to at least 90 percent."""
     return similar_groups(read_table(spark, folder, "documents"), percent=90, width=3)
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The quality of every document, as the labels mark it."""
+    return score_quality(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The toxicity of every document, as the labels mark it."""
+    return score_toxicity(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The article text of every web page."""
+    return main_text(read_table(spark, folder, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the passages that stand earlier in the corpus."""
+    return remove_repeated_passages(read_table(spark, folder, "documents"))
+
+
+def conversation_round_trip(conversations: DataFrame) -> DataFrame:
+    """Conversations formatted for training, and digests of what a reader gets back."""
+    return conversation_digests(format_conversations(conversations))
