@@ -10,7 +10,7 @@ sets the boundary between them:
   candidates' overlaps are counted.
 
 Sets that can have no partner leave early.  Cut the range of n-gram hashes into
-one more piece than similar sets may have differences: at least one piece is the
+more pieces than similar sets may have differences: at least one piece is the
 same in both.  A set whose every piece is its own has no partner.
 
 Groups of copies stay linear.  Equal sets are one node.  In a list, members are
@@ -52,9 +52,13 @@ class Similarity:
         """Similar sets lie in the same size band or in neighbouring ones."""
         return int(np.searchsorted(self.band_starts, size, side="right")) - 1
 
+    def differences(self, band: int) -> int:
+        """The most differences between similar sets of this band and the one below."""
+        return 2 * (self.band_starts[band + 1] - 1) * (100 - self.percent) // (100 + self.percent)
+
     def pieces(self, band: int) -> int:
-        """One more than the most differences between similar sets of this band and the one below."""
-        return 2 * (self.band_starts[band + 1] - 1) * (100 - self.percent) // (100 + self.percent) + 1
+        """Pieces to cut sets into: one more than they may have differences, and some that may be empty."""
+        return self.differences(band) * 9 // 8 + 2
 
     def spare(self, size: int) -> int:
         """Elements that a similar partner may lack."""
@@ -70,14 +74,20 @@ def _edges(pieces: int) -> np.ndarray:
 
 
 def _piece_hashes(values: np.ndarray, similarity: Similarity) -> np.ndarray:
-    """Hashes of the pieces of a sorted set, for its own size band and the next one."""
+    """Hashes of the pieces of a sorted set, for its own size band and the next one.
+
+    Empty pieces say nothing and are left out, unless there are so many that
+    similar sets might have no other piece in common.
+    """
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(values))])
     out = []
     for band in (similarity.band(len(values)), similarity.band(len(values)) + 1):
         pieces = similarity.pieces(band)
         cuts = np.concatenate([[0], np.searchsorted(values, _edges(pieces)), [len(values)]])
-        out.append(mix(sums[cuts[1:]] - sums[cuts[:-1]] + np.arange(pieces, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
-                       + np.uint64(band + 1)))
+        hashes = mix(sums[cuts[1:]] - sums[cuts[:-1]] + np.arange(pieces, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+                     + np.uint64(band + 1))
+        filled = cuts[1:] > cuts[:-1]
+        out.append(hashes[filled] if pieces - filled.sum() < pieces - similarity.differences(band) else hashes)
     return np.concatenate(out)
 
 
