@@ -1,6 +1,6 @@
 """Benchmark texts found in a corpus through a distributed positional inverted index.
 
-``build_index`` stores, for every few megabytes of documents, the positions of
+``build_index`` stores, for every two megabytes of documents, the positions of
 each term (a posting list).  ``find_phrases`` looks phrases up in every part of
 that index: it starts with a phrase's rarest term, shifts its positions to where
 the phrase would begin, and keeps the beginnings that the posting lists of the
@@ -22,6 +22,8 @@ from takt.session import materialize
 
 #: Distinct phrases looked up together; their terms, at most 8 bytes each, are broadcast.
 PHRASES_AT_ONCE = 200_000
+#: Bytes of text that one row of the index covers.
+PART_BYTES = 2 << 20
 #: Beginnings checked together, which bounds a task's memory.
 _BEGINNINGS_AT_ONCE = 1 << 20
 
@@ -34,7 +36,7 @@ def _lists(values: np.ndarray | pa.Array) -> pa.Array:
 
 
 def build_index(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """Store the positional index of whole texts and return it; a row covers a few MB of documents.
+    """Store the positional index of whole texts and return it; a row covers about 2 MB of documents.
 
     ``terms`` are the hashes of the distinct words, ascending; the positions of
     term i are ``positions[term_starts[i]:term_starts[i + 1]]``, counted over the
@@ -43,7 +45,7 @@ def build_index(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     """
     def postings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, last in text_slices(batch.column(1)):
+            for first, last in text_slices(batch.column(1), PART_BYTES):
                 words, starts = word_hashes(batch.column(1).slice(first, last - first), ALNUM)
                 words = words.view(np.int64)
                 positions = np.argsort(words, kind="stable").astype(np.int32)

@@ -47,9 +47,9 @@ def exact_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: st
         rows.withColumn("prefix", prefix).join(bounded_broadcast(shared), ["bytes", "prefix"], "left").select(
             "id", "bytes", "shared", (digest if hash_all else F.when(F.col("shared"), digest)).alias("text_sha256")),
         "text-hashes")
-    groups = (hashed.where("shared").groupBy("bytes", "text_sha256")
-              .agg(F.max("id").alias("keep_id"), F.count("*").alias("group_size")).where("group_size > 1"))
-    result = hashed.join(groups, ["bytes", "text_sha256"], "left")
+    groups = materialize(hashed.where("shared").groupBy("bytes", "text_sha256").agg(
+        F.max("id").alias("keep_id"), F.count("*").alias("group_size")).where("group_size > 1"), "copies")
+    result = hashed.join(bounded_broadcast(groups), ["bytes", "text_sha256"], "left")
     keep_id = F.when(F.col("group_size").isNull(), F.col("id")).otherwise(F.col("keep_id"))
     return result.select(
         F.col("id").alias(id_column), keep_id.alias("keep_id"),

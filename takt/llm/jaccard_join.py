@@ -131,13 +131,14 @@ def _sets(docs: DataFrame, width: int, similarity: Similarity) -> DataFrame:
     """(id, n, key, pieces, light) of every document; ``light`` holds the n-grams of small sets."""
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = list(_ngram_sets(batch.column(1), width))
-            pieces = [_piece_hashes(s, similarity).view(np.int64) if len(s) else None for s in sets]
-            yield pa.RecordBatch.from_arrays([
-                batch.column(0), pa.array([len(s) for s in sets], pa.int64()), pa.array(map(_set_key, sets), pa.int64()),
-                pa.array(pieces, pa.list_(pa.int64())),
-                pa.array([s.view(np.int64) if len(s) < LARGEST_LIGHT else None for s in sets], pa.list_(pa.int64())),
-            ], ["id", "n", "key", "pieces", "light"])
+            for first, last in text_slices(batch.column(1)):
+                sets = list(_ngram_sets(batch.column(1).slice(first, last - first), width))
+                pieces = [_piece_hashes(s, similarity).view(np.int64) if len(s) else None for s in sets]
+                yield pa.RecordBatch.from_arrays([
+                    batch.column(0).slice(first, last - first), pa.array([len(s) for s in sets], pa.int64()),
+                    pa.array(map(_set_key, sets), pa.int64()), pa.array(pieces, pa.list_(pa.int64())),
+                    pa.array([s.view(np.int64) if len(s) < LARGEST_LIGHT else None for s in sets], pa.list_(pa.int64())),
+                ], ["id", "n", "key", "pieces", "light"])
 
     return materialize(docs.mapInArrow(
         describe, f"id {docs.schema['id'].dataType.simpleString()}, n long, key long, pieces array<long>, light array<long>"),
