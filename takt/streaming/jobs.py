@@ -12,23 +12,23 @@ from takt import schemas
 from takt.operators.slots import start_log
 from takt.session import scratch_folder
 from takt.sources.snapshots import conform
-from takt.sources.tables import read_table
+from takt.sources.tables import read_table, table_path
 from takt.streaming.scan_stream import ScanStreamJob
 
 
 def job(spark: SparkSession, folder: str) -> ScanStreamJob:
     return ScanStreamJob(
-        spark=spark, source=folder, root=scratch_folder(spark, "scan-stream"),
+        # The pattern matches the table whether it is one file or a folder of part files.
+        spark=spark, source=table_path(folder, "scan_requests")[:-1] + "[t]", root=scratch_folder(spark, "scan-stream"),
         workplaces=conform(read_table(spark, folder, "workplaces"), schemas.WORKPLACES),
         employees=read_table(spark, folder, "employees_raw"),
-        activities=conform(read_table(spark, folder, "activities"), schemas.ACTIVITIES),
-        source_glob="scan_requests.parquet")
+        activities=conform(read_table(spark, folder, "activities"), schemas.ACTIVITIES))
 
 
 def scan_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Outcome of every scan, decided in arrival order by the continuous job."""
     j = job(spark, folder)
-    j.run_available()
+    j.run_outcomes()
     return j.outcomes()
 
 

@@ -1,6 +1,7 @@
 """The scan job, run continuously over arriving scan files.
 
-Scans take effect in arrival order (ascending ``scan_id``).  The job is a
+Scans take effect as they arrive, those of one micro-batch in order of
+``scan_id``; a scan that arrives late acts then and is never skipped.  The job is a
 chain of streaming queries joined by Parquet file sinks, each with its own
 checkpoint, so a stop at any point and a restart lose nothing and apply
 nothing twice:
@@ -8,8 +9,9 @@ nothing twice:
 ``unique``      drops redelivered copies by ``scan_id`` (state: seen ids).
 ``slots``       decodes and validates scans against the stored slots and staff,
                 and runs each slot's login state machine; element scans get
-                the slot's operator at that moment (state: one occupant and
-                the last applied scan per slot, starting from workplaces).
+                the slot's operator at that moment (state: one occupant per
+                slot, starting from workplaces).
+``refused``     writes the outcome of scans that never reach a slot.
 ``elements``    numbers accepted element scans per element key (state: one
                 record count per key in a ``MapState``, starting from the
                 stored activities, never expired because a finished element
@@ -33,7 +35,7 @@ from dataclasses import dataclass
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from takt import schemas
@@ -48,9 +50,10 @@ CANDIDATE = "CANDIDATE"
 _SLOT_OUT = ("scan_id long, ts_us long, workplace_id long, scanner int, kind string, "
              "emp_id long, outcome string, holder_after long, operator long, "
              "OrderName string, PositionName string, ElementNumber int")
-_SLOT_STATE = "occupant long, last_scan long"
+_SLOT_STATE = "occupant long"
 _ELEMENT_OUT = ("scan_id long, ts_us long, workplace_id long, OrderName string, "
                 "PositionName string, ElementNumber int, outcome string, operator long")
+_REFUSED_OUT = "scan_id long, ts timestamp, outcome string"
 STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 
 
@@ -77,15 +80,9 @@ _ELEMENT_COLS = [c.strip().split(" ")[0] for c in _ELEMENT_OUT.split(",")]
 
 def _slot_state_machine(key, frames, state):
     c = _columns(frames)
-    if state.exists:
-        occupant, last = state.get
-    else:
-        occupant, last = int(c["initial"][0]), -(2 ** 63)
+    occupant = state.get[0] if state.exists else int(c["initial"][0])
     out = {name: [] for name in _SLOT_COLS}
     for i, scan_id in enumerate(c["scan_id"]):
-        if scan_id <= last:
-            continue
-        last = scan_id
         emp = _value(c["emp_id"][i])
         number = _value(c["ElementNumber"][i])
         if c["kind"][i] == "BADGE":
@@ -101,21 +98,25 @@ def _slot_state_machine(key, frames, state):
                    c["PositionName"][i], None if number is None else int(number))
         for name, v in zip(_SLOT_COLS, (scan_id, c["ts_us"][i], key[0], key[1]) + row):
             out[name].append(v)
-    state.update((occupant, last))
+    state.update((occupant,))
     yield pd.DataFrame(out)
 
 
-ELEMENT_BUCKETS = 64  # part of the element state's key; fixed for a checkpoint's lifetime
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 class ElementCounts(StatefulProcessor):
-    """Record count and last applied scan of every element, in arrival order."""
+    """Record count of every element; the stored activities are its state at the start."""
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.counts = handle.getMapState(
             "records", "OrderName string, PositionName string, ElementNumber int",
-            "records long, last_scan long")
+            "records long")
+
+    def handleInitialState(self, key, initialState, timerValues) -> None:
+        for order, position, number, records in zip(*(initialState[c].tolist() for c in (
+                "OrderName", "PositionName", "ElementNumber", "stored_count"))):
+            self.counts.updateValue((order, position, int(number)), (int(records),))
 
     def handleInputRows(self, key, rows, timerValues):
         c = _columns(rows)
@@ -125,22 +126,19 @@ class ElementCounts(StatefulProcessor):
             element = (c["OrderName"][i], c["PositionName"][i], int(c["ElementNumber"][i]))
             if element not in seen:
                 stored = self.counts.getValue(element)
-                seen[element] = (list(stored) if stored is not None
-                                 else [int(c["stored_count"][i]), -(2 ** 63)])
-            records, last = seen[element]
-            if scan_id <= last:
-                continue
+                seen[element] = stored[0] if stored is not None else 0
+            records = seen[element]
             if records < 2:
                 outcome, operator = (S.START, S.FINISH)[records], int(c["operator"][i])
                 records += 1
             else:
                 outcome, operator = S.ALREADY_FINISHED, None
-            seen[element] = [records, scan_id]
+            seen[element] = records
             for name, v in zip(_ELEMENT_COLS, (scan_id, c["ts_us"][i], key[0], *element,
                                                outcome, operator)):
                 out[name].append(v)
-        for element, (records, last) in seen.items():
-            self.counts.updateValue(element, (records, last))
+        for element, records in seen.items():
+            self.counts.updateValue(element, (records,))
         yield pd.DataFrame(out)
 
     def close(self) -> None:
@@ -163,7 +161,9 @@ class ScanStreamJob:
     """Paths and inputs of one continuous scan job.
 
     ``source``: folder the scan files arrive in (``source_glob`` filters names);
-    ``root``: folder for the job's sinks and checkpoints, one sub-folder each.
+``root``: folder for the job's sinks and checkpoints, one sub-folder each;
+    ``element_buckets``: tasks that one workplace's elements may spread over, part
+    of the state's key and so fixed for a checkpoint's lifetime.
     """
 
     spark: SparkSession
@@ -174,6 +174,7 @@ class ScanStreamJob:
     activities: DataFrame
     source_glob: str | None = None
     max_files_per_trigger: int | None = 1000
+    element_buckets: int = 64
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -196,24 +197,26 @@ class ScanStreamJob:
         if self.spark.conf.get(STATE_PROVIDER, "") != ROCKSDB:
             self.spark.conf.set(STATE_PROVIDER, ROCKSDB)
 
-    def _run(self, df: DataFrame, name: str, trigger: dict | None) -> None:
+    def _run(self, df: DataFrame, name: str, trigger: dict | None) -> StreamingQuery:
+        """Start a stage; with a continuous trigger it keeps running and its handle is the caller's."""
         q = (df.writeStream.format("parquet").outputMode("append")
              .option("path", self.path(name)).option("checkpointLocation", self.checkpoint(name))
              .trigger(**(trigger or {"availableNow": True})).start())
         if not trigger:
             q.awaitTermination()
+        return q
 
     # -- stages ---------------------------------------------------------------
-    def run_unique(self, trigger: dict | None = None) -> None:
+    def run_unique(self, trigger: dict | None = None) -> StreamingQuery:
         """Drop redelivered copies.  Source files arrive in scan order, so this
         stage may take them a bounded number per micro-batch; later stages read
         whole upstream batches, which the per-element order relies on."""
         self._use_rocksdb()
         raw = self._read(self.source, schemas.SCAN_REQUESTS, self.source_glob,
                          self.max_files_per_trigger)
-        self._run(raw.dropDuplicates(["scan_id"]), "unique", trigger)
+        return self._run(raw.dropDuplicates(["scan_id"]), "unique", trigger)
 
-    def run_slots(self, trigger: dict | None = None) -> None:
+    def run_slots(self, trigger: dict | None = None) -> StreamingQuery:
         self._use_rocksdb()
         scans = self._read(self.path("unique"), schemas.SCAN_REQUESTS)
         d = S.decode(scans)
@@ -237,22 +240,25 @@ class ScanStreamJob:
              .withColumn("eligible", F.coalesce("eligible", F.lit(False)))
         out = j.groupBy("workplace_id", "scanner").applyInPandasWithState(
             _slot_state_machine, _SLOT_OUT, _SLOT_STATE, "append", GroupStateTimeout.NoTimeout)
-        self._run(out, "slots", trigger)
+        return self._run(out, "slots", trigger)
+
+    def run_refused(self, trigger: dict | None = None) -> StreamingQuery:
+        """Write the outcome of malformed scans and of those at unknown slots."""
+        scans = self._read(self.path("unique"), schemas.SCAN_REQUESTS)
+        return self._run(invalid_outcomes(scans, self.workplaces), "refused", trigger)
 
-    def run_elements(self, trigger: dict | None = None) -> None:
+    def run_elements(self, trigger: dict | None = None) -> StreamingQuery:
         rows = self._read(self.path("slots"), _SLOT_OUT)
         cand = rows.where(F.col("outcome") == CANDIDATE)
-        stored = S.element_record_counts(self.activities)
-        cand = cand.join(stored, S.ELEMENT_KEY, "left") \
-                   .withColumn("stored_count", F.coalesce("stored_count", F.lit(0)))
-        cand = cand.withColumn("bucket", F.pmod(
-            F.hash("OrderName", "PositionName", "ElementNumber"), F.lit(ELEMENT_BUCKETS)))
+        bucket = F.pmod(F.hash("OrderName", "PositionName", "ElementNumber"), F.lit(self.element_buckets))
+        stored = S.element_record_counts(self.activities).where(F.col("ElementNumber").isNotNull())
+        stored = stored.withColumn("bucket", bucket).groupBy("workplace_id", "bucket")
         self._use_rocksdb()
-        out = cand.groupBy("workplace_id", "bucket").transformWithStateInPandas(
-            ElementCounts(), _ELEMENT_OUT, "Append", "None")
-        self._run(out, "elements", trigger)
+        out = cand.withColumn("bucket", bucket).groupBy("workplace_id", "bucket").transformWithStateInPandas(
+            ElementCounts(), _ELEMENT_OUT, "Append", "None", stored)
+        return self._run(out, "elements", trigger)
 
-    def run_activities(self, trigger: dict | None = None) -> None:
+    def run_activities(self, trigger: dict | None = None) -> StreamingQuery:
         """Append accepted scans to the activity log, ids after the stored maximum."""
         top = self.activities.agg(F.max("ActivityID")).first()[0] or 0
         rows = self._read(self.path("elements"), _ELEMENT_OUT)
@@ -261,13 +267,12 @@ class ScanStreamJob:
             F.col("workplace_id").alias("WorkplaceNumber"), "OrderName", "PositionName",
             "ElementNumber", F.timestamp_micros("ts_us").alias("Timestamp"),
             F.col("operator").alias("EmpID"), F.col("scan_id").alias("source_scan_id"))
-        self._run(acc, "activities", trigger)
+        return self._run(acc, "activities", trigger)
 
-    def run_counts(self, trigger: dict | None = None) -> None:
+    def run_counts(self, trigger: dict | None = None) -> StreamingQuery:
         """Per-day outcome counts, updated rows written per micro-batch."""
         self._use_rocksdb()
-        unique = self._read(self.path("unique"), schemas.SCAN_REQUESTS)
-        invalid = invalid_outcomes(unique, self.workplaces).select("ts", "outcome")
+        invalid = self._read(self.path("refused"), _REFUSED_OUT).select("ts", "outcome")
         slots = self._read(self.path("slots"), _SLOT_OUT) \
             .where(F.col("outcome") != CANDIDATE) \
             .select(F.timestamp_micros("ts_us").alias("ts"), "outcome")
@@ -287,14 +292,20 @@ class ScanStreamJob:
              .trigger(**(trigger or {"availableNow": True})).start())
         if not trigger:
             q.awaitTermination()
+        return q
 
     def run_available(self) -> None:
         """Process everything that has arrived, stage by stage, then stop."""
+        self.run_outcomes()
+        self.run_activities()
+        self.run_counts()
+
+    def run_outcomes(self) -> None:
+        """Decide every scan that has arrived, then stop."""
         self.run_unique()
+        self.run_refused()
         self.run_slots()
         self.run_elements()
-        self.run_activities()
-        self.run_counts()
 
     # -- results --------------------------------------------------------------
     def slot_rows(self) -> DataFrame:
@@ -305,8 +316,7 @@ class ScanStreamJob:
 
     def outcomes(self) -> DataFrame:
         """``scan_id, outcome, operator`` of every scan decided so far."""
-        unique = self.spark.read.parquet(self.path("unique"))
-        invalid = invalid_outcomes(unique, self.workplaces).select(
+        invalid = self.spark.read.parquet(self.path("refused")).select(
             "scan_id", "outcome", F.lit(None).cast("bigint").alias("operator"))
         slot = self.slot_rows().where(F.col("outcome") != CANDIDATE).select(
             "scan_id", "outcome", F.lit(None).cast("bigint").alias("operator"))

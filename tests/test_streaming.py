@@ -77,3 +77,25 @@ def test_stream_equals_batch_when_times_follow_arrival(spark, odd):
     batch = ScanReplay(spark.read.parquet(source), job.workplaces, job.employees, job.activities)
     replayed = {r.scan_id: (r.outcome, r.operator) for r in batch.outcomes.collect()}
     assert streamed == replayed
+
+
+def test_table_of_part_files_and_late_arrivals_lose_nothing(spark, odd):
+    """The later half of the scans arrives first; every scan still gets one outcome."""
+    from takt.streaming import jobs
+
+    table = pq.read_table(f"{odd}/scan_requests.parquet").sort_by("scan_id")
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for name in ("workplaces", "employees_raw", "activities"):
+        os.symlink(f"{odd}/{name}.parquet", f"{folder}/{name}.parquet")
+    os.mkdir(f"{folder}/scan_requests.parquet")
+    half = table.num_rows // 2
+    pq.write_table(table.slice(half), f"{folder}/scan_requests.parquet/part-1.parquet")
+    job = jobs.job(spark, folder)
+    job.run_outcomes()
+    first = {r.scan_id: r.outcome for r in job.outcomes().collect()}
+    assert set(first) == set(table.slice(half)["scan_id"].to_pylist())
+    pq.write_table(table.slice(0, half), f"{folder}/scan_requests.parquet/part-0.parquet")
+    job.run_outcomes()
+    found = job.outcomes().collect()
+    assert len(found) == len(set(table["scan_id"].to_pylist())) == len({r.scan_id for r in found})
+    assert first.items() <= {r.scan_id: r.outcome for r in found}.items()
