@@ -45,6 +45,7 @@ CHUNK = SLOT + ["bucket"]
 _SUMMARY_SCHEMA = ("workplace_id long, scanner int, bucket long, initial long, "
                    "start_state long, end_state long")
 _CHAIN_SCHEMA = "workplace_id long, scanner int, bucket long, bucket_start long, bucket_end long"
+_CHAIN_COLUMNS = [*CHUNK, "bucket_start", "bucket_end"]
 _REPLAY_SCHEMA = "scan_id long, outcome string, holder_after long"
 
 
@@ -148,27 +149,27 @@ def _summarize(columns: dict, lo: int, hi: int) -> dict:
     return out
 
 
-def _chain(columns: dict, lo: int, hi: int) -> dict:
-    """Start and end occupant of each badge chunk of one slot, from its stored occupant."""
-    state = int(columns["initial"][lo])
-    bucket_col, start_col, end_col = columns["bucket"], columns["start_state"], columns["end_state"]
-    buckets, starts, ends = [], [], []
-    i = lo
-    while i < hi:
-        b = bucket_col[i]
-        trans = {}
-        while i < hi and bucket_col[i] == b:
-            trans[int(start_col[i])] = int(end_col[i])
-            i += 1
-        buckets.append(int(b))
-        starts.append(state)
-        state = trans[FREE] if state == FREE else trans.get(state, state)
-        ends.append(state)
-    out = _repeat(columns, lo, SLOT, len(buckets))
-    out["bucket"] = buckets
-    out["bucket_start"] = starts
-    out["bucket_end"] = ends
-    return out
+def _chain(batches):
+    """Start and end occupant of each badge chunk, slot after slot in order.
+
+    Only the current chunk and occupant are kept, so a slot may have any number
+    of chunks.
+    """
+    slot = chunk = state = end = None
+    for batch in batches:
+        out = []
+        columns = [batch[c].tolist() for c in [*CHUNK, "initial", "start_state", "end_state"]]
+        for workplace, scanner, bucket, initial, start, after in zip(*columns):
+            if chunk != (workplace, scanner, bucket):
+                if chunk is not None:
+                    out.append((*chunk, state, end))
+                state = end if slot == (workplace, scanner) else initial
+                slot, chunk, end = (workplace, scanner), (workplace, scanner, bucket), state
+            if start == state:
+                end = after
+        yield pd.DataFrame(out, columns=_CHAIN_COLUMNS)
+    if chunk is not None:
+        yield pd.DataFrame([(*chunk, state, end)], columns=_CHAIN_COLUMNS)
 
 
 def badge_step(state: int, emp: int, eligible: bool) -> tuple[str, int]:
@@ -203,7 +204,8 @@ def chain_badge_chunks(badges: DataFrame, order_cols: list[str]) -> DataFrame:
     cols = list(dict.fromkeys([*CHUNK, "initial", "scan_id", "emp_id", "eligible", *order_cols]))
     summaries = _sorted_groups(badges.select(*cols), CHUNK, order_cols, _summarize,
                                _SUMMARY_SCHEMA)
-    return _sorted_groups(summaries, SLOT, ["bucket", "start_state"], _chain, _CHAIN_SCHEMA)
+    return summaries.repartition(*SLOT).sortWithinPartitions(*CHUNK, "start_state").mapInPandas(
+        _chain, _CHAIN_SCHEMA)
 
 
 def quiet_chunk_starts(others: DataFrame, chained: DataFrame) -> DataFrame:
@@ -223,12 +225,6 @@ def quiet_chunk_starts(others: DataFrame, chained: DataFrame) -> DataFrame:
         *CHUNK, F.coalesce("_prior_end", "initial").alias("bucket_start"))
 
 
-def chunk_starts(badges: DataFrame, others: DataFrame, order_cols: list[str]) -> DataFrame:
-    """Occupant at the start of every chunk holding a badge or one of ``others``."""
-    chained = chain_badge_chunks(badges, order_cols)
-    return chained.select(*CHUNK, "bucket_start").unionByName(quiet_chunk_starts(others, chained))
-
-
 def replay_badges(badges: DataFrame, starts: DataFrame, order_cols: list[str]) -> DataFrame:
     """Outcome and occupant after every badge: ``scan_id, outcome, holder_after``."""
     cols = list(dict.fromkeys([*CHUNK, "scan_id", "emp_id", "eligible", *order_cols]))

@@ -41,8 +41,10 @@ def occupancy(badge_outcomes: DataFrame, workplaces: DataFrame,
 def merge_workplaces(spark: SparkSession, stored_path: str, occupants: DataFrame) -> DataFrame:
     """Merge new slot occupants into the stored workplaces table by WorkplaceID.
 
-    The merged table is written as the next version beside the stored one and
-    returned; rows are never added or removed.
+    The merged rows are written beside the table first and then replace it, so
+    every reader of ``stored_path`` gets the new occupants, and a run that stops
+    half-way leaves a whole copy in ``<stored_path>-next``.  Rows are never
+    added or removed; a second merge of the same occupants changes nothing.
     """
     stored = spark.read.parquet(stored_path)
     new = occupants.select("WorkplaceID", F.lit(True).alias("_matched"),
@@ -51,9 +53,10 @@ def merge_workplaces(spark: SparkSession, stored_path: str, occupants: DataFrame
         "WorkplaceID", "LineID",
         *[F.when(F.col("_matched"), F.col(f"_new_{c}")).otherwise(F.col(c)).alias(c)
           for c in SLOT_COLUMNS])
-    next_path = stored_path.rstrip("/") + "-merged"
+    next_path = stored_path.rstrip("/") + "-next"
     merged.write.mode("overwrite").parquet(next_path)
-    return spark.read.parquet(next_path)
+    spark.read.parquet(next_path).write.mode("overwrite").parquet(stored_path)
+    return spark.read.parquet(stored_path)
 
 
 def sessions(badge_outcomes: DataFrame, order_cols: list[str]) -> DataFrame:

@@ -186,3 +186,25 @@ def test_partitioning_changes_nothing_and_busy_slot_spans_chunks(spark, odd):
         assert {r.scan_id: (r.outcome, r.operator) for r in other.outcomes.collect()} == want
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", old)
+
+
+def test_new_occupants_replace_the_stored_table(spark, odd, tmp_path):
+    """Reading the table after the job gives the occupants of the sequential replay."""
+    from takt.operators.slots import merge_workplaces, occupancy
+    from takt.plans import scans
+
+    path = f"{tmp_path}/workplaces"
+    stored = scans.workplaces(spark, odd)
+    stored.write.parquet(path)
+    r = scans.replay(spark, odd)
+    occupants = occupancy(r.badge_outcomes, stored, r.order_cols)
+    merge_workplaces(spark, path, occupants)
+    after = {(w.WorkplaceID, n): w[f"CurrentScanerUser{n}"] for w in spark.read.parquet(path).collect() for n in range(1, 6)}
+    before = {(w.WorkplaceID, n): w[f"CurrentScanerUser{n}"] for w in stored.collect() for n in range(1, 6)}
+    last = {}
+    for b in r.badge_outcomes.orderBy(*r.order_cols).collect():
+        if b.outcome in ("LOGIN", "LOGOUT"):
+            last[b.workplace_id, b.scanner] = b.emp_id if b.outcome == "LOGIN" else 0
+    assert last and after == before | last
+    merge_workplaces(spark, path, occupants)
+    assert after == {(w.WorkplaceID, n): w[f"CurrentScanerUser{n}"] for w in spark.read.parquet(path).collect() for n in range(1, 6)}
