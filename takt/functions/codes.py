@@ -33,7 +33,7 @@ def field(text: Column, i: int) -> Column:
 def parse_int(text: Column) -> Column:
     """The integer value of ``text`` after trimming spaces; NULL if not one."""
     t = F.trim(text)
-    return F.when(t.rlike(r"^[0-9]+$"), t.try_cast("bigint"))
+    return F.when(t.rlike(r"\A[0-9]+\z"), t.try_cast("bigint"))
 
 
 def parse_scanner(text: Column) -> Column:

@@ -43,4 +43,4 @@ def is_empty(text: Column) -> Column:
 
 
 def _all_digits(c: Column) -> Column:
-    return c.rlike(r"^[0-9]+$")
+    return c.rlike(r"\A[0-9]+\z")

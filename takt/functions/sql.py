@@ -23,8 +23,9 @@ def working_days_sql(holiday_year: int) -> str:
     ``holiday_year`` that fall on a weekday inside it.  0 when reversed, NULL
     when either text is NULL or not a date.  Pure SQL: Catalyst inlines it.
     """
-    s = "try_cast(start_text AS DATE)"
-    e = "try_cast(end_text AS DATE)"
+    s, e = (f"CASE WHEN length({t}) = 10 AND {t} RLIKE '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}$' "
+            f"THEN try_cast({t} AS DATE) END" for t in ("start_text", "end_text"))
+    s, e = f"({s})", f"({e})"
     holidays = " + ".join(
         f"CASE WHEN DATE'{h.isoformat()}' BETWEEN {s} AND {e} "
         f"AND weekday(DATE'{h.isoformat()}') < 5 THEN 1 ELSE 0 END"

@@ -35,3 +35,18 @@ def test_clean_dates_names_rejected_columns(spark):
     got = {r.EmpID: r for r in clean_dates(df).collect()}
     assert got[7].rejected_fields == "StartDate,DOB" and got[7].ExitDate is None
     assert got[8].rejected_fields is None and got[8].DOB == dt.date(1969, 10, 7)
+
+
+def test_digits_only_and_whole_dates(spark):
+    from pyspark.sql import functions as F
+
+    from takt.functions.codes import parse_int
+    from takt.functions.dates import normalize_date
+    from takt.functions.sql import register_working_days
+
+    rows = spark.createDataFrame([("5-1-2019\n", "7\n"), ("5-1-2019", " 7 ")], "day string, number string")
+    found = rows.select(normalize_date(F.col("day")), parse_int(F.col("number"))).collect()
+    assert [r[0] is None for r in found] == [True, False] and [r[1] for r in found] == [None, 7]
+    name = register_working_days(spark)
+    days = spark.sql(f"SELECT {name}('2024', '2024-03-01'), {name}('2024-02-26', '2024-03-01'), {name}('2024-02-26\n', '2024-03-01')")
+    assert tuple(days.first()) == (None, 5, None)
