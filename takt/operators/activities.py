@@ -133,3 +133,24 @@ def work_in_progress(activities: DataFrame, workplaces: DataFrame) -> DataFrame:
     return per_day.select("LineID", "day", F.col("started").cast("bigint"),
                           F.col("finished").cast("bigint"),
                           F.sum("delta").over(running).cast("bigint").alias("open_elements"))
+
+
+def plan_vs_actual(orders: DataFrame, log: DataFrame) -> DataFrame:
+    """One row per order: its quote and planned dates, and the recorded work of its elements.
+
+    Elements belong to the order with exactly their OrderName.  Orders without a
+    name, or sharing one, have NULL actuals: their elements can't be told apart.
+    """
+    records = first_two_records(log)
+    micros = F.unix_micros(F.col("second.ts")) - F.unix_micros(F.col("first.ts"))
+    actual = records.groupBy("OrderName").agg(
+        F.min("first.ts").alias("first_start"), F.max("second.ts").alias("last_finish"),
+        (F.sum(micros) / F.lit(3.6e9)).alias("worked_hours"),
+        F.count(F.when(F.col("n_rows") == 1, 1)).alias("open_elements"))
+    names = orders.where(F.col("OrderName").isNotNull()).groupBy("OrderName").agg(
+        (F.count(F.lit(1)) == 1).alias("alone"))
+    j = orders.join(names, "OrderName", "left").join(actual, "OrderName", "left")
+    return j.select(
+        F.col("OrderID").cast("bigint").alias("OrderID"), "ManHoursOffer", "StartDate", "EndDate",
+        *[F.when(F.col("alone"), F.col(c)).alias(c) for c in ("first_start", "last_finish", "worked_hours")],
+        F.when(F.col("alone"), F.coalesce("open_elements", F.lit(0))).cast("bigint").alias("open_elements"))

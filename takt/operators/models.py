@@ -1,7 +1,7 @@
 """Learned corrections of order quotes, trained with Spark ML.
 
 Both models share one feature pipeline over order columns: the quote (and its
-logarithm), quantity, planned calendar length and production line (one-hot).
+logarithm), quantity, planned calendar length and production line (hashed).
 Training and scoring are distributed Spark ML stages; nothing is collected.
 
 * ``actual_hours``: the prediction is the quote times a ratio learned per
@@ -10,8 +10,7 @@ Training and scoring are distributed Spark ML stages; nothing is collected.
   quote-weighted median of ``actual / quote``; it comes from a histogram of
   the ratio (one partial aggregate) and a running sum over its bins.  Sparse
   segments, such as the rare huge quotes that dominate the error in hours,
-  are shrunk toward the quote itself (``r = 1``).  ``actual_hours_gbt`` keeps a
-  tree model for data where other order columns carry signal.
+  are shrunk toward the quote itself (``r = 1``).
 * ``overrun``: logistic regression gives the probability that actual hours
   exceed the quote.
 """
@@ -20,12 +19,14 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import FeatureHasher, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+#: Width of the hashed production line, however many lines there are.
+LINE_FEATURES = 1024
+
 
 def order_features(orders: DataFrame) -> DataFrame:
     """Numeric order features with NULLs replaced and flagged."""
@@ -37,14 +38,13 @@ def order_features(orders: DataFrame) -> DataFrame:
         F.col("ManHoursAfterProduction").cast("double").alias("actual"),
         F.log1p(F.greatest(F.coalesce(offer, F.lit(0.0)), F.lit(0.0))).alias("f_log_offer"),
         F.coalesce(F.col("Quantity").cast("double"), F.lit(0.0)).alias("f_quantity"),
-        F.coalesce(F.greatest(days, F.lit(-1)).cast("double"), F.lit(-2.0)).alias("f_days"),
+        F.when(days.isNull(), -2.0).otherwise(F.greatest(days, F.lit(-1)).cast("double")).alias("f_days"),
         F.coalesce(F.col("ProductionLine").cast("string"), F.lit("none")).alias("line"))
 
 
 def _feature_stages():
     return [
-        StringIndexer(inputCol="line", outputCol="line_index", handleInvalid="keep"),
-        OneHotEncoder(inputCols=["line_index"], outputCols=["line_vec"], handleInvalid="keep"),
+        FeatureHasher(inputCols=["line"], outputCol="line_vec", numFeatures=LINE_FEATURES),
         VectorAssembler(inputCols=["f_log_offer", "f_quantity", "f_days", "line_vec"],
                         outputCol="features"),
     ]
@@ -56,10 +56,10 @@ def held_out(features: DataFrame) -> tuple[DataFrame, DataFrame]:
     return features.where(~test), features.where(test & (F.col("offer") > 0))
 
 
-def segment_ratios(train: DataFrame, bin_width: float = 0.0005, max_ratio: float = 100.0,
+def segment_ratios(train: DataFrame, bin_width: float = 0.0005,
                    prior_weight: float = 500.0) -> DataFrame:
     """``segment, ratio`` per quote decade, shrunk toward 1 for sparse segments."""
-    ratio = F.least(F.col("actual") / F.col("offer"), F.lit(max_ratio))
+    ratio = F.col("actual") / F.col("offer")
     bins = train.groupBy("segment", F.floor(ratio / bin_width).alias("bin")).agg(
         F.sum("offer").alias("w"), F.count(F.lit(1)).alias("n"))
     # One row per segment and histogram bin: bounded by the bin count, not the data.
@@ -90,20 +90,6 @@ def actual_hours(orders: DataFrame) -> DataFrame:
                        .alias("predicted_hours"))
 
 
-def actual_hours_gbt(orders: DataFrame, max_iter: int = 30, seed: int = 7) -> DataFrame:
-    """``OrderID, predicted_hours`` for every held-out order with a positive quote."""
-    feats = order_features(orders)
-    train, score = held_out(feats)
-    train = train.where(F.col("actual").isNotNull() & (F.col("offer") > 0)) \
-                 .withColumn("ratio", F.col("actual") / F.col("offer"))
-    gbt = GBTRegressor(featuresCol="features", labelCol="ratio", weightCol="offer",
-                       lossType="absolute", maxIter=max_iter, maxDepth=4, seed=seed)
-    model = Pipeline(stages=[*_feature_stages(), gbt]).fit(train)
-    pred = model.transform(score)
-    hours = F.greatest(F.lit(0.0), F.col("offer") * F.col("prediction"))
-    return pred.select("OrderID", F.coalesce(hours, F.col("offer")).alias("predicted_hours"))
-
-
 def overrun(orders: DataFrame, max_iter: int = 50) -> DataFrame:
     """``OrderID, p_overrun`` for every held-out order with a positive quote."""
     feats = order_features(orders)

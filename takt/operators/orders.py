@@ -33,27 +33,26 @@ def estimate_accuracy(orders: DataFrame) -> DataFrame:
 def profitability(orders: DataFrame, finance: DataFrame) -> DataFrame:
     """Actual hours, profit and profitability per order with finance records.
 
-    An order's finance rows are summed (a second row is a further entry for the
-    same order).  Actual hours come from finance, else from the order.
-    ``profit = OrderValue - MaterialValue - Costs`` and
-    ``profitability = profit / OrderValue``; labour value is
-    ``actual_hours * ManHourValue``.  Finance rows of unknown orders are left out.
+    Several finance rows of an order are versions of the same entry, never added
+    up: a value counts when all rows that have it agree, and ``conflicting``
+    marks orders whose rows do not.  Actual hours come from finance, else from
+    the order.  ``profit = OrderValue - MaterialValue - Costs`` is NULL when one
+    of them is missing, and ``profitability = profit / OrderValue``; labour value
+    is ``actual_hours * ManHourValue``.  Finance rows of unknown orders are left out.
     """
+    values = ["OrderValue", "MaterialValue", "Costs", "ManhoursAfterProduction", "ManHourValue"]
+    agreed = [F.when(F.min(c) == F.max(c), F.min(c)).cast("double").alias(f"f_{c}") for c in values]
+    differs = [F.coalesce(F.min(c) != F.max(c), F.lit(False)) for c in values]
     f = finance.groupBy(F.col("OrderID").cast("bigint").alias("OrderID")).agg(
-        F.count(F.lit(1)).alias("finance_rows"),
-        *[F.sum(F.col(c).cast("double")).alias(c) for c in ["OrderValue", "MaterialValue", "Costs"]],
-        F.sum(F.col("ManhoursAfterProduction").cast("double")).alias("finance_hours"),
-        F.avg(F.col("ManHourValue").cast("double")).alias("ManHourValue"))
-    o = orders.select(F.col("OrderID").cast("bigint"), "OrderName", "ManHoursOffer",
-                      "ManHoursAfterProduction")
-    j = o.join(f, "OrderID")
-    actual = F.coalesce(F.col("finance_hours"), F.col("ManHoursAfterProduction").cast("double"))
-    profit = F.col("OrderValue") - F.coalesce("MaterialValue", F.lit(0.0)) \
-        - F.coalesce("Costs", F.lit(0.0))
+        F.count(F.lit(1)).alias("finance_rows"), *agreed, F.greatest(*differs).alias("conflicting"))
+    j = orders.select(F.col("OrderID").cast("bigint"), "OrderName", "ManHoursOffer",
+                      "ManHoursAfterProduction").join(f, "OrderID")
+    actual = F.coalesce(F.col("f_ManhoursAfterProduction"), F.col("ManHoursAfterProduction").cast("double"))
+    profit = F.col("f_OrderValue") - F.col("f_MaterialValue") - F.col("f_Costs")
     return j.select(
-        "OrderID", "OrderName", "finance_rows",
+        "OrderID", "OrderName", "finance_rows", "conflicting",
         F.col("ManHoursOffer").cast("double").alias("offer_hours"),
         actual.alias("actual_hours"),
-        (actual * F.col("ManHourValue")).alias("labour_value"),
+        (actual * F.col("f_ManHourValue")).alias("labour_value"),
         profit.alias("profit"),
-        F.when(F.col("OrderValue") != 0, profit / F.col("OrderValue")).alias("profitability"))
+        F.when(F.col("f_OrderValue") != 0, profit / F.col("f_OrderValue")).alias("profitability"))

@@ -25,7 +25,7 @@ def chunked_row_number(df: DataFrame, keys: list[str], order_cols: list[str],
     offsets = counts.select(*keys, bucket,
                             F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
     return (local.join(offsets, [*keys, bucket])
-            .withColumn(out, (F.col("_local_rank") + F.col("_offset")).cast("int"))
+            .withColumn(out, F.col("_local_rank") + F.col("_offset"))
             .drop("_local_rank", "_offset"))
 
 

@@ -137,7 +137,7 @@ def activity_counts(spark: SparkSession, folder: str) -> DataFrame:
 def activity_phase(spark: SparkSession, folder: str) -> DataFrame:
     """Rank of each candidate element scan, stored count and phase."""
     c = replay(spark, folder).candidates
-    return c.select("scan_id", "rank", "stored_count", "phase")
+    return c.select("scan_id", F.col("rank").cast("int"), "stored_count", "phase")
 
 
 def activity_gate(spark: SparkSession, folder: str) -> DataFrame:
@@ -207,17 +207,26 @@ def assign_surrogate_ids(spark: SparkSession, folder: str) -> DataFrame:
 
 def append_activities(spark: SparkSession, folder: str) -> DataFrame:
     """The activity log after appending every accepted start and finish scan."""
-    r = replay(spark, folder)
+    return _appended_log(spark, replay(spark, folder))
+
+
+def _appended_log(spark: SparkSession, r: S.ScanReplay) -> DataFrame:
     path = scratch_folder(spark, "activities")
     slot_ops.start_log(r.activities, path)
     return slot_ops.append_to_log(spark, r.accepted, r.order_cols, path)
 
 
+def order_plan_vs_actual(spark: SparkSession, folder: str) -> DataFrame:
+    """Every order's planned dates and quoted hours beside what the shop floor recorded."""
+    orders = conform(read_table(spark, folder, "production_orders"), schemas.ORDERS)
+    return act.plan_vs_actual(orders, append_activities(spark, folder))
+
+
 def operator_logged_hours(spark: SparkSession, folder: str) -> DataFrame:
     """Logged-in hours per operator and week, beside the element work they recorded."""
     r = replay(spark, folder)
     logged = slot_ops.logged_hours_by_week(slot_ops.sessions(r.badge_outcomes, r.order_cols))
-    work = act.work_durations(r.activities).where(F.col("operator").isNotNull()).groupBy(
+    work = act.work_durations(_appended_log(spark, r)).where(F.col("operator").isNotNull()).groupBy(
         F.col("operator").alias("emp_id"),
         F.to_date(F.date_trunc("week", "finish_ts")).alias("week_start")).agg(
         (F.sum("duration_s") / 3600.0).alias("work_hours"))

@@ -12,12 +12,14 @@ from pyspark.sql import types as T
 
 
 def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
-    """Bind columns *by position* to ``schema``'s names and types.
+    """Bind columns to ``schema``'s names and types: by name where all names are there, else by position.
 
     Missing trailing columns become NULL, so a 12-column extract of a 13-column
     table still binds.  Casts are ANSI ``try_cast``: a value that does not fit
     becomes NULL instead of failing the job.
     """
+    if {f.name for f in schema.fields} <= set(df.columns):
+        df = df.select(*[F.col(f"`{f.name}`") for f in schema.fields])
     cols = []
     for i, field in enumerate(schema.fields):
         if i < len(df.columns):

@@ -49,3 +49,32 @@ def test_distinct_elements_within_five_percent(spark, sf001):
         k = (r.WorkplaceNumber, r.month.year, r.month.month)
         assert r.n_rows == n_rows[k]
         assert abs(r.approx_elements - len(exact[k])) <= 0.05 * len(exact[k])
+
+
+def test_profit_of_repeated_and_incomplete_finance_rows(spark):
+    from takt.operators.orders import profitability
+
+    orders = spark.createDataFrame([(i, f"o{i}", 10.0, 12.0) for i in range(1, 5)],
+                                   "OrderID long, OrderName string, ManHoursOffer float, ManHoursAfterProduction float")
+    finance = spark.createDataFrame([
+        (1, 100.0, 30.0, 11.0, 20.0, 2.0), (1, 100.0, 30.0, 11.0, 20.0, 2.0),
+        (2, 100.0, 30.0, 11.0, 20.0, 2.0), (2, 100.0, 30.0, 15.0, 20.0, 2.0),
+        (3, 100.0, None, None, 20.0, 2.0), (9, 1.0, 1.0, 1.0, 1.0, 1.0)],
+        "OrderID long, OrderValue double, MaterialValue double, ManhoursAfterProduction double, Costs double, ManHourValue double")
+    found = {r.OrderID: (r.conflicting, r.actual_hours, r.profit) for r in profitability(orders, finance).collect()}
+    assert found == {1: (False, 11.0, 50.0), 2: (True, 12.0, 50.0), 3: (False, 12.0, None)}
+
+
+def test_plan_beside_recorded_work(spark):
+    import datetime as dt
+
+    from takt.operators.activities import plan_vs_actual
+
+    at = lambda h: dt.datetime(2024, 3, 5, h)
+    orders = spark.createDataFrame([(1, "a", 5.0, None, None), (2, "b", 1.0, None, None), (3, "b", 1.0, None, None), (4, "c", 1.0, None, None)],
+                                   "OrderID long, OrderName string, ManHoursOffer float, StartDate date, EndDate date")
+    log = spark.createDataFrame([
+        (1, 7, "a", "p", 1, at(8), 1), (2, 7, "a", "p", 1, at(10), 1), (3, 7, "a", "p", 2, at(7), 1), (4, 7, "b", "p", 1, at(9), 1)],
+        "ActivityID long, WorkplaceNumber long, OrderName string, PositionName string, ElementNumber int, Timestamp timestamp, EmpID long")
+    found = {r[0]: tuple(r[4:]) for r in plan_vs_actual(orders, log).collect()}
+    assert found == {1: (at(7), at(10), 2.0, 1), 2: (None,) * 4, 3: (None,) * 4, 4: (None, None, None, 0)}
