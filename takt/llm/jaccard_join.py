@@ -10,8 +10,8 @@ sets the boundary between them:
   candidates' overlaps are counted.
 
 Sets that can have no partner leave early.  Cut the range of n-gram hashes into
-more pieces than similar sets may have differences: at least one piece is the
-same in both.  A set whose every piece is its own has no partner.
+more pieces than similar sets may have differences: some pieces are the same in
+both.  A set that shares fewer pieces with others than that has no partner.
 
 Groups of copies stay linear.  Equal sets are one node.  In a list, members are
 first compared with a single pivot, the one with the fewest n-grams of its own;
@@ -73,22 +73,27 @@ def _edges(pieces: int) -> np.ndarray:
     return np.arange(1, pieces, dtype=np.uint64) * np.uint64(((1 << 64) - 1) // pieces)
 
 
-def _piece_hashes(values: np.ndarray, similarity: Similarity) -> np.ndarray:
+def _piece_hashes(values: np.ndarray, similarity: Similarity) -> tuple[np.ndarray, int]:
     """Hashes of the pieces of a sorted set, for its own size band and the next one.
 
+    Also returns how many of them any similar set has too, at least.
+
     Empty pieces say nothing and are left out, unless there are so many that
     similar sets might have no other piece in common.
     """
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(values))])
-    out = []
+    out, common = [], []
     for band in (similarity.band(len(values)), similarity.band(len(values)) + 1):
         pieces = similarity.pieces(band)
         cuts = np.concatenate([[0], np.searchsorted(values, _edges(pieces)), [len(values)]])
         hashes = mix(sums[cuts[1:]] - sums[cuts[:-1]] + np.arange(pieces, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
                      + np.uint64(band + 1))
         filled = cuts[1:] > cuts[:-1]
-        out.append(hashes[filled] if pieces - filled.sum() < pieces - similarity.differences(band) else hashes)
-    return np.concatenate(out)
+        # As many pieces as this are the same in both sets, and some of them may be empty.
+        same = int(filled.sum()) - similarity.differences(band)
+        out.append(hashes[filled] if same > 0 else hashes)
+        common.append(max(same, 1))
+    return np.concatenate(out), min(common)
 
 
 def _ngram_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
@@ -128,20 +133,22 @@ def cheapest_boundary(sizes: dict[int, int], similarity: Similarity) -> int:
 
 
 def _sets(docs: DataFrame, width: int, similarity: Similarity) -> DataFrame:
-    """(id, n, key, pieces, light) of every document; ``light`` holds the n-grams of small sets."""
+    """(id, n, key, pieces, common, light) of every document; ``light`` holds the n-grams of small sets."""
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, last in text_slices(batch.column(1)):
                 sets = list(_ngram_sets(batch.column(1).slice(first, last - first), width))
-                pieces = [_piece_hashes(s, similarity).view(np.int64) if len(s) else None for s in sets]
+                pieces = [_piece_hashes(s, similarity) if len(s) else (np.zeros(0, np.uint64), 0) for s in sets]
                 yield pa.RecordBatch.from_arrays([
                     batch.column(0).slice(first, last - first), pa.array([len(s) for s in sets], pa.int64()),
-                    pa.array(map(_set_key, sets), pa.int64()), pa.array(pieces, pa.list_(pa.int64())),
+                    pa.array(map(_set_key, sets), pa.int64()), pa.array([p.view(np.int64) for p, _ in pieces], pa.list_(pa.int64())),
+                    pa.array([common for _, common in pieces], pa.int64()),
                     pa.array([s.view(np.int64) if len(s) < LARGEST_LIGHT else None for s in sets], pa.list_(pa.int64())),
-                ], ["id", "n", "key", "pieces", "light"])
+                ], ["id", "n", "key", "pieces", "common", "light"])
 
     return materialize(docs.mapInArrow(
-        describe, f"id {docs.schema['id'].dataType.simpleString()}, n long, key long, pieces array<long>, light array<long>"),
+        describe, f"id {docs.schema['id'].dataType.simpleString()}, n long, key long, "
+                  "pieces array<long>, common long, light array<long>"),
         "ngram-sets")
 
 
@@ -166,10 +173,11 @@ def _light_links(sets: DataFrame, similarity: Similarity) -> DataFrame:
 
 def _heavy_lists(docs: DataFrame, sets: DataFrame, width: int, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
     """The n-gram sets that may have partners, and their inverted lists (ngram, key, own, shared)."""
-    pieces = sets.select("key", F.explode("pieces").alias("piece"))
+    pieces = sets.select("id", "key", "common", F.explode("pieces").alias("piece"))
     common = materialize(pieces.groupBy("piece").agg(F.min("key").alias("x"), F.max("key").alias("y")).where("x < y")
                          .select("piece"), "common-pieces")
-    partners = materialize(pieces.join(bounded_broadcast(common), "piece", "left_semi").select("key").distinct(), "partners")
+    partners = materialize(pieces.join(bounded_broadcast(common), "piece", "left_semi")
+                           .groupBy("id", "key", "common").count().where("count >= common").select("key").distinct(), "partners")
 
     def named(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
