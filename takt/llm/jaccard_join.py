@@ -15,7 +15,8 @@ both.  A set that shares fewer pieces with others than that has no partner.
 
 Groups of copies stay linear.  Equal sets are one node.  In a list, members are
 first compared with a single pivot, the one with the fewest n-grams of its own;
-only pairs that the resulting components leave apart are compared further.
+only pairs that the resulting components leave apart are compared further.  In
+long lists these are found through what sets them apart from the pivot.
 """
 
 from __future__ import annotations
@@ -37,6 +38,8 @@ from takt.session import materialize
 
 #: The boundary between small and large sets is sought below this size.
 LARGEST_LIGHT = 50
+#: In inverted lists up to this long, sets that the pivot leaves apart are compared directly.
+SHORT_LIST = 16
 
 
 class Similarity:
@@ -219,17 +222,62 @@ def _heavy_links(docs: DataFrame, sets: DataFrame, width: int, similarity: Simil
         return similarity.holds(F.least(f"{a}.shared", f"{b}.shared"),
                                 F.col(f"{a}.own") + F.col(f"{b}.own") + F.greatest(f"{a}.shared", f"{b}.shared"))
 
-    pivots = lists.groupBy("ngram").agg(F.min(F.struct("own", "key", "shared")).alias("p"))
+    pivots = materialize(lists.groupBy("ngram").agg(
+        F.min(F.struct("own", "key", "shared")).alias("p"), F.count("*").alias("members")).where("members > 1"), "pivots")
     with_pivot = lists.alias("a").join(pivots.select("ngram", "p.*").alias("b"), "ngram")
     links = materialize(_verified(
         with_pivot.where(F.col("a.key") != F.col("b.key")).where(possible("a", "b"))
         .select(F.col("a.key").alias("a"), F.col("b.key").alias("b")), ngrams, similarity), "pivot-links")
-    labelled = lists.join(components(links).withColumnRenamed("node", "key"), "key", "left").withColumn(
-        "root", F.coalesce("root", "key"))
-    apart = labelled.alias("a").join(labelled.alias("b"), (F.col("a.ngram") == F.col("b.ngram"))
-                                     & (F.col("a.key") < F.col("b.key")) & (F.col("a.root") != F.col("b.root"))
-                                     & possible("a", "b"))
-    return links.union(_verified(apart.select(F.col("a.key").alias("a"), F.col("b.key").alias("b")), ngrams, similarity))
+    labelled = materialize(
+        lists.join(pivots.select("ngram", F.col("p.key").alias("pivot"), "members"), "ngram")
+        .join(components(links).withColumnRenamed("node", "key"), "key", "left")
+        .withColumn("root", F.coalesce("root", "key")), "labelled-lists")
+    short = labelled.where(F.col("members") <= SHORT_LIST)
+    apart = short.alias("a").join(short.alias("b"), (F.col("a.ngram") == F.col("b.ngram"))
+                                  & (F.col("a.key") < F.col("b.key")) & (F.col("a.root") != F.col("b.root"))
+                                  & possible("a", "b")).select(F.col("a.key").alias("a"), F.col("b.key").alias("b"))
+    around = _around_pivots(labelled.where(F.col("members") > SHORT_LIST), ngrams, similarity)
+    return links.union(_verified(apart.union(around), ngrams, similarity))
+
+
+def _around_pivots(lists: DataFrame, ngrams: DataFrame, similarity: Similarity) -> DataFrame:
+    """Pairs of unlinked sets in long lists that may be similar, found by their differences from the pivot.
+
+    Let x and y differ from their pivot by the n-gram sets X and Y.  They differ
+    from each other by |X| + |Y| - 2 |X & Y| n-grams.  If x is too far from the
+    pivot to be linked with it, but similar to y, then X and Y overlap: by more
+    than |Y| * percent / (100 + percent), and by |X| less the most differences
+    between x and a similar set.  So both have a common n-gram among the rarest
+    of X and of Y.  Changed copies of one text, which agree in almost all their
+    n-grams, seldom agree in these.
+    """
+    percent = similarity.percent
+    members = lists.where("key <> pivot").select("pivot", "key", "root").distinct()
+    split = members.groupBy("pivot").agg(F.min("root").alias("x"), F.max("root").alias("y")).where("x < y")
+    centres = materialize(split.select("pivot").join(ngrams.toDF("pivot", "centre"), "pivot"), "pivot-ngrams")
+    apart = members.join(centres, "pivot").join(ngrams, "key").select(
+        "pivot", "key", "root", F.size("ngrams").alias("n"), F.size("centre").alias("n_pivot"),
+        F.concat(F.array_except("ngrams", "centre"), F.array_except("centre", "ngrams")).alias("gap"))
+    both = F.col("n") + F.col("n_pivot")
+    gaps = materialize(apart.withColumn("d", F.size("gap")).withColumn(
+        "far", ~similarity.holds(both - F.col("d"), both + F.col("d"))), "differences")
+    places = gaps.select("pivot", "key", "root", "n", "d", "far", F.explode("gap").alias("ngram"))
+    counts = places.groupBy("pivot", "ngram").agg(F.count("*").alias("sets")).where("sets > 1")
+    ranked = places.join(counts, ["pivot", "ngram"]).groupBy("pivot", "key", "root", "n", "d", "far").agg(
+        F.count("*").alias("common"), F.sort_array(F.collect_list(F.struct("sets", "ngram"))).alias("rarest"))
+    overlap = F.when(F.col("far"), F.greatest(F.lit(1), F.col("d") - F.floor(F.col("n") * (100 - percent) / percent))
+                     ).otherwise(F.floor(F.col("d") * percent / (100 + percent)) + 1)
+    # As before, n-grams that no other set has come first and can lead to no one.
+    prefix = F.greatest(F.lit(0), F.col("common") - overlap + 1).cast("int")
+    short = materialize(ranked.select("pivot", "key", "root", "n", "d", "far", "common",
+                                      F.explode(F.slice("rarest", F.lit(1), prefix)).alias("r"))
+                        .withColumn("ngram", F.col("r.ngram")).drop("r"), "difference-lists")
+    a, b = short.where("far").alias("a"), short.alias("b")
+    least_apart = F.col("a.d") + F.col("b.d") - 2 * F.least("a.common", "b.common")
+    return a.join(b, (F.col("a.pivot") == F.col("b.pivot")) & (F.col("a.ngram") == F.col("b.ngram"))
+                  & (F.col("a.root") != F.col("b.root")) & (~F.col("b.far") | (F.col("a.key") < F.col("b.key")))
+                  & ((100 + percent) * least_apart <= (100 - percent) * (F.col("a.n") + F.col("b.n")))).select(
+        F.least("a.key", "b.key").alias("a"), F.greatest("a.key", "b.key").alias("b"))
 
 
 def similar_groups(docs: DataFrame, percent: int = 80, width: int = 5,
