@@ -55,6 +55,21 @@ def test_similar_groups_match_all_pairs(spark, percent, width):
             {c for i, _, c in found if i is not None and i == c})
 
 
+@pytest.mark.parametrize("percent,width", [(80, 5), (90, 3)])
+def test_many_changed_copies_of_one_text_match_all_pairs(spark, percent, width):
+    random.seed(7)
+    base, rows = [f"w{i}" for i in range(110)], []
+    for i in range(160):
+        words = list(base)
+        for place in random.sample(range(0, 110, 6), random.randrange(1, 7)):
+            words[place] = random.choice(["the", "of"])
+        rows.append((i, " ".join(words), "x", 0))
+    found = sorted(map(tuple, similar_groups(spark.createDataFrame(rows, SCHEMA), percent, width).collect()), key=str)
+    expected = expected_groups(rows, percent, width)
+    assert found == expected
+    assert 1 < len({group for _, _, group in expected}) < len(rows)
+
+
 def test_boundary_follows_cost():
     similarity = Similarity(90)
     assert cheapest_boundary({15: 100}, similarity) > 15  # 16 subsets are cheaper than lists
