@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import datetime as dt
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from takt.operators.joins import bounded_broadcast
 from takt.schemas import WEEK_COLUMNS
 
 
@@ -47,3 +50,45 @@ def overloaded_weeks(utilization: DataFrame) -> DataFrame:
         & (F.col("planned_hours") > F.col("available"))
     ).select("line", "week", "planned_hours", "available",
              (F.col("planned_hours") - F.col("available")).alias("excess"))
+
+
+def delivery_forecast(orders: DataFrame, wide: DataFrame, first_monday: dt.date) -> DataFrame:
+    """The week in which each line finishes its orders with only its available hours.
+
+    A line works its orders one after another by start date and id, none before
+    the week of its start.  Unfinished hours carry over, unused ones are lost.
+    With X the running sum of hours arrived less hours available, the backlog
+    after a week is X less the smallest X so far (0 included), so each line needs
+    one window over its 52 weeks.  An order is finished once the line's work
+    covers the hours up to and with it; those are summed per start day, so a
+    busy line spreads over many tasks.
+    """
+    exact, total = "decimal(20,9)", "decimal(30,9)"  # sums don't depend on the order of rows
+    last_day = first_monday + dt.timedelta(days=52 * 7 - 1)
+    due = orders.where(F.col("StartDate").between(F.lit(first_monday), F.lit(last_day)) & (F.col("ManHoursOffer") > 0)).select(
+        "OrderID", F.col("ProductionLine").alias("line"), "StartDate", "EndDate",
+        F.col("ManHoursOffer").cast("double").try_cast(exact).alias("hours")).where("hours is not null")
+    days = due.groupBy("line", "StartDate").agg(F.sum("hours").alias("arrived"))
+    by_day = Window.partitionBy("line").orderBy("StartDate")
+    earlier = days.select("line", "StartDate", (F.sum("arrived").over(by_day) - F.col("arrived")).cast(total).alias("earlier"))
+
+    week = (F.floor(F.datediff("StartDate", F.lit(first_monday)) / 7) + 1).cast("int")
+    arrived = days.groupBy("line", week.alias("week")).agg(F.sum("arrived").cast(total).alias("arrived"))
+    available = capacity_long(wide).groupBy(F.col("LineID").alias("line"), F.col("Week").alias("week")).agg(
+        F.greatest(F.lit(0), F.max(F.col("AvailableManHours").cast("double").try_cast(exact))).cast(exact).alias("available"))
+    by_week = Window.partitionBy("line").orderBy("week")
+    weeks = available.join(arrived, ["line", "week"], "left").withColumn("arrived", F.coalesce("arrived", F.lit(0).cast(total)))
+    weeks = weeks.select("line", "week", F.sum("arrived").over(by_week).cast(total).alias("so_far"),
+                         F.sum(F.col("arrived") - F.col("available")).over(by_week).cast(total).alias("x"))
+    weeks = weeks.withColumn("least", F.least(F.lit(0).cast(total), F.min("x").over(by_week)))
+    worked = weeks.groupBy("line").agg(F.sort_array(F.collect_list(F.struct(
+        "week", (F.col("so_far") - (F.col("x") - F.col("least"))).cast(total).alias("hours")))).alias("worked"))
+
+    same_day = Window.partitionBy("line", "StartDate").orderBy("OrderID").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    queued = due.withColumn("today", F.sum("hours").over(same_day)).join(earlier, ["line", "StartDate"]).withColumn(
+        "needed", (F.col("today") + F.col("earlier")).cast(total)).join(bounded_broadcast(worked), "line")
+    finish = F.size(F.filter("worked", lambda w: w["hours"] < F.col("needed"))) + 1
+    found = queued.withColumn("finish_week", F.when(finish <= 52, finish).cast("int"))
+    begins = F.date_add(F.lit(first_monday), 7 * (F.col("finish_week") - 1))
+    late = F.when(F.col("finish_week").isNotNull(), begins > F.col("EndDate")).when(F.col("EndDate") <= F.lit(last_day), True)
+    return found.select("OrderID", "line", "finish_week", late.alias("late"))

@@ -125,6 +125,12 @@ def overloaded_line_weeks(spark: SparkSession, folder: str) -> DataFrame:
     return capacity.overloaded_weeks(line_utilization(spark, folder))
 
 
+def capacity_delivery_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """The ISO week of 2024 in which each order is finished with the line's available hours, and whether that is late."""
+    wide = conform(read_table(spark, folder, "line_capacity_wide"), schemas.LINE_CAPACITY_WIDE)
+    return capacity.delivery_forecast(orders(spark, folder), wide, cal.week_start(DEFAULT_YEAR, 1, cal.CORRECTED))
+
+
 def week_bounds(spark: SparkSession, folder: str) -> DataFrame:
     """Monday and Sunday of every week, in both numberings, of every year the orders touch."""
     o = orders(spark, folder).select("StartDate", "EndDate")
