@@ -13,11 +13,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from takt.llm.words import mix
+from takt.llm.words import LOWER, SPACED, run_bounds, run_hashes, sequence_hashes, text_bytes, text_slices, window_hashes
 from takt.operators.joins import bounded_broadcast
 from takt.session import materialize
 
@@ -25,6 +24,9 @@ WINDOW = 3
 #: Windows with fewer words, such as three headings, may repeat by chance.
 LEAST_WORDS = 10
 _LINE_ENDS = re.compile(r"(?<=[.!?])(?= )|(?<=\n)")
+_STOPS = np.zeros(256, dtype=bool)
+_STOPS[[ord(c) for c in ".!?"]] = True
+_SPACES = " \t\n\v\f\r"
 
 
 def lines_of(text: str | None) -> list[str]:
@@ -32,32 +34,37 @@ def lines_of(text: str | None) -> list[str]:
     return _LINE_ENDS.split(text or "")
 
 
-def _windows(text: str | None) -> tuple[np.ndarray, np.ndarray]:
-    """(first line, hash) of the windows of a text; lines without words don't count.
+def _windows(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(text, first line, hash) of the windows of all texts; only lines with words count.
 
     A text of fewer lines is one window.
     """
-    words = [(i, line.lower().split()) for i, line in enumerate(lines_of(text))]
-    words = [(i, w) for i, w in words if w]
-    places = np.array([i for i, _ in words], np.int64)
-    hashes = np.fromiter((xxhash.xxh64_intdigest(" ".join(w)) for _, w in words), np.uint64, len(words))
-    counts = np.array([len(w) for _, w in words], np.int64)
-    width = min(WINDOW, len(words))
-    if not width:
-        return places, hashes
-    total, size = np.zeros(len(words) - width + 1, np.uint64), np.zeros(len(words) - width + 1, np.int64)
-    for k in range(width):
-        total = mix(total * np.uint64(3) + hashes[k:len(words) - width + 1 + k])
-        size += counts[k:len(words) - width + 1 + k]
-    return places[:len(total)][size >= LEAST_WORDS], total[size >= LEAST_WORDS]
+    data, offsets = text_bytes(texts)
+    data = LOWER[data]
+    inside = SPACED[data]
+    starts, ends = run_bounds(inside, offsets)
+    words, text_words = run_hashes(data[inside], starts, ends), np.searchsorted(starts, offsets)
+    breaks = np.cumsum(data == 0x0A, dtype=np.int32)
+    begins = np.ones(len(words), dtype=bool)
+    begins[1:] = (breaks[starts[1:]] > breaks[starts[:-1]]) | (_STOPS[data[ends[:-1] - 1]] & (data[ends[:-1]] == 0x20))
+    begins[text_words[:-1][np.diff(text_words) > 0]] = True
+    firsts = np.flatnonzero(begins)
+    text_lines = np.searchsorted(firsts, text_words)
+    line_ends = np.append(firsts, len(words))
+    hashes, text_windows = window_hashes(sequence_hashes(words, firsts), text_lines, WINDOW)
+    text = np.repeat(np.arange(len(texts)), np.diff(text_windows))
+    line = np.arange(len(hashes)) - text_windows[text]
+    first = line + text_lines[text]
+    size = line_ends[np.minimum(first + WINDOW, text_lines[text + 1])] - line_ends[first]
+    enough = size >= LEAST_WORDS
+    return text[enough], line[enough], hashes[enough]
 
 
 def _without(text: str, starts: list[int]) -> tuple[str, int]:
     """The text without the windows that begin at these lines, and the number of lines removed."""
     lines = lines_of(text)
-    filled = [i for i, line in enumerate(lines) if line.strip()]
-    order = {place: k for k, place in enumerate(filled)}
-    covered = {filled[k] for s in starts for k in range(order[s], min(order[s] + WINDOW, len(filled)))}
+    filled = [i for i, line in enumerate(lines) if line.strip(_SPACES)]
+    covered = {i for s in starts for i in filled[s:s + WINDOW]}
     return "".join(line for i, line in enumerate(lines) if i not in covered).strip(), len(covered)
 
 
@@ -73,13 +80,13 @@ def remove_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_co
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first in range(0, batch.num_rows, 500):
-                part = batch.slice(first, 500)
-                found = [_windows(t) for t in part.column(2).to_pylist()]
-                rows = pa.array(np.repeat(np.arange(len(found)), [len(p) for p, _ in found]))
+            for first, last in text_slices(batch.column(2)):
+                part = batch.slice(first, last - first)
+                text, line, window = _windows(part.column(2))
+                rows = pa.array(text)
                 yield pa.RecordBatch.from_arrays([
-                    part.column(0).take(rows), part.column(1).take(rows), pa.array(np.concatenate([p for p, _ in found])),
-                    pa.array(np.concatenate([h for _, h in found]).view(np.int64))], ["_id", "_key", "line", "window"])
+                    part.column(0).take(rows), part.column(1).take(rows), pa.array(line), pa.array(window.view(np.int64))],
+                    ["_id", "_key", "line", "window"])
 
     places = keyed.select("_id", "_key", F.col(text_column).cast("string").alias("text")).mapInArrow(
         windows, f"_id {id_type}, _key long, line long, window long")
@@ -93,10 +100,12 @@ def remove_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_co
     @F.pandas_udf("text string, lines_removed long")
     def cut(texts, starts):
         import pandas as pd
-        return pd.DataFrame([(t, 0) if s is None else _without(t, [int(x) for x in s]) for t, s in zip(texts, starts)],
+        return pd.DataFrame([(None, 0) if s is None else _without(t, s) for t, s in zip(texts, starts)],
                             columns=["text", "lines_removed"])
 
     joined = keyed.join(later, keyed["_id"].eqNullSafe(later["later_id"]) & (keyed["_key"] == later["later_key"]), "left")
-    return joined.withColumn("_cut", cut(F.col(text_column).cast("string"), F.col("_starts"))).select(
-        *[F.col("_cut.text").alias(c) if c == text_column else F.col(c) for c in docs.columns],
+    # Only texts that hold copies go to Python.
+    whole, text = F.col("_starts").isNull(), F.col(text_column).cast("string")
+    return joined.withColumn("_cut", cut(F.when(~whole, text), F.col("_starts"))).select(
+        *[F.when(whole, text).otherwise(F.col("_cut.text")).alias(c) if c == text_column else F.col(c) for c in docs.columns],
         F.col("_cut.lines_removed").alias("lines_removed"))

@@ -17,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from takt.llm.words import _LOWER, SPACED, HashIndex, run_bounds, run_hashes, text_bytes, text_slices
+from takt.llm.words import LOWER, SPACED, HashIndex, run_bounds, run_hashes, text_bytes, text_slices
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 #: Units a worker remembers before it starts afresh (about 70 bytes each).
@@ -88,7 +88,7 @@ class UnitTokenizer:
             offsets = np.concatenate([[0], np.cumsum([len(e.ids) for e in encoded], dtype=np.int64)])
             return np.fromiter((t for e in encoded for t in e.ids), self.ids.dtype), offsets
         data, offsets = text_bytes(texts)
-        data = _LOWER[data]
+        data = LOWER[data]
         after_c3 = np.zeros(len(data), dtype=bool)
         after_c3[1:] = data[:-1] == 0xC3
         data[after_c3 & _CAPITALS[data]] += 0x20

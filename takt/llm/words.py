@@ -18,8 +18,8 @@ import pyarrow.compute as pc
 #: Bytes of text handled together; numpy needs about 40 times as much for a moment.
 SLICE_BYTES = 1 << 20
 
-_LOWER = np.arange(256, dtype=np.uint8)
-_LOWER[65:91] += 32
+LOWER = np.arange(256, dtype=np.uint8)
+LOWER[65:91] += 32
 
 #: Words are whatever stands between spaces, tabs and line breaks.
 SPACED = np.ones(256, dtype=bool)
@@ -101,13 +101,22 @@ def run_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nda
     return mix(np.add.reduceat(values, firsts) + lengths.astype(np.uint64))
 
 
+def sequence_hashes(words: np.ndarray, firsts: np.ndarray) -> np.ndarray:
+    """A hash of every sequence of words; one begins at each of ``firsts``, the first of them at 0."""
+    if not len(firsts):
+        return np.zeros(0, np.uint64)
+    lengths = np.diff(np.append(firsts, len(words)))
+    place = np.arange(len(words)) - np.repeat(firsts, lengths)
+    return mix(np.add.reduceat(words * _powers(int(lengths.max()))[place], firsts) + lengths.astype(np.uint64))
+
+
 def word_hashes(texts: pa.Array, word_bytes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of the lower-cased words of all texts, and the n + 1 offsets of each text's words.
 
     Only A-Z are lower-cased.  A null text has no words.
     """
     data, offsets = text_bytes(texts)
-    data = _LOWER[data]
+    data = LOWER[data]
     inside = word_bytes[data]
     starts, ends = run_bounds(inside, offsets)
     return run_hashes(data[inside], starts, ends), np.searchsorted(starts, offsets)

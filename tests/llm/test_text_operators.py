@@ -3,6 +3,7 @@
 import random
 from itertools import combinations
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -10,7 +11,7 @@ from hypothesis import strategies as st
 from takt.llm.chat_format import conversation_digests, format_conversations, format_turns, parse
 from takt.llm.html_text import Page, main_text
 from takt.llm.jaccard_join import Similarity, cheapest_boundary, one_per_group, similar_groups
-from takt.llm.line_dedup import remove_repeated_passages
+from takt.llm.line_dedup import _windows, lines_of, remove_repeated_passages
 from takt.llm.quality import good_documents, score_quality
 from takt.llm.toxicity import score_toxicity
 from tests.llm.brute import spaced_words, windows
@@ -96,6 +97,22 @@ def test_later_copies_of_a_passage_go(spark):
     assert remove_repeated_passages(docs.limit(0)).count() == 0
 
 
+pieces = st.lists(st.sampled_from(["a", "B", "é", ".", "! ", "?", " ", "\n", "\t", "\u00a0", "a b c d. "]), max_size=30).map("".join)
+
+
+@settings(max_examples=300, deadline=None)
+@given(st.lists(st.none() | pieces, max_size=6))
+def test_windows_are_three_lines_with_words(texts):
+    expected = []
+    for i, text in enumerate(texts):
+        lines = [words for line in lines_of(text) if (words := spaced_words(line))]
+        spans = [lines[k:k + 3] for k in range(max(len(lines) - 2, 1))] if lines else []
+        expected += [(i, k, str(span)) for k, span in enumerate(spans) if sum(map(len, span)) >= 10]
+    text, line, window = _windows(pa.array(texts, pa.string()))
+    assert list(zip(text.tolist(), line.tolist())) == [e[:2] for e in expected]
+    assert len(set(window.tolist())) == len({e[2] for e in expected}) == len(set(zip(window.tolist(), [e[2] for e in expected])))
+
+
 # Made-up turns: pieces of the format itself, in any order.
 marks = st.lists(st.sampled_from(["[INST]", "[/INST]", "<s>", "</s>", "[ROLE]", "[TEXT]", "[/ROLE]", "\\", "[", "<", "s>", " ", "\n", "é"]),
                  max_size=8).map("".join)
