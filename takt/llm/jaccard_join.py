@@ -31,6 +31,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from takt.llm.batches import small_batches
 from takt.llm.components import components
 from takt.llm.words import SPACED, mix, text_slices, window_hashes, word_hashes
 from takt.operators.joins import bounded_broadcast
@@ -294,7 +295,7 @@ def similar_groups(docs: DataFrame, percent: int = 80, width: int = 5,
     Sets and n-grams are told apart by 64-bit hashes.
     """
     similarity = Similarity(percent)
-    docs = docs.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"))
+    docs = small_batches(docs.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text")))
     sets = _sets(docs, width, similarity)
     sizes = sets.where((F.col("n") > 0) & (F.col("n") < LARGEST_LIGHT)).groupBy("n").count().collect()
     boundary = cheapest_boundary({r["n"]: r["count"] for r in sizes}, similarity)

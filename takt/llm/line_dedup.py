@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from takt.llm.batches import small_batches
 from takt.llm.words import LOWER, SPACED, run_bounds, run_hashes, sequence_hashes, text_bytes, text_slices, window_hashes
 from takt.operators.joins import bounded_broadcast
 from takt.session import materialize
@@ -75,7 +76,7 @@ def remove_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_co
     line.  A null text stays null, and a text of nothing but copies becomes
     empty.  Rows that agree in id and text are treated alike, as one place.
     """
-    keyed = docs.withColumn("_id", F.col(id_column)).withColumn("_key", F.xxhash64(F.col(text_column)))
+    keyed = small_batches(docs).withColumn("_id", F.col(id_column)).withColumn("_key", F.xxhash64(F.col(text_column)))
     id_type = keyed.schema["_id"].dataType.simpleString()
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

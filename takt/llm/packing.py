@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from takt.llm.batches import small_batches
 from takt.llm.tokens import encoded_slices
 
 
@@ -77,7 +78,7 @@ def pack(docs: DataFrame, tokenizer_file: str, longest: int = 2048, end_id: int
                 ], ["id", "start", "length", "doc_tokens", "ids"])
 
     rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"))
-    pieces = rows.mapInArrow(cut, f"id {rows.schema['id'].dataType.simpleString()}, start long, length long, "
+    pieces = small_batches(rows).mapInArrow(cut, f"id {rows.schema['id'].dataType.simpleString()}, start long, length long, "
                                   "doc_tokens long, ids binary")
     return pieces.select(F.col("id").alias(id_column), "start", "length", "doc_tokens", "ids",
                          F.monotonically_increasing_id().alias("sequence_id"), F.lit(0).cast("long").alias("offset"))

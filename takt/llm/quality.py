@@ -14,8 +14,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from takt.llm.batches import small_batches
 from takt.llm.training_rows import held_out, labelled_sample
 from takt.llm.words import SPACED, text_bytes, text_slices, word_hashes
+from takt.operators.joins import bounded_broadcast
+from takt.session import materialize
 
 #: Labelled documents used for training at most; their statistics are 25 numbers each.
 SAMPLE = 50_000
@@ -23,7 +26,7 @@ _BINS = 64
 #: Words of a passage; the worst passage of a long text also counts.
 _PASSAGE = 50
 
-_KINDS = np.full(256, 7)  # 7: letters beyond a-z
+_KINDS = np.full(256, 7, np.uint8)  # 7: letters beyond a-z
 _KINDS[:0x80] = 6  # 6: other ASCII characters
 _KINDS[[0x20, *range(0x09, 0x0E)]] = 0
 _KINDS[0x61:0x7B], _KINDS[0x41:0x5B], _KINDS[0x30:0x3A] = 1, 2, 3
@@ -32,7 +35,8 @@ _KINDS[[ord(c) for c in ".,;:?'\"-()"]], _KINDS[ord("!")] = 4, 5
 
 def _sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """The sum of the values between each two offsets."""
-    total = np.concatenate([[0], np.cumsum(values, dtype=np.float64)])
+    total = np.zeros(len(values) + 1)
+    np.cumsum(values, out=total[1:])
     return total[offsets[1:]] - total[offsets[:-1]]
 
 
@@ -164,7 +168,7 @@ def score_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     Whole texts are scored; a null or empty text by the statistics of the empty
     text.  Without any labels every score is 0.5.
     """
-    model = docs.sparkSession.sparkContext.broadcast(fit(docs, labels))
+    model = docs.sparkSession.sparkContext.broadcast(fit(small_batches(docs), labels))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -180,4 +184,5 @@ def score_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
 def good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents that the classifier accepts; rows that share an id go together."""
     rejected = score_quality(docs, labels).where("predicted = 0").select(F.col("doc_id").alias("bad_id")).distinct()
-    return docs.join(rejected, docs["doc_id"].eqNullSafe(rejected["bad_id"]), "left_anti")
+    rejected = materialize(rejected, "rejected-documents")
+    return docs.join(bounded_broadcast(rejected), docs["doc_id"].eqNullSafe(rejected["bad_id"]), "left_anti")

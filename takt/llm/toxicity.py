@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from takt.llm.batches import small_batches
 from takt.llm.training_rows import held_out, labelled_sample
 from takt.llm.words import ALNUM, mix, text_slices, word_hashes
 
@@ -94,7 +95,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     Whole texts are scored.  A null or empty text gets the score of the constant
     alone; without any labels every score is 0.5.
     """
-    model = docs.sparkSession.sparkContext.broadcast(fit(docs, labels))
+    model = docs.sparkSession.sparkContext.broadcast(fit(small_batches(docs), labels))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         weights = np.zeros(1 << BITS, np.float32)
