@@ -3,7 +3,8 @@
 Every site repeats its menus, banners and boxes on many pages.  The subtrees of
 each page are hashed and counted per host; those that recur on many different
 pages of the host are deleted.  Elements whose name or class says that they are
-not part of an article are left out on any page.
+not part of an article are left out on any page, unless they hold the article:
+wrappers are often named after the sidebar or footer they make room for.
 """
 
 from __future__ import annotations
@@ -47,9 +48,11 @@ class Page:
     def __init__(self, source: str | None):
         self.pieces: list[str | None] = []  # None: a block begins or ends
         self.aside: list[tuple[int, int]] = []
+        self.named: list[tuple[int, int, frozenset[str], bool]] = []  # asides by name: the words, and if one is a whole name
+        self.titles: list[int] = []
         self.main: dict[str, list[tuple[int, int]]] = {"article": [], "main": []}
         self.subtrees: list[tuple[int, int, int]] = []
-        self.open: list[tuple[str, int, str, bool]] = []
+        self.open: list[tuple[str, int, str, bool, frozenset[str]]] = []
         source, at = source or "", 0
         for m in _TOKEN.finditer(source):
             if m.start() > at:
@@ -60,6 +63,9 @@ class Page:
         self.pieces.append(html.unescape(source[at:]))
         while self.open:
             self._close()
+        if self.named:
+            self._keep_wrappers()
+        self.aside += [(start, end) for start, end, *_ in self.named]
 
     def _tag(self, tag: str, closes: bool, attributes: str) -> None:
         block = tag in _TEXT_BLOCKS or tag in _CONTAINERS
@@ -77,24 +83,81 @@ class Page:
                     pass
             names = " ".join("".join(x) for x in _NAMES.findall(attributes)).lower() if attributes else ""
             inside = any(name in self.main for name, *_ in self.open)
-            aside = tag in _ASIDE_TAGS or (tag == "header" and not inside) or (
-                bool(names) and tag not in ("html", "body") and not _ASIDE_NAMES.isdisjoint(re.split(r"[^a-z]+", names)))
-            self.open.append((tag, len(self.pieces), names, aside))
+            aside = (tag in _ASIDE_TAGS and tag != "form") or (tag == "header" and not inside)
+            words = _ASIDE_NAMES.intersection(re.split(r"[^a-z]+", names)) if names and tag not in ("html", "body") else frozenset()
+            if tag == "h1":
+                self.titles.append(len(self.pieces))
+            self.open.append((tag, len(self.pieces), names, aside, words | {"form"} if tag == "form" else words))
 
     def _close(self) -> str:
-        tag, start, names, aside = self.open.pop()
+        tag, start, names, aside, words = self.open.pop()
         end = len(self.pieces)
+        if tag in self.main:
+            self.main[tag].append((start, end))
         if aside:
             self.aside.append((start, end))
-        elif tag in self.main:
-            self.main[tag].append((start, end))
-        elif tag in _CONTAINERS and tag not in ("html", "body"):
+        elif words:
+            self.named.append((start, end, words, not words.isdisjoint(names.split())))
+        elif tag in _CONTAINERS and tag not in self.main and tag not in ("html", "body"):
             text = " ".join(" ".join(x for x in self.pieces[start:end] if x).split())
             if text:
                 key = xxhash.xxh64_intdigest(f"{tag} {names} {text}") - (1 << 63)
                 self.subtrees.append((key, start, end))
         return tag
 
+    def _keep_wrappers(self) -> None:
+        """Take the elements that are or hold the page's article or main element off the named asides.
+
+        The page's article is the one with the title, else the longest; one
+        without the title must be longer than the text beside all asides, so a
+        teaser doesn't replace the text.  Where no article has the title, what
+        holds the title and most of the text, or all of it, is a wrapper too.
+        """
+        def holds(outer: tuple, inner: tuple) -> bool:
+            return outer[0] <= inner[0] and inner[1] <= outer[1]
+
+        def size(start: int, end: int) -> int:
+            return sum(len(x.strip()) for x, hidden in zip(self.pieces[start:end], firm[start:end]) if x and not hidden)
+
+        def beside() -> int:
+            """Length of the text in the main element, else on the page, that is in no aside."""
+            shown = bytearray(b"\1" * len(firm)) if mains else bytearray(firm)
+            for start, end in mains:
+                shown[start:end] = firm[start:end]
+            for start, end, *_ in self.named:
+                shown[start:end] = b"\1" * (end - start)
+            return sum(len(x.strip()) for x, hidden in zip(self.pieces, shown) if x and not hidden)
+
+        def titled(span: tuple) -> bool:
+            return any(span[0] <= at < span[1] and not firm[at] for at in self.titles)
+
+        firm = bytearray(len(self.pieces))
+        for start, end in self.aside:
+            firm[start:end] = b"\1" * (end - start)
+        mains = [x for x in self.main["main"] if not all(firm[x[0]:x[1]])]
+        self.named = [x for x in self.named if not any(holds(x, main) for main in mains)]
+        articles = [x for x in self.main["article"] if not all(firm[x[0]:x[1]])
+                    and (not mains or any(holds(main, x) for main in mains))]
+        if not any(map(titled, articles)):
+            while wrappers := [x for x in self.named if x[:2] not in articles and (not mains or any(holds(main, x) for main in mains))]:
+                best = max(wrappers, key=lambda x: (titled(x), size(*x[:2])))
+                left, held = beside(), size(*best[:2])
+                if not held or (left and not (titled(best) and held > left)):
+                    break
+                self.named.remove(best)
+        if not any(holds(x, article) for x in self.named for article in articles):
+            return
+        around = {x: [y for y in self.named if holds(y, x)] for x in articles}
+        whole = {x: sum(y[3] for y in around[x]) for x in articles}
+        best = max(articles, key=lambda x: (titled(x), -whole[x], size(*x)))
+        left = beside()
+        if titled(best) or not left or (not whole[best] and size(*best) > left):
+            # On a page of many articles, those named and placed like the best one are as good.
+            own = {x: [y[2] for y in around[x] if y[:2] == x] for x in articles}
+            outer = {x: [y for y in around[x] if y[:2] != x] for x in articles}
+            alike = [x for x in articles if own[x] == own[best] and outer[x] == outer[best]]
+            self.named = [x for x in self.named if not holds(x, best) and x[:2] not in alike]
+
     def text(self, template: frozenset[int] | set[int] = frozenset()) -> str:
         """The blocks of the article, else of the main element, else of the page, one per line."""
         gone = bytearray(len(self.pieces))

@@ -153,6 +153,20 @@ def test_articles_without_templates(spark):
     assert Page("<p>" + "x " * 200_000).text() == " ".join("x" * 200_000)
 
 
+@pytest.mark.parametrize("name", ["content-sidebar-wrap", "site has-sidebar", "no-sidebar", "sticky-footer-wrapper", "sidebar"])
+def test_wrappers_named_after_asides_keep_the_article(name):
+    page = "<nav>menu</nav><div class='{}'>{}<div class='sidebar'>side</div></div><div class='related'><article>More</article></div>"
+    for article in ("<article><h2>T</h2><p>Body of it</article>", "<main><h2>T</h2><p>Body of it</main>", "<div><h1>T</h1><p>Body of it</div>",
+                    "<article class='post comments-open'><h2>T</h2><p>Body of it<div class='comments'>no</div></article>"):
+        assert Page(page.format(name, article)).text() == "T\nBody of it"
+
+
+def test_asides_do_not_replace_the_text():
+    assert Page("<div>The text itself</div><div class='related-posts'><article>Teaser</article></div>").text() == "The text itself"
+    assert Page("<article>Short</article><div id='comments'><article class='comment-body'>A longer comment</article></div>").text() == "Short"
+    assert Page("<article class='post comments-open'>a</article><article class='post comments-open'>b b</article>").text() == "a\nb b"
+
+
 def test_classifiers_on_held_out_documents(spark, sf001):
     docs, labels = (spark.read.parquet(f"{sf001}/{name}.parquet") for name in ("documents", "labels"))
     for scores, label, least in ((score_quality(docs, labels), "quality", 0.95), (score_toxicity(docs, labels), "toxic", 0.9)):
