@@ -3,13 +3,14 @@
 A line ends at a line break or at the end of a sentence, so a passage is found
 however it is wrapped.  Every three consecutive lines are hashed; where the same
 three stand more than once, all but the first place are covered, and covered
-lines are removed.
+lines are removed where enough words of them follow each other.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -22,12 +23,12 @@ from takt.operators.joins import bounded_broadcast
 from takt.session import materialize
 
 WINDOW = 3
-#: Windows with fewer words, such as three headings, may repeat by chance.
+#: Covered lines with fewer words in a row, such as three headings, may repeat by chance.
 LEAST_WORDS = 10
 _LINE_ENDS = re.compile(r"(?<=[.!?])(?= )|(?<=\n)")
 _STOPS = np.zeros(256, dtype=bool)
 _STOPS[[ord(c) for c in ".!?"]] = True
-_SPACES = " \t\n\v\f\r"
+_SPACED_WORD = re.compile(r"[^ \t\n\v\f\r]+")
 
 
 def lines_of(text: str | None) -> list[str]:
@@ -51,22 +52,26 @@ def _windows(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     begins[text_words[:-1][np.diff(text_words) > 0]] = True
     firsts = np.flatnonzero(begins)
     text_lines = np.searchsorted(firsts, text_words)
-    line_ends = np.append(firsts, len(words))
     hashes, text_windows = window_hashes(sequence_hashes(words, firsts), text_lines, WINDOW)
     text = np.repeat(np.arange(len(texts)), np.diff(text_windows))
     line = np.arange(len(hashes)) - text_windows[text]
-    first = line + text_lines[text]
-    size = line_ends[np.minimum(first + WINDOW, text_lines[text + 1])] - line_ends[first]
-    enough = size >= LEAST_WORDS
-    return text[enough], line[enough], hashes[enough]
+    return text, line, hashes
 
 
 def _without(text: str, starts: list[int]) -> tuple[str, int]:
-    """The text without the windows that begin at these lines, and the number of lines removed."""
+    """The text without the long runs of windows that begin at these lines, and the number of lines removed."""
     lines = lines_of(text)
-    filled = [i for i, line in enumerate(lines) if line.strip(_SPACES)]
-    covered = {i for s in starts for i in filled[s:s + WINDOW]}
-    return "".join(line for i, line in enumerate(lines) if i not in covered).strip(), len(covered)
+    words = [len(_SPACED_WORD.findall(line)) for line in lines]
+    filled = [i for i, n in enumerate(words) if n]
+    covered = sorted({k for s in starts for k in range(s, min(s + WINDOW, len(filled)))})
+    removed: set[int] = set()
+    for _, run in groupby(enumerate(covered), lambda x: x[1] - x[0]):
+        places = [filled[k] for _, k in run]
+        if sum(words[i] for i in places) >= LEAST_WORDS:
+            removed.update(places)
+    if not removed:
+        return text, 0
+    return "".join(line for i, line in enumerate(lines) if i not in removed).strip(), len(removed)
 
 
 def remove_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:

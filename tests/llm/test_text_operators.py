@@ -97,6 +97,14 @@ def test_later_copies_of_a_passage_go(spark):
     assert remove_repeated_passages(docs.limit(0)).count() == 0
 
 
+def test_passages_of_short_lines_go_and_headings_stay(spark):
+    verse = "\n".join(f"line {i}" for i in range(30))
+    rows = [(1, f"One.\n{verse}\nEnd one.", "", 0), (2, f"Two.\n{verse}\nEnd two.", "", 0),
+            (3, " Aims\nMeans\nEnds\nthree ", "", 0), (4, " Aims\nMeans\nEnds\nfour ", "", 0)]
+    found = {r.doc_id: (r.text, r.lines_removed) for r in remove_repeated_passages(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert found == {1: (rows[0][1], 0), 2: ("Two.\nEnd two.", 30), 3: (rows[2][1], 0), 4: (rows[3][1], 0)}
+
+
 pieces = st.lists(st.sampled_from(["a", "B", "é", ".", "! ", "?", " ", "\n", "\t", "\u00a0", "a b c d. "]), max_size=30).map("".join)
 
 
@@ -107,7 +115,7 @@ def test_windows_are_three_lines_with_words(texts):
     for i, text in enumerate(texts):
         lines = [words for line in lines_of(text) if (words := spaced_words(line))]
         spans = [lines[k:k + 3] for k in range(max(len(lines) - 2, 1))] if lines else []
-        expected += [(i, k, str(span)) for k, span in enumerate(spans) if sum(map(len, span)) >= 10]
+        expected += [(i, k, str(span)) for k, span in enumerate(spans)]
     text, line, window = _windows(pa.array(texts, pa.string()))
     assert list(zip(text.tolist(), line.tolist())) == [e[:2] for e in expected]
     assert len(set(window.tolist())) == len({e[2] for e in expected}) == len(set(zip(window.tolist(), [e[2] for e in expected])))
