@@ -1,7 +1,9 @@
 """Passages that repeat across a corpus, removed by overlapping windows of three lines.
 
 A line ends at a line break or at the end of a sentence, so a passage is found
-however it is wrapped.  Every three consecutive lines are hashed; where the same
+however it is wrapped.  Long sentences are divided further, at words chosen by
+the words around them, so a passage that begins and ends inside sentences has
+whole lines too.  Every three consecutive lines are hashed; where the same
 three stand more than once, all but the first place are covered, and covered
 lines are removed where enough words of them follow each other.
 """
@@ -10,7 +12,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from itertools import groupby
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -25,22 +27,35 @@ from takt.session import materialize
 WINDOW = 3
 #: Covered lines with fewer words in a row, such as three headings, may repeat by chance.
 LEAST_WORDS = 10
-_LINE_ENDS = re.compile(r"(?<=[.!?])(?= )|(?<=\n)")
+#: The same for less than three whole sentences, where common phrases repeat.
+LEAST_PHRASE_WORDS = 20
+#: No line is longer than about so many words, so 46 words in a row always hold three whole lines.
+SPAN = 8
+_LINE_ENDS = re.compile(rb"(?<=[.!?])(?= )|(?<=\n)")
 _STOPS = np.zeros(256, dtype=bool)
 _STOPS[[ord(c) for c in ".!?"]] = True
-_SPACED_WORD = re.compile(r"[^ \t\n\v\f\r]+")
 
 
-def lines_of(text: str | None) -> list[str]:
-    """The lines of a text with all their white space; joined, they are the text."""
-    return _LINE_ENDS.split(text or "")
-
-
-def _windows(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(text, first line, hash) of the windows of all texts; only lines with words count.
-
-    A text of fewer lines is one window.
-    """
+def _divided(words: np.ndarray, begins: np.ndarray) -> np.ndarray:
+    """Where lines begin: at ``begins``, and at the least hash of every ``SPAN`` words within a sentence."""
+    n = len(words) - SPAN + 1
+    if n <= 0:
+        return begins
+    sentence = np.cumsum(begins, dtype=np.int32)
+    least, step = words, 1
+    while step < SPAN:
+        least, step = np.minimum(least[:-step], least[step:]), 2 * step
+    # The largest of the least hashes around a word is its own if it is the least of any.
+    most = np.zeros(len(words) + SPAN - 1, dtype=np.uint64)
+    most[SPAN - 1:SPAN - 1 + n] = np.where(sentence[:n] == sentence[SPAN - 1:], least, 0)
+    step = 1
+    while step < SPAN:
+        most, step = np.maximum(most[:-step], most[step:]), 2 * step
+    return begins | (most == words)
+
+
+def _lines(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of all words, the first byte of each, those that begin a sentence, a line, and the n + 1 offsets of each text's words."""
     data, offsets = text_bytes(texts)
     data = LOWER[data]
     inside = SPACED[data]
@@ -50,6 +65,37 @@ def _windows(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     begins = np.ones(len(words), dtype=bool)
     begins[1:] = (breaks[starts[1:]] > breaks[starts[:-1]]) | (_STOPS[data[ends[:-1] - 1]] & (data[ends[:-1]] == 0x20))
     begins[text_words[:-1][np.diff(text_words) > 0]] = True
+    return words, starts, begins, _divided(words, begins), text_words
+
+
+def _line_bytes(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """First byte, end, number of words and number of the sentence of every line with words."""
+    words, starts, sentences, begins, _ = _lines(pa.array([text], pa.binary()).cast(pa.string()))
+    ends = np.array([0, *(m.start() for m in _LINE_ENDS.finditer(text)), len(text)])
+    places = np.flatnonzero(begins)
+    first, whole = starts[places], sentences[places]
+    at = np.searchsorted(ends, first, side="right")
+    # A sentence begins with the space before its first word.
+    begin = np.where(whole, ends[at - 1], first)
+    end = ends[np.minimum(at, len(ends) - 1)]
+    end[:-1] = np.where(whole[1:], end[:-1], first[1:])
+    return begin, end, np.diff(np.append(places, len(words))), np.cumsum(whole)
+
+
+def lines_of(text: str | None) -> list[str]:
+    """The lines of a text with all their white space; joined, they are the text."""
+    data = (text or "").encode()
+    begin, end, *_ = _line_bytes(data)
+    bounds = sorted({0, len(data), *begin.tolist(), *end.tolist()})
+    return [data[a:b].decode() for a, b in pairwise(bounds)]
+
+
+def _windows(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(text, first line, hash) of the windows of all texts; only lines with words count.
+
+    A text of fewer lines is one window.
+    """
+    words, _, _, begins, text_words = _lines(texts)
     firsts = np.flatnonzero(begins)
     text_lines = np.searchsorted(firsts, text_words)
     hashes, text_windows = window_hashes(sequence_hashes(words, firsts), text_lines, WINDOW)
@@ -59,24 +105,31 @@ def _windows(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def _without(text: str, starts: list[int]) -> tuple[str, int]:
-    """The text without the long runs of windows that begin at these lines, and the number of lines removed."""
-    lines = lines_of(text)
-    words = [len(_SPACED_WORD.findall(line)) for line in lines]
-    filled = [i for i, n in enumerate(words) if n]
-    covered = sorted({k for s in starts for k in range(s, min(s + WINDOW, len(filled)))})
-    removed: set[int] = set()
-    for _, run in groupby(enumerate(covered), lambda x: x[1] - x[0]):
-        places = [filled[k] for _, k in run]
-        if sum(words[i] for i in places) >= LEAST_WORDS:
-            removed.update(places)
-    if not removed:
-        return text, 0
-    return "".join(line for i, line in enumerate(lines) if i not in removed).strip(), len(removed)
+    """The text without the long runs of windows that begin at these lines, and the number of sentences cut."""
+    data = text.encode()
+    begin, end, words, sentence = (x.tolist() for x in _line_bytes(data))
+    covered = sorted({k for s in starts for k in range(s, min(s + WINDOW, len(begin)))})
+    kept, at, cut = [], 0, set()
+    for _, group in groupby(enumerate(covered), lambda x: x[1] - x[0]):
+        run = [k for _, k in group]
+        first, last = run[0], run[-1]
+        whole = len({sentence[k] for k in run})
+        whole -= first > 0 and sentence[first - 1] == sentence[first]
+        whole -= last + 1 < len(begin) and sentence[last + 1] == sentence[last]
+        least = LEAST_WORDS if whole >= min(WINDOW, sentence[-1]) else LEAST_PHRASE_WORDS
+        if sum(words[first:last + 1]) >= least:
+            cut.update(sentence[k] for k in run)
+            for k in run:
+                kept.append(data[at:begin[k]])
+                at = end[k]
+    return (b"".join([*kept, data[at:]]).decode().strip(), len(cut)) if cut else (text, 0)
 
 
 def remove_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """All rows and columns of ``docs``, the text without later copies of passages, and ``lines_removed``.
 
+    A sentence or line of which any part is removed counts as one.
+
     The first place of a passage is that with the smallest id, then the earliest
     line.  A null text stays null, and a text of nothing but copies becomes
     empty.  Rows that agree in id and text are treated alike, as one place.

@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from takt.llm.chat_format import conversation_digests, format_conversations, format_turns, parse
 from takt.llm.html_text import Page, main_text
 from takt.llm.jaccard_join import Similarity, cheapest_boundary, one_per_group, similar_groups
-from takt.llm.line_dedup import _windows, lines_of, remove_repeated_passages
+from takt.llm.line_dedup import _windows, _without, lines_of, remove_repeated_passages
 from takt.llm.quality import good_documents, score_quality
 from takt.llm.toxicity import score_toxicity
 from tests.llm.brute import spaced_words, windows
@@ -105,6 +105,20 @@ def test_passages_of_short_lines_go_and_headings_stay(spark):
     assert found == {1: (rows[0][1], 0), 2: ("Two.\nEnd two.", 30), 3: (rows[2][1], 0), 4: (rows[3][1], 0)}
 
 
+def test_passages_inside_long_sentences_go():
+    random.seed(3)
+    shared = [f"word{i}" for i in range(51)]
+    for n in range(200):
+        texts = [" ".join([f"a{n}x{i}" for i in range(random.randrange(40))] + shared + [f"b{n}x{i}" for i in range(random.randrange(40))]),
+                 " ".join([f"c{n}x{i}" for i in range(random.randrange(40))] + shared + [f"d{n}x{i}" for i in range(random.randrange(40))])]
+        text, line, window = _windows(pa.array(texts))
+        known = set(window[text == 0].tolist())
+        left, cut = _without(texts[1], [k for k, w in zip(line[text == 1].tolist(), window[text == 1].tolist()) if w in known])
+        assert cut == 1 and len(set(left.split()) & set(shared)) <= 31
+        assert [w for w in left.split() if w not in shared] == [w for w in texts[1].split() if w not in shared]
+        random.shuffle(shared)
+
+
 pieces = st.lists(st.sampled_from(["a", "B", "é", ".", "! ", "?", " ", "\n", "\t", "\u00a0", "a b c d. "]), max_size=30).map("".join)
 
 
