@@ -21,9 +21,8 @@ from pyspark.sql import functions as F
 from takt.operators.joins import bounded_broadcast
 from takt.session import materialize
 
-#: A subtree belongs to the template when it is on so many different pages of a host, and on this share of them.
+#: A subtree belongs to the template when it is on so many different pages of a host, however large the host.
 LEAST_PAGES = 5
-LEAST_SHARE = 0.1
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(?P<raw>script|style|title|textarea|noscript|template|iframe|svg)\b.*?(?:</(?P=raw)\s*>|\Z)"
@@ -176,29 +175,34 @@ class Page:
         return "\n".join(block for b in blocks if (block := " ".join(b.split())))
 
 
-def site_templates(pages: DataFrame) -> DataFrame:
-    """(host, template): hashes of the subtrees that recur on many pages of each host.
+def page_templates(pages: DataFrame) -> DataFrame:
+    """(id, key, host, template): hashes of those subtrees of each page that recur on many pages of its host.
 
-    ``pages`` has host and html.  Pages with the same main text count once, so
-    copies of an article don't make it a template.
+    ``pages`` has these columns and html; pages without such subtrees are left
+    out.  Pages with the same main text count once, so copies of an article
+    don't make it a template.
     """
     def subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = set()
-            for host, source in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+            places, keys, contents = [], [], []
+            for place, source in enumerate(batch.column(3).to_pylist()):
                 page = Page(source)
-                content = xxhash.xxh64_intdigest(page.text()) - (1 << 63)
-                rows.update((host, key, content) for key, _, _ in page.subtrees)
-                rows.add((host, None, content))
-            yield pa.RecordBatch.from_arrays([
-                pa.array([r[k] for r in rows], t) for k, t in enumerate((pa.string(), pa.int64(), pa.int64()))],
-                ["host", "subtree", "content"])
-
-    counts = materialize(pages.select("host", "html").mapInArrow(subtrees, "host string, subtree long, content long")
-                         .distinct().groupBy("host", "subtree").count(), "subtree-counts")
-    all_pages = counts.where("subtree is null").select("host", F.col("count").alias("pages"))
-    return (counts.where(f"subtree is not null and count >= {LEAST_PAGES}").join(all_pages, "host")
-            .where(F.col("count") >= LEAST_SHARE * F.col("pages")).groupBy("host").agg(F.collect_set("subtree").alias("template")))
+                if found := {key for key, _, _ in page.subtrees}:
+                    places += [place] * len(found)
+                    keys += found
+                    contents += [xxhash.xxh64_intdigest(page.text()) - (1 << 63)] * len(found)
+            rows = pa.array(places, pa.int64())
+            yield pa.RecordBatch.from_arrays(
+                [*(batch.column(k).take(rows) for k in range(3)), pa.array(keys, pa.int64()), pa.array(contents, pa.int64())],
+                ["id", "key", "host", "subtree", "content"])
+
+    id_type = pages.schema["id"].dataType.simpleString()
+    found = materialize(pages.select("id", "key", "host", "html").mapInArrow(
+        subtrees, f"id {id_type}, key long, host string, subtree long, content long"), "page-subtrees")
+    recurring = materialize(found.select("host", "subtree", "content").distinct().groupBy("host", "subtree").count()
+                            .where(f"count >= {LEAST_PAGES}").select("host", "subtree"), "site-templates")
+    return found.join(bounded_broadcast(recurring), ["host", "subtree"], "left_semi").groupBy("id", "key", "host").agg(
+        F.collect_set("subtree").alias("template"))
 
 
 def main_text(pages: DataFrame) -> DataFrame:
@@ -209,8 +213,10 @@ def main_text(pages: DataFrame) -> DataFrame:
     """
     rows = pages.select(F.col("page_id").alias("id"), F.col("url").cast("string").alias("url"),
                         F.col("html").cast("string").alias("html"),
-                        F.coalesce(F.lower(F.regexp_extract("url", r"^[^:/]*:?//([^/?#]+)", 1)), F.lit("")).alias("host"))
-    templates = materialize(site_templates(rows), "site-templates")
+                        F.coalesce(F.lower(F.regexp_extract("url", r"^[^:/]*:?//([^/?#]+)", 1)), F.lit("")).alias("host")).withColumn("key", F.xxhash64("html"))
+    templates = materialize(page_templates(rows), "page-templates")
+    size = templates.agg(F.sum(F.size("template"))).first()[0] or 0
+    marked = bounded_broadcast(templates.select(*[F.col(c).alias(f"_{c}") for c in ("id", "key", "host")], "template"), known_rows=size)
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -219,5 +225,6 @@ def main_text(pages: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(texts, pa.string())],
                                              ["id", "url", "text"])
 
-    return rows.join(bounded_broadcast(templates), "host", "left").select("id", "url", "html", "template").mapInArrow(
+    same_page = F.col("id").eqNullSafe(F.col("_id")) & (F.col("key") == F.col("_key")) & (F.col("host") == F.col("_host"))
+    return rows.join(marked, same_page, "left").select("id", "url", "html", "template").mapInArrow(
         extract, f"id {rows.schema['id'].dataType.simpleString()}, url string, text string").withColumnRenamed("id", "page_id")

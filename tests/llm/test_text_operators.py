@@ -175,6 +175,14 @@ def test_articles_without_templates(spark):
     assert Page("<p>" + "x " * 200_000).text() == " ".join("x" * 200_000)
 
 
+def test_templates_go_on_hosts_of_any_size(spark):
+    box = "<div class=x>Read also</div>"
+    rows = [(i, f"https://a.example/{i}", f"<article><p>Text {i}</p>{box if i < 6 else ''}</article>") for i in range(80)]
+    rows.append((80, "https://b.example/", f"<article><p>Text</p>{box}</article>"))
+    texts = {r.page_id: r.text for r in main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert texts == {**{i: f"Text {i}" for i in range(80)}, 80: "Text\nRead also"}
+
+
 @pytest.mark.parametrize("name", ["content-sidebar-wrap", "site has-sidebar", "no-sidebar", "sticky-footer-wrapper", "sidebar"])
 def test_wrappers_named_after_asides_keep_the_article(name):
     page = "<nav>menu</nav><div class='{}'>{}<div class='sidebar'>side</div></div><div class='related'><article>More</article></div>"
