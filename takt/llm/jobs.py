@@ -8,8 +8,11 @@ from pyspark.sql import functions as F
 from takt.llm.chat_format import conversation_digests, format_conversations
 from takt.llm.decontamination import contaminated
 from takt.llm.exact_dedup import exact_duplicates
+from takt.llm.fill_middle import fill_in_middle, restored
+from takt.llm.filter_audit import compare_orders, failed_filters
 from takt.llm.html_text import main_text
 from takt.llm.jaccard_join import similar_groups
+from takt.llm.license_scan import find_licenses, labels
 from takt.llm.line_dedup import remove_repeated_passages
 from takt.llm.packing import pack
 from takt.llm.quality import score_quality
@@ -73,3 +76,26 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
 def conversation_round_trip(conversations: DataFrame) -> DataFrame:
     """Conversations formatted for training, and digests of what a reader gets back."""
     return conversation_digests(format_conversations(conversations))
+
+
+def fill_in_middle_digests(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document rearranged for filling in its middle, and the digest of the text read back from that."""
+    made = fill_in_middle(read_table(spark, folder, "documents"))
+    return made.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"))
+
+
+def license_mentions(spark: SparkSession, folder: str) -> DataFrame:
+    """The licence phrases and notices of every document, and how surely it names a licence."""
+    phrases = F.filter("spans", lambda s: s["phrase"])
+    return find_licenses(read_table(spark, folder, "documents")).select(
+        "doc_id", "n_words", F.size(phrases).cast("long").alias("n_base"),
+        F.array_min(phrases["first_word"]).alias("first_word"), F.array_max(phrases["first_word"]).alias("last_word"),
+        labels(phrases).alias("base_labels"), labels(F.col("spans")).alias("labels"),
+        F.coalesce(F.array_max(F.col("spans.share")), F.lit(0.0)).alias("score"))
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five quality filters remove from each language, in every order in which they can be applied."""
+    return compare_orders(failed_filters(read_table(spark, folder, "documents"), read_table(spark, folder, "labels")))
