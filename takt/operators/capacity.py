@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from takt.operators.joins import bounded_broadcast
@@ -52,6 +52,37 @@ def overloaded_weeks(utilization: DataFrame) -> DataFrame:
              (F.col("planned_hours") - F.col("available")).alias("excess"))
 
 
+#: More hours than any line can work in a year, and than it can work in a week.  Larger values count as these.
+MOST_HOURS, MOST_WEEKLY_HOURS = 6e9, 1e8
+EXACT = "decimal(20,9)"  # sums don't depend on the order of rows
+
+
+def due_orders(orders: DataFrame, first_monday: dt.date) -> DataFrame:
+    """Orders with hours to work that start in the 52 weeks from ``first_monday``: their line, dates, week and hours."""
+    hours = F.least(F.col("ManHoursOffer").cast("double"), F.lit(MOST_HOURS)).cast(EXACT)
+    return orders.where(
+        F.col("StartDate").between(F.lit(first_monday), F.lit(_last_day(first_monday))) & (F.col("ManHoursOffer") > 0)).select(
+        "OrderID", F.col("ProductionLine").alias("line"), "StartDate", "EndDate",
+        (F.floor(F.datediff("StartDate", F.lit(first_monday)) / 7) + 1).cast("int").alias("week"), hours.alias("hours"))
+
+
+def available_hours(wide: DataFrame) -> DataFrame:
+    """``line, week, available``: the hours that a line can work, none where they are NULL or negative."""
+    hours = F.least(F.coalesce("AvailableManHours", F.lit(0)).cast("double"), F.lit(MOST_WEEKLY_HOURS))
+    return capacity_long(wide).groupBy(F.col("LineID").alias("line"), F.col("Week").alias("week")).agg(
+        F.greatest(F.lit(0), F.max(hours.cast(EXACT))).cast(EXACT).alias("available"))
+
+
+def _last_day(first_monday: dt.date) -> dt.date:
+    return first_monday + dt.timedelta(days=52 * 7 - 1)
+
+
+def is_late(finish_week: Column, end: Column, first_monday: dt.date) -> Column:
+    """Whether the week of finish begins after ``end``; NULL where the 52 weeks don't tell."""
+    begins = F.date_add(F.lit(first_monday), 7 * (finish_week - 1))
+    return F.when(finish_week.isNotNull(), begins > end).when(end <= F.lit(_last_day(first_monday)), True)
+
+
 def delivery_forecast(orders: DataFrame, wide: DataFrame, first_monday: dt.date) -> DataFrame:
     """The week in which each line finishes its orders with only its available hours.
 
@@ -63,19 +94,14 @@ def delivery_forecast(orders: DataFrame, wide: DataFrame, first_monday: dt.date)
     covers the hours up to and with it; those are summed per start day, so a
     busy line spreads over many tasks.
     """
-    exact, total = "decimal(20,9)", "decimal(30,9)"  # sums don't depend on the order of rows
-    last_day = first_monday + dt.timedelta(days=52 * 7 - 1)
-    due = orders.where(F.col("StartDate").between(F.lit(first_monday), F.lit(last_day)) & (F.col("ManHoursOffer") > 0)).select(
-        "OrderID", F.col("ProductionLine").alias("line"), "StartDate", "EndDate",
-        F.col("ManHoursOffer").cast("double").try_cast(exact).alias("hours")).where("hours is not null")
+    total = "decimal(30,9)"
+    due = due_orders(orders, first_monday)
     days = due.groupBy("line", "StartDate").agg(F.sum("hours").alias("arrived"))
     by_day = Window.partitionBy("line").orderBy("StartDate")
     earlier = days.select("line", "StartDate", (F.sum("arrived").over(by_day) - F.col("arrived")).cast(total).alias("earlier"))
 
-    week = (F.floor(F.datediff("StartDate", F.lit(first_monday)) / 7) + 1).cast("int")
-    arrived = days.groupBy("line", week.alias("week")).agg(F.sum("arrived").cast(total).alias("arrived"))
-    available = capacity_long(wide).groupBy(F.col("LineID").alias("line"), F.col("Week").alias("week")).agg(
-        F.greatest(F.lit(0), F.max(F.col("AvailableManHours").cast("double").try_cast(exact))).cast(exact).alias("available"))
+    arrived = due.groupBy("line", "week").agg(F.sum("hours").cast(total).alias("arrived"))
+    available = available_hours(wide)
     by_week = Window.partitionBy("line").orderBy("week")
     weeks = available.join(arrived, ["line", "week"], "left").withColumn("arrived", F.coalesce("arrived", F.lit(0).cast(total)))
     weeks = weeks.select("line", "week", F.sum("arrived").over(by_week).cast(total).alias("so_far"),
@@ -89,6 +115,4 @@ def delivery_forecast(orders: DataFrame, wide: DataFrame, first_monday: dt.date)
         "needed", (F.col("today") + F.col("earlier")).cast(total)).join(bounded_broadcast(worked), "line")
     finish = F.size(F.filter("worked", lambda w: w["hours"] < F.col("needed"))) + 1
     found = queued.withColumn("finish_week", F.when(finish <= 52, finish).cast("int"))
-    begins = F.date_add(F.lit(first_monday), 7 * (F.col("finish_week") - 1))
-    late = F.when(F.col("finish_week").isNotNull(), begins > F.col("EndDate")).when(F.col("EndDate") <= F.lit(last_day), True)
-    return found.select("OrderID", "line", "finish_week", late.alias("late"))
+    return found.select("OrderID", "line", "finish_week", is_late(F.col("finish_week"), F.col("EndDate"), first_monday).alias("late"))

@@ -54,3 +54,25 @@ def span_bucket(df: DataFrame, column: str, n_buckets: int = 4096):
     lo = row["lo"] or 0
     width = max(1, ((row["hi"] or 0) - lo) // n_buckets + 1)
     return F.floor((F.col(column) - F.lit(lo)) / F.lit(width)).cast("long")
+
+
+def chunked_running_sum(df: DataFrame, keys: list[str], order_cols: list[str], bucket: str,
+                        sums: dict[str, str]) -> DataFrame:
+    """Sums over *earlier* rows of the same key, computed per bucket; 0 for a key's first row.
+
+    ``sums`` maps a value column to the name of its running sum.  As with the
+    other chunked values, ``bucket`` must not decrease along ``order_cols``, and
+    only one pre-aggregated row per (key, bucket) is summed across buckets.
+    """
+    before = Window.partitionBy(*keys, bucket).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy(*keys).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
+    local = df.withColumns({out: F.coalesce(F.sum(value).over(before), F.lit(0)) for value, out in sums.items()})
+    offsets = df.groupBy(*keys, bucket).agg(*[F.sum(value).alias(f"_{out}") for value, out in sums.items()]).select(
+        *keys, bucket, *[F.coalesce(F.sum(f"_{out}").over(earlier), F.lit(0)).alias(f"_{out}") for out in sums.values()])
+    return local.join(offsets, [*keys, bucket]).withColumns(
+        {out: F.col(out) + F.col(f"_{out}") for out in sums.values()}).drop(*[f"_{out}" for out in sums.values()])
+
+
+def magnitude_bucket(value, steps: int = 64):
+    """A bucket of non-negative numbers that grows with them, ``steps`` to each doubling."""
+    return F.floor(F.log2(value.cast("double") + 1) * steps).cast("long")

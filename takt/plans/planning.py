@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from takt import schemas
 from takt.functions import calendar as cal
 from takt.functions.sql import register_working_days
-from takt.operators import capacity, planning
+from takt.operators import capacity, hours_cube, planning, schedule
+from takt.operators.client_names import name_variants
 from takt.operators.calendar import calendar_for, date_span_years
 from takt.session import scratch_folder
 from takt.sources.snapshots import conform, read_snapshot, refresh_snapshot
@@ -131,6 +132,22 @@ def capacity_delivery_forecast(spark: SparkSession, folder: str) -> DataFrame:
     return capacity.delivery_forecast(orders(spark, folder), wide, cal.week_start(DEFAULT_YEAR, 1, cal.CORRECTED))
 
 
+def due_date_schedule(spark: SparkSession, folder: str) -> DataFrame:
+    """Each line's orders of 2024 worked by earliest end date, and the end dates that can't be met."""
+    wide = conform(read_table(spark, folder, "line_capacity_wide"), schemas.LINE_CAPACITY_WIDE)
+    return schedule.deadline_schedule(orders(spark, folder), wide, cal.week_start(DEFAULT_YEAR, 1, cal.CORRECTED))
+
+
+def planned_hours_cube(spark: SparkSession, folder: str) -> DataFrame:
+    """Planned hours by client, line and quarter, with all subtotals and the grand total."""
+    return hours_cube.planned_hours_cube(spark, orders(spark, folder), DEFAULT_YEAR)
+
+
+def client_name_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Client names that are probably misspellings of one another."""
+    return name_variants(orders(spark, folder))
+
+
 def week_bounds(spark: SparkSession, folder: str) -> DataFrame:
     """Monday and Sunday of every week, in both numberings, of every year the orders touch."""
     o = orders(spark, folder).select("StartDate", "EndDate")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from takt import schemas
 from takt.operators import activities as act
-from takt.operators import capacity, orders as order_ops
+from takt.operators import capacity, durations, orders as order_ops
 from takt.session import scratch_folder
 from takt.sources.snapshots import conform
 from takt.sources.tables import read_table
@@ -85,3 +85,13 @@ def line_work_in_progress(spark: SparkSession, folder: str) -> DataFrame:
     """Open elements per line at the end of every day with a start or finish."""
     wp = conform(read_table(spark, folder, "workplaces"), schemas.WORKPLACES)
     return act.work_in_progress(_activities(spark, folder), wp)
+
+
+def element_time_survival(spark: SparkSession, folder: str) -> DataFrame:
+    """Typical work time per workplace, with the elements that are still open."""
+    return durations.survival(_activities(spark, folder))
+
+
+def duration_change_points(spark: SparkSession, folder: str) -> DataFrame:
+    """When each workplace became faster or slower most clearly."""
+    return durations.change_points(_activities(spark, folder))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from takt import schemas
 from takt.operators import activities as act
+from takt.operators import holdings, routes
 from takt.operators import scans as S
 from takt.operators import slots as slot_ops
 from takt.operators.ranking import chunked_running_max, span_bucket
@@ -198,6 +199,13 @@ def operator_sessions(spark: SparkSession, folder: str) -> DataFrame:
     return slot_ops.sessions(r.badge_outcomes, r.order_cols)
 
 
+def operator_overlap_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Employees who held two scanners at the same time, with the scanners and how long it lasted."""
+    r = replay(spark, folder)
+    return holdings.overlapping_holdings(
+        holdings.holdings(r.badge_outcomes, S.slots(r.workplaces), r.raw_scans, r.order_cols))
+
+
 def assign_surrogate_ids(spark: SparkSession, folder: str) -> DataFrame:
     """New ActivityIDs for accepted scans, continuing after the largest stored id."""
     r = replay(spark, folder)
@@ -216,6 +224,11 @@ def _appended_log(spark: SparkSession, r: S.ScanReplay) -> DataFrame:
     return slot_ops.append_to_log(spark, r.accepted, r.order_cols, path)
 
 
+def element_routes(spark: SparkSession, folder: str, least_positions: int = 3) -> DataFrame:
+    """Usual sequences of workplaces through which the positions of orders pass."""
+    return routes.frequent_sequences(routes.routes(append_activities(spark, folder)), least_positions)
+
+
 def order_plan_vs_actual(spark: SparkSession, folder: str) -> DataFrame:
     """Every order's planned dates and quoted hours beside what the shop floor recorded."""
     orders = conform(read_table(spark, folder, "production_orders"), schemas.ORDERS)
