@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from takt import schemas
 from takt.operators import activities as act
-from takt.operators import capacity, durations, orders as order_ops
+from takt.operators import capacity, durations, man_hours, orders as order_ops
 from takt.session import scratch_folder
 from takt.sources.snapshots import conform
 from takt.sources.tables import read_table
@@ -95,3 +95,8 @@ def element_time_survival(spark: SparkSession, folder: str) -> DataFrame:
 def duration_change_points(spark: SparkSession, folder: str) -> DataFrame:
     """When each workplace became faster or slower most clearly."""
     return durations.change_points(_activities(spark, folder))
+
+
+def order_true_man_hours(spark: SparkSession, folder: str) -> DataFrame:
+    """Man-hours really spent on each order, an operator's time counted once."""
+    return man_hours.true_man_hours(act.work_durations(_activities(spark, folder)))

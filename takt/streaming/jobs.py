@@ -66,3 +66,21 @@ def scan_outcome_counts_stream(spark: SparkSession, folder: str) -> DataFrame:
     j = job(spark, folder)
     j.run_available()
     return j.daily_counts()
+
+
+def start_finish_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Every finished element with its work time, reported by the batch that brought its finish."""
+    j = job(spark, folder)
+    j.run_unique()
+    j.run_slots()
+    j.run_elements()
+    j.run_finished()
+    return j.finished_elements()
+
+
+def scan_idle_gaps_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Each scanner's active periods, divided by four hours or more without a scan."""
+    j = job(spark, folder)
+    j.run_unique()
+    j.run_periods()
+    return j.active_periods()

@@ -19,6 +19,10 @@ nothing twice:
                 the element, so a busy workplace spreads over many tasks and
                 Spark's per-group cost is paid per bucket, not per element.
 ``activities``  appends START and FINISH scans to the activity log.
+``finished``    pairs every FINISH with its element's earlier record (state: the
+                first record of open elements only).
+``periods``     groups the scans of each slot into active periods (state: the
+                periods that a scan may still extend).
 ``counts``      keeps per-day outcome counts, emitting updated counts each
                 micro-batch.
 
@@ -53,6 +57,8 @@ _SLOT_OUT = ("scan_id long, ts_us long, workplace_id long, scanner int, kind str
 _SLOT_STATE = "occupant long"
 _ELEMENT_OUT = ("scan_id long, ts_us long, workplace_id long, OrderName string, "
                 "PositionName string, ElementNumber int, outcome string, operator long")
+_FINISHED_OUT = ("finish_scan_id long, start_scan_id long, workplace_id long, OrderName string, "
+                 "PositionName string, ElementNumber int, start_us long, finish_us long")
 _REFUSED_OUT = "scan_id long, ts timestamp, outcome string"
 STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 
@@ -76,6 +82,7 @@ def _value(v):
 
 _SLOT_COLS = [c.strip().split(" ")[0] for c in _SLOT_OUT.split(",")]
 _ELEMENT_COLS = [c.strip().split(" ")[0] for c in _ELEMENT_OUT.split(",")]
+_FINISHED_COLS = [c.strip().split(" ")[0] for c in _FINISHED_OUT.split(",")]
 
 
 def _slot_state_machine(key, frames, state):
@@ -145,6 +152,39 @@ class ElementCounts(StatefulProcessor):
         pass
 
 
+class OpenElements(StatefulProcessor):
+    """The first record of every element that has just one; its finish reports the element and forgets it."""
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.first = handle.getMapState(
+            "first", "OrderName string, PositionName string, ElementNumber int", "scan_id long, ts_us long")
+
+    def handleInitialState(self, key, initialState, timerValues) -> None:
+        for order, position, number, ts in zip(*(initialState[c].tolist() for c in (
+                "OrderName", "PositionName", "ElementNumber", "ts_us"))):
+            self.first.updateValue((order, position, int(number)), (None, int(ts)))
+
+    def handleInputRows(self, key, rows, timerValues):
+        c = _columns(rows)
+        out = {name: [] for name in _FINISHED_COLS}
+        for i, scan_id in enumerate(c["scan_id"]):
+            element, ts = (c["OrderName"][i], c["PositionName"][i], int(c["ElementNumber"][i])), c["ts_us"][i]
+            if c["outcome"][i] == S.START:
+                self.first.updateValue(element, (scan_id, ts))
+            else:
+                start_id, start = self.first.getValue(element)
+                self.first.removeKey(element)
+                for name, v in zip(_FINISHED_COLS, (scan_id, start_id, key[0], *element, min(start, ts), max(start, ts))):
+                    out[name].append(v)
+        if not out["finish_scan_id"]:
+            return
+        # Scan ids are too large for floats, which pandas would choose where some are missing.
+        yield pd.DataFrame(out | {"start_scan_id": pd.Series(out["start_scan_id"], dtype=object)})
+
+    def close(self) -> None:
+        pass
+
+
 def invalid_outcomes(scans: DataFrame, workplaces: DataFrame) -> DataFrame:
     """``scan_id, ts, outcome`` of scans that fail before reaching a slot (stateless)."""
     d = S.decode(scans)
@@ -258,6 +298,34 @@ class ScanStreamJob:
             ElementCounts(), _ELEMENT_OUT, "Append", "None", stored)
         return self._run(out, "elements", trigger)
 
+    def run_finished(self, trigger: dict | None = None) -> StreamingQuery:
+        """Report each element in the micro-batch that brings its finish, however old its first record is."""
+        rows = self._read(self.path("elements"), _ELEMENT_OUT)
+        bucket = F.pmod(F.hash("OrderName", "PositionName", "ElementNumber"), F.lit(self.element_buckets))
+        single = self.activities.where(F.col("ElementNumber").isNotNull()).groupBy(*S.STORED_KEY).agg(
+            F.count(F.lit(1)).alias("records"), F.first(F.unix_micros("Timestamp")).alias("ts_us")).where("records = 1")
+        stored = single.withColumnRenamed("WorkplaceNumber", "workplace_id").withColumn("bucket", bucket)
+        self._use_rocksdb()
+        out = rows.where(F.col("outcome").isin(S.START, S.FINISH)).withColumn("bucket", bucket).groupBy(
+            "workplace_id", "bucket").transformWithStateInPandas(
+            OpenElements(), _FINISHED_OUT, "Append", "None", stored.groupBy("workplace_id", "bucket"))
+        return self._run(out, "finished", trigger)
+
+    def run_periods(self, trigger: dict | None = None, gap: str = "4 hours", lateness: str = "7 days") -> StreamingQuery:
+        """Report the active periods of each slot once no scan within ``lateness`` can change them.
+
+        Spark also joins sessions that only touch, so they are made a microsecond shorter than ``gap``.
+        """
+        self._use_rocksdb()
+        d = S.decode(self._read(self.path("unique"), schemas.SCAN_REQUESTS)).where(F.col("id_fields") == 2)
+        d = d.select("ts", codes.parse_int(F.col("workplace")).alias("workplace_id"),
+                     codes.parse_scanner(F.col("scanner_text")).alias("scanner"))
+        known = bounded_broadcast(S.slots(self.workplaces).select(F.col("WorkplaceID").alias("workplace_id"), "scanner"))
+        periods = d.join(known, ["workplace_id", "scanner"]).withWatermark("ts", lateness).groupBy(
+            "workplace_id", "scanner", F.session_window("ts", f"{gap} -1 microseconds")).agg(
+            F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"), F.count(F.lit(1)).alias("n_scans"))
+        return self._run(periods.drop("session_window"), "periods", trigger)
+
     def run_activities(self, trigger: dict | None = None) -> StreamingQuery:
         """Append accepted scans to the activity log, ids after the stored maximum."""
         top = self.activities.agg(F.max("ActivityID")).first()[0] or 0
@@ -323,6 +391,19 @@ class ScanStreamJob:
         elem = self.element_rows().select("scan_id", "outcome", "operator")
         return invalid.unionByName(slot).unionByName(elem)
 
+    def finished_elements(self) -> DataFrame:
+        """Every finished element with the times of its two records and the work time between them."""
+        return self.spark.read.parquet(self.path("finished")).select(
+            "finish_scan_id", "start_scan_id", F.col("workplace_id").alias("WorkplaceNumber"), "OrderName", "PositionName",
+            "ElementNumber", F.timestamp_micros("start_us").alias("start_ts"), F.timestamp_micros("finish_us").alias("finish_ts"),
+            ((F.col("finish_us") - F.col("start_us")) / F.lit(1e6)).alias("work_s"))
+
+    def active_periods(self) -> DataFrame:
+        """Active periods of all slots: those reported, and those that a scan may still extend, from the stage's state."""
+        going = self.spark.read.format("statestore").load(self.checkpoint("periods")).select("value.*")
+        return self.spark.read.parquet(self.path("periods")).unionByName(going.select(
+            "workplace_id", "scanner", F.col("min").alias("first_ts"), F.col("max").alias("last_ts"), F.col("count").alias("n_scans")))
+
     def badge_outcomes(self) -> DataFrame:
         return self.slot_rows().where(F.col("kind") == "BADGE").select(
             "scan_id", "workplace_id", "scanner", "emp_id", "outcome", "holder_after")
