@@ -17,7 +17,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from takt.llm.batches import small_batches
 from takt.llm.words import ALNUM, run_bounds, text_slices, word_hashes
+from takt.operators.joins import bounded_broadcast
 from takt.session import materialize
 
 #: Distinct phrases looked up together; their terms, at most 8 bytes each, are broadcast.
@@ -43,11 +45,19 @@ def build_index(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     row's documents one after another, of which document d begins at
     ``word_starts[d]``.  A null text has no words.
     """
+    def hashed(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """``word_hashes``, a small slice at a time: hashing takes many times the memory of its result."""
+        words, starts = [], [np.zeros(1, np.int64)]
+        for first, last in text_slices(texts):
+            found, ends = word_hashes(texts.slice(first, last - first), ALNUM)
+            words.append(found)
+            starts.append(starts[-1][-1] + ends[1:])
+        return np.concatenate(words).view(np.int64), np.concatenate(starts)
+
     def postings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, last in text_slices(batch.column(1), PART_BYTES):
-                words, starts = word_hashes(batch.column(1).slice(first, last - first), ALNUM)
-                words = words.view(np.int64)
+                words, starts = hashed(batch.column(1).slice(first, last - first))
                 positions = np.argsort(words, kind="stable").astype(np.int32)
                 ordered = words[positions]
                 term_starts = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]])) if len(words) else []
@@ -57,7 +67,7 @@ def build_index(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
                     _lists(np.append(term_starts, len(words)).astype(np.int32)), _lists(positions),
                 ], ["ids", "word_starts", "terms", "term_starts", "positions"])
 
-    rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"))
+    rows = small_batches(docs).select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"))
     index = rows.mapInArrow(postings, _INDEX.format(id=rows.schema["id"].dataType.simpleString()))
     return materialize(index.withColumn("part", F.monotonically_increasing_id()), "positional-index")
 
@@ -206,5 +216,6 @@ def contaminated(docs: DataFrame, items: DataFrame, width: int = 10) -> DataFram
 
 def decontaminate(docs: DataFrame, items: DataFrame, width: int = 10) -> DataFrame:
     """The documents without those that hold a phrase of a benchmark item; rows that share an id go together."""
-    hit = contaminated(docs, items, width).where("n_hit > 0").select(F.col("id").alias("hit_id")).distinct()
+    hit = materialize(contaminated(docs, items, width).where("n_hit > 0").select(F.col("id").alias("hit_id")).distinct(), "hits")
+    hit = bounded_broadcast(hit)
     return docs.join(hit, docs["doc_id"].eqNullSafe(hit["hit_id"]), "left_anti")

@@ -11,7 +11,9 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 import xxhash
@@ -24,9 +26,11 @@ from takt.session import materialize
 #: A subtree belongs to the template when it is on so many different pages of a host, however large the host.
 LEAST_PAGES = 5
 
+# Possessive repeats, and a tag or comment that never ends taking all the rest, keep odd pages linear.
 _TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(?P<raw>script|style|title|textarea|noscript|template|iframe|svg)\b.*?(?:</(?P=raw)\s*>|\Z)"
-    r"|<(?P<close>/?)(?P<tag>[a-z][^\s/>]*)(?P<attributes>(?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.DOTALL | re.IGNORECASE)
+    r"<!--.*?(?:-->|\Z)|<(?P<raw>script|style|title|textarea|noscript|template|iframe|svg)\b.*?(?:</(?P=raw)\s*+>|\Z)"
+    r"|<(?P<close>/?)(?P<tag>[a-z][^\s/>]*+)(?P<attributes>(?:[^>\"']++|\"[^\"]*+\"|'[^']*+'|[\"'])*+)(?:>|\Z)"
+    r"|<[!?][^>]*+(?:>|\Z)", re.DOTALL | re.IGNORECASE)
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.IGNORECASE)
 
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
@@ -39,6 +43,11 @@ _ASIDE_NAMES = frozenset(
     "ad ads advert adverts advertisement banner sponsor sponsored promo cookie cookies consent notice menu nav navbar "
     "navigation breadcrumb breadcrumbs sidebar footer comment comments disqus share sharing social related newsletter "
     "subscribe popup modal".split())
+#: Inside an article only whole names count, so that "notice-period" or "menu-items" stays.
+_ASIDE_IN_ARTICLE = _ASIDE_NAMES | frozenset(
+    "comment-list comments-area comments-section related-posts share-buttons social-links cookie-banner cookie-notice "
+    "newsletter-signup".split())
+_MODULUS, _BASE = (1 << 61) - 1, 0x1F3D5B79A2C4E681
 
 
 class Page:
@@ -52,6 +61,8 @@ class Page:
         self.main: dict[str, list[tuple[int, int]]] = {"article": [], "main": []}
         self.subtrees: list[tuple[int, int, int]] = []
         self.open: list[tuple[str, int, str, bool, frozenset[str]]] = []
+        self.n_open: Counter[str] = Counter()
+        self.running = [(0, 0)]  # hash of the pieces so far, and number of those with text
         source, at = source or "", 0
         for m in _TOKEN.finditer(source):
             if m.start() > at:
@@ -73,23 +84,28 @@ class Page:
         elif tag == "br":
             self.pieces.append(" ")
         if closes:
-            if any(tag == name for name, *_ in self.open):
+            if self.n_open[tag]:
                 while self._close() != tag:
                     pass
         elif tag not in _VOID:
-            if block and any(name == "p" for name, *_ in self.open):  # a paragraph ends where a block begins
+            if block and self.n_open["p"]:  # a paragraph ends where a block begins
                 while self._close() != "p":
                     pass
             names = " ".join("".join(x) for x in _NAMES.findall(attributes)).lower() if attributes else ""
-            inside = any(name in self.main for name, *_ in self.open)
+            inside = self.n_open["article"] or self.n_open["main"]
             aside = (tag in _ASIDE_TAGS and tag != "form") or (tag == "header" and not inside)
-            words = _ASIDE_NAMES.intersection(re.split(r"[^a-z]+", names)) if names and tag not in ("html", "body") else frozenset()
+            words = frozenset()
+            if names and tag not in ("html", "body"):
+                words = (_ASIDE_IN_ARTICLE.intersection(names.split()) if self.n_open["article"]
+                         else _ASIDE_NAMES.intersection(re.split(r"[^a-z]+", names)))
             if tag == "h1":
                 self.titles.append(len(self.pieces))
+            self.n_open[tag] += 1
             self.open.append((tag, len(self.pieces), names, aside, words | {"form"} if tag == "form" else words))
 
     def _close(self) -> str:
         tag, start, names, aside, words = self.open.pop()
+        self.n_open[tag] -= 1
         end = len(self.pieces)
         if tag in self.main:
             self.main[tag].append((start, end))
@@ -98,12 +114,27 @@ class Page:
         elif words:
             self.named.append((start, end, words, not words.isdisjoint(names.split())))
         elif tag in _CONTAINERS and tag not in self.main and tag not in ("html", "body"):
-            text = " ".join(" ".join(x for x in self.pieces[start:end] if x).split())
-            if text:
+            if text := self._hash(start, end):
                 key = xxhash.xxh64_intdigest(f"{tag} {names} {text}") - (1 << 63)
                 self.subtrees.append((key, start, end))
         return tag
 
+    def _hash(self, start: int, end: int) -> int | None:
+        """A hash of the text of these pieces, whatever its white space; None without text.
+
+        It is the difference of two running hashes, so nested elements don't read their text again.
+        """
+        for piece in self.pieces[len(self.running) - 1:]:
+            before, n = self.running[-1]
+            words = " ".join(piece.split()) if piece else ""
+            if words:
+                before, n = (before * _BASE + xxhash.xxh64_intdigest(words)) % _MODULUS, n + 1
+            self.running.append((before, n))
+        (first, first_n), (last, last_n) = self.running[start], self.running[end]
+        if first_n == last_n:
+            return None
+        return (last - first * pow(_BASE, last_n - first_n, _MODULUS)) % _MODULUS
+
     def _keep_wrappers(self) -> None:
         """Take the elements that are or hold the page's article or main element off the named asides.
 
@@ -159,9 +190,11 @@ class Page:
 
     def text(self, template: frozenset[int] | set[int] = frozenset()) -> str:
         """The blocks of the article, else of the main element, else of the page, one per line."""
-        gone = bytearray(len(self.pieces))
+        edges = [0] * (len(self.pieces) + 1)
         for start, end in [*self.aside, *((a, b) for key, a, b in self.subtrees if key in template)]:
-            gone[start:end] = b"\1" * (end - start)
+            edges[start] += 1
+            edges[end] -= 1
+        gone = bytearray(map(bool, accumulate(edges[:-1])))
         for name in ("article", "main"):
             spans = [(a, b) for a, b in self.main[name] if not all(gone[a:b])]
             if spans:

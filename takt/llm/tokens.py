@@ -61,7 +61,7 @@ class UnitTokenizer:
         self.forget()
 
     def forget(self) -> None:
-        self.known = HashIndex(REMEMBERED_UNITS)
+        self.known = HashIndex()
         self.ids = np.zeros(0, self.id_type)
         self.firsts = np.zeros(0, np.int32)
         self.lengths = np.zeros(0, np.int32)

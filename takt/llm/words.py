@@ -61,6 +61,8 @@ def text_slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[tuple[int,
         last = max(first + 1, int(np.searchsorted(ends, done + size, side="right")))
         yield first, last
         first = last
+    # Memory kept for a later batch counts against the executor, whatever runs there next.
+    pa.default_memory_pool().release_unused()
 
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -142,13 +144,16 @@ def window_hashes(words: np.ndarray, offsets: np.ndarray, width: int) -> tuple[n
 
 
 class HashIndex:
-    """Numbers distinct non-zero 64-bit hashes in the order they are added; a numpy hash table."""
+    """Numbers distinct non-zero 64-bit hashes in the order they are added; a numpy hash table that grows with them."""
 
-    def __init__(self, most: int):
-        self.bits = max(10, int(2 * most).bit_length())
-        self.keys = np.zeros(1 << self.bits, np.uint64)
-        self.rows = np.zeros(1 << self.bits, np.int32)
+    def __init__(self):
         self.size = 0
+        self._resize(12)
+
+    def _resize(self, bits: int) -> None:
+        self.bits = bits
+        self.keys = np.zeros(1 << bits, np.uint64)
+        self.rows = np.zeros(1 << bits, np.int32)
 
     def _slots(self, hashes: np.ndarray, step: int) -> np.ndarray:
         return ((hashes >> np.uint64(64 - self.bits)).astype(np.int64) + step) & (len(self.keys) - 1)
@@ -173,12 +178,20 @@ class HashIndex:
 
     def add(self, hashes: np.ndarray) -> None:
         """Number new hashes; they are distinct and none is known yet."""
+        if 2 * (self.size + len(hashes)) > len(self.keys):
+            taken = self.keys != 0
+            keys, rows = self.keys[taken], self.rows[taken]
+            self._resize(int(2 * (self.size + len(hashes))).bit_length())
+            self._place(keys, rows)
+        self._place(hashes, np.arange(self.size, self.size + len(hashes), dtype=np.int32))
+        self.size += len(hashes)
+
+    def _place(self, hashes: np.ndarray, rows: np.ndarray) -> None:
         left, step = np.arange(len(hashes)), 0
         while len(left):
             slots = self._slots(hashes[left], step)
             free = self.keys[slots] == 0
             self.keys[slots[free]] = hashes[left[free]]
             won = free & (self.keys[slots] == hashes[left])
-            self.rows[slots[won]] = self.size + left[won]
+            self.rows[slots[won]] = rows[left[won]]
             left, step = left[~won], step + 1
-        self.size += len(hashes)

@@ -214,3 +214,19 @@ def test_classifiers_take_odd_rows(spark, sf001):
             found = score(docs, some).collect()
             assert len(found) == len(rows) and all(0 <= r.score <= 1 and r.held_out is not None for r in found)
     assert good_documents(docs, labels).columns == docs.columns
+
+
+def test_article_text_with_telling_names_stays():
+    page = "<body><nav>m</nav><article><h1>T</h1><section id='notice-period'><p>Kept</p></section><ul class='menu-items'><li>Soup</li></ul>{}</article>"
+    assert Page(page.format("")).text() == "T\nKept\nSoup"
+    assert Page(page.format("<div class='ad'>Buy</div><div class='comment-list'>Nice!</div>")).text() == "T\nKept\nSoup"
+
+
+@pytest.mark.parametrize("odd", ["<a ", "<!", "<div>", "<div>x ", "<a '\"", "<article>", "</div>"])
+def test_odd_pages_take_time_in_proportion_to_their_length(odd):
+    """Made-up markup that never ends; the quadratic time of a naive parser would be minutes."""
+    import time
+    begin = time.process_time()
+    Page("<p>text</p>" + odd * (400_000 // len(odd))).text()
+    Page("<" + "x" * 400_000).text()
+    assert time.process_time() - begin < 10
