@@ -16,11 +16,11 @@ from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from takt.llm.batches import small_batches
-from takt.llm.words import LOWER, SPACED, run_bounds, run_hashes, sequence_hashes, text_bytes, text_slices, window_hashes
+from takt.llm.words import LOWER, SPACED, mix, run_bounds, run_hashes, sequence_hashes, text_bytes, text_slices, window_hashes
 from takt.operators.joins import bounded_broadcast
 from takt.session import materialize
 
@@ -104,11 +104,12 @@ def _windows(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return text, line, hashes
 
 
-def _without(text: str, starts: list[int]) -> tuple[str, int]:
-    """The text without the long runs of windows that begin at these lines, and the number of sentences cut."""
+def _without(text: str, runs: list[tuple[int, int]], least_words: int = LEAST_WORDS,
+             least_phrase_words: int = LEAST_PHRASE_WORDS) -> tuple[str, int]:
+    """The text without the windows that begin at the first to last line of each run, and the number of sentences cut."""
     data = text.encode()
     begin, end, words, sentence = (x.tolist() for x in _line_bytes(data))
-    covered = sorted({k for s in starts for k in range(s, min(s + WINDOW, len(begin)))})
+    covered = sorted({k for a, b in runs for k in range(a, min(b + WINDOW, len(begin)))})
     kept, at, cut = [], 0, set()
     for _, group in groupby(enumerate(covered), lambda x: x[1] - x[0]):
         run = [k for _, k in group]
@@ -116,7 +117,7 @@ def _without(text: str, starts: list[int]) -> tuple[str, int]:
         whole = len({sentence[k] for k in run})
         whole -= first > 0 and sentence[first - 1] == sentence[first]
         whole -= last + 1 < len(begin) and sentence[last + 1] == sentence[last]
-        least = LEAST_WORDS if whole >= min(WINDOW, sentence[-1]) else LEAST_PHRASE_WORDS
+        least = least_words if whole >= min(WINDOW, sentence[-1]) else least_phrase_words
         if sum(words[first:last + 1]) >= least:
             cut.update(sentence[k] for k in run)
             for k in run:
@@ -125,46 +126,78 @@ def _without(text: str, starts: list[int]) -> tuple[str, int]:
     return (b"".join([*kept, data[at:]]).decode().strip(), len(cut)) if cut else (text, 0)
 
 
-def remove_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def _later_in_text(text: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """True for every window that stands earlier in the same text, too."""
+    later = np.ones(len(hashes), dtype=bool)
+    later[np.unique(mix(hashes + text.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)), return_index=True)[1]] = False
+    return later
+
+
+def _runs(lines: Column) -> Column:
+    """(first, last) of the runs of consecutive numbers in an ascending array."""
+    firsts = F.filter(lines, lambda x, i: (i == 0) | (F.get(lines, i - 1) != x - 1))
+    lasts = F.filter(lines, lambda x, i: F.coalesce(F.get(lines, i + 1) != x + 1, F.lit(True)))
+    return F.arrays_zip(firsts.alias("first"), lasts.alias("last"))
+
+
+def remove_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
+                             least_words: int = LEAST_WORDS, least_phrase_words: int = LEAST_PHRASE_WORDS) -> DataFrame:
     """All rows and columns of ``docs``, the text without later copies of passages, and ``lines_removed``.
 
-    A sentence or line of which any part is removed counts as one.
+    A sentence or line of which any part is removed counts as one.  Repeats of
+    fewer than ``least_words`` words stay, or of ``least_phrase_words`` where
+    they are less than three whole sentences; with 0 every repeat goes.
 
     The first place of a passage is that with the smallest id, then the earliest
-    line.  A null text stays null, and a text of nothing but copies becomes
-    empty.  Rows that agree in id and text are treated alike, as one place.
+    line; a null id is larger than any other.  A null text stays null, and a
+    text of nothing but copies becomes empty.  Rows that repeat the id of a
+    first place keep the passage too.
     """
-    keyed = small_batches(docs).withColumn("_id", F.col(id_column)).withColumn("_key", F.xxhash64(F.col(text_column)))
-    id_type = keyed.schema["_id"].dataType.simpleString()
+    others = [c for c in docs.columns if c != text_column]
+    rows = small_batches(docs).select(
+        F.struct(*[F.col(f"`{c}`") for c in others]).alias("row"), F.col(id_column).alias("id"),
+        F.xxhash64(F.col(text_column)).alias("key"), F.col(text_column).cast("string").alias("text"))
+    id_type = rows.schema["id"].dataType.simpleString()
+
+    def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, last in text_slices(batch.column(1)):
+                part = batch.slice(first, last - first)
+                text, _, window = _windows(part.column(1))
+                yield pa.RecordBatch.from_arrays([part.column(0).take(pa.array(text)), pa.array(window.view(np.int64))], ["id", "window"])
 
-    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, last in text_slices(batch.column(2)):
                 part = batch.slice(first, last - first)
                 text, line, window = _windows(part.column(2))
-                rows = pa.array(text)
+                of = pa.array(text)
                 yield pa.RecordBatch.from_arrays([
-                    part.column(0).take(rows), part.column(1).take(rows), pa.array(line), pa.array(window.view(np.int64))],
-                    ["_id", "_key", "line", "window"])
-
-    places = keyed.select("_id", "_key", F.col(text_column).cast("string").alias("text")).mapInArrow(
-        windows, f"_id {id_type}, _key long, line long, window long")
-    repeated = materialize(places.groupBy("window").count().where("count > 1").select("window"), "repeated-windows")
-    copies = materialize(places.join(bounded_broadcast(repeated), "window", "left_semi"), "copies")
-    place = F.struct("_id", "_key", "line")
-    firsts = materialize(copies.groupBy("window").agg(F.min(place).alias("first")), "first-places")
-    later = copies.join(bounded_broadcast(firsts), "window").where(~place.eqNullSafe(F.col("first"))).groupBy(
-        F.col("_id").alias("later_id"), F.col("_key").alias("later_key")).agg(F.collect_set("line").alias("_starts"))
+                    part.column(0).take(of), part.column(1).take(of), pa.array(line.astype(np.int32)),
+                    pa.array(_later_in_text(text, window)), pa.array(window.view(np.int64))], ["id", "key", "line", "later", "window"])
+
+    # Repeated windows grow with the corpus, so they are never broadcast.
+    repeated = materialize(
+        rows.select("id", "text").mapInArrow(found, f"id {id_type}, window long").groupBy("window").agg(
+            F.min("id").alias("first_id"), F.count("*").alias("n")).where("n > 1").select("window", "first_id"), "repeated-windows")
+    copies = rows.select("id", "key", "text").mapInArrow(
+        places, f"id {id_type}, key long, line int, later boolean, window long").join(repeated, "window").where(
+        F.col("later") | ~F.col("id").eqNullSafe(F.col("first_id")))
+    covered = materialize(copies.groupBy(F.col("id").alias("copy_id"), F.col("key").alias("copy_key")).agg(
+        F.array_sort(F.collect_set("line")).alias("lines")).select("copy_id", "copy_key", _runs(F.col("lines")).alias("runs")), "copies")
+    n_runs = covered.agg(F.sum(F.size("runs"))).first()[0] or 0
 
     @F.pandas_udf("text string, lines_removed long")
-    def cut(texts, starts):
+    def cut(texts, runs):
         import pandas as pd
-        return pd.DataFrame([(None, 0) if s is None else _without(t, s) for t, s in zip(texts, starts)],
-                            columns=["text", "lines_removed"])
+        return pd.DataFrame([(None, 0) if r is None else _without(t, [(x["first"], x["last"]) for x in r], least_words, least_phrase_words)
+                             for t, r in zip(texts, runs)], columns=["text", "lines_removed"])
 
-    joined = keyed.join(later, keyed["_id"].eqNullSafe(later["later_id"]) & (keyed["_key"] == later["later_key"]), "left")
+    joined = rows.join(bounded_broadcast(covered, known_rows=n_runs),
+                       F.col("id").eqNullSafe(F.col("copy_id")) & (F.col("key") == F.col("copy_key")), "left")
     # Only texts that hold copies go to Python.
-    whole, text = F.col("_starts").isNull(), F.col(text_column).cast("string")
-    return joined.withColumn("_cut", cut(F.when(~whole, text), F.col("_starts"))).select(
-        *[F.when(whole, text).otherwise(F.col("_cut.text")).alias(c) if c == text_column else F.col(c) for c in docs.columns],
-        F.col("_cut.lines_removed").alias("lines_removed"))
+    whole = F.col("runs").isNull()
+    text = F.when(whole, F.col("text")).otherwise(F.col("cut.text"))
+    return joined.withColumn("cut", cut(F.when(~whole, F.col("text")), F.col("runs"))).select(
+        *[text.alias(c) if c == text_column else F.col(f"row.`{c}`") for c in docs.columns],
+        F.col("cut.lines_removed").alias("lines_removed"))

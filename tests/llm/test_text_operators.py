@@ -113,12 +113,36 @@ def test_passages_inside_long_sentences_go():
                  " ".join([f"c{n}x{i}" for i in range(random.randrange(40))] + shared + [f"d{n}x{i}" for i in range(random.randrange(40))])]
         text, line, window = _windows(pa.array(texts))
         known = set(window[text == 0].tolist())
-        left, cut = _without(texts[1], [k for k, w in zip(line[text == 1].tolist(), window[text == 1].tolist()) if w in known])
+        left, cut = _without(texts[1], [(k, k) for k, w in zip(line[text == 1].tolist(), window[text == 1].tolist()) if w in known])
         assert cut == 1 and len(set(left.split()) & set(shared)) <= 31
         assert [w for w in left.split() if w not in shared] == [w for w in texts[1].split() if w not in shared]
         random.shuffle(shared)
 
 
+def test_every_covered_line_goes_and_no_other(spark):
+    """Made-up documents of few different lines, so that most passages repeat, against a search of all places."""
+    random.seed(8)
+    texts = ["".join(random.choice(["one two.\n", "Three!\n", "four five six\n", "\n", "7\n"]) for _ in range(random.randrange(12)))
+             for _ in range(60)] + [None, "", "one two.\nThree!\n7\nend", "one two.\n" * 9]
+    rows = [(i if i != 50 else None, t, i, "k") for i, t in enumerate(texts)]
+    order = sorted(range(len(texts)), key=lambda i: (rows[i][0] is None, rows[i][0] or 0))
+    seen, expected = set(), {}
+    for i in order:
+        parts = lines_of(texts[i])
+        with_words = [k for k, part in enumerate(parts) if spaced_words(part)]
+        gone = set()
+        for at in range(max(len(with_words) - 2, min(len(with_words), 1))):
+            places = with_words[at:at + 3]
+            window = tuple(tuple(spaced_words(parts[k])) for k in places)
+            gone.update(places if window in seen else [])
+            seen.add(window)
+        expected[i] = "".join(part for k, part in enumerate(parts) if k not in gone).strip() if gone else texts[i]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, key long, copy_id string")
+    found = remove_repeated_passages(docs, least_words=0, least_phrase_words=0)
+    assert found.columns == ["doc_id", "text", "key", "copy_id", "lines_removed"]
+    assert {r.key: r.text for r in found.collect()} == expected
+
+
 pieces = st.lists(st.sampled_from(["a", "B", "é", ".", "! ", "?", " ", "\n", "\t", "\u00a0", "a b c d. "]), max_size=30).map("".join)
 
 
