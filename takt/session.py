@@ -8,6 +8,7 @@ write intermediate or final tables.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -44,12 +45,19 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "takt"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``; raises if unset."""
+    """The shared folder named by ``spark.checkpoint.dir``.
+
+    Where it is unset, a local session gets a temporary folder of its own; a
+    cluster session raises, since its executors share no local folder.
+    """
     root = spark.conf.get(CHECKPOINT_KEY, None)
     if not root:
         root = spark.sparkContext.getConf().get(CHECKPOINT_KEY, None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.startswith("local"):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(
             f"{CHECKPOINT_KEY} is not set; jobs that write tables need a shared folder")

@@ -9,8 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from takt import schemas
+from takt.operators import corrections
+from takt.operators.scans import ScanReplay
 from takt.operators.slots import start_log
-from takt.session import scratch_folder
+from takt.session import materialize, scratch_folder
 from takt.sources.snapshots import conform
 from takt.sources.tables import read_table, table_path
 from takt.streaming.scan_stream import ScanStreamJob
@@ -84,3 +86,23 @@ def scan_idle_gaps_stream(spark: SparkSession, folder: str) -> DataFrame:
     j.run_unique()
     j.run_periods()
     return j.active_periods()
+
+
+def stream_replay_corrections(spark: SparkSession, folder: str) -> DataFrame:
+    """Scans that the continuous job decided otherwise than their true order does; writes the corrected activity log."""
+    j = job(spark, folder)
+    log = activities_after(j)
+    scans = conform(read_table(spark, folder, "scan_requests"), schemas.SCAN_REQUESTS)
+    replay = ScanReplay(scans, j.workplaces, j.employees, j.activities)
+    found = materialize(corrections.differences(j.outcomes(), replay.outcomes), "corrections")
+    corrections.corrected_log(log, found, replay.accepted).write.parquet(j.path("corrected-activities"))
+    return found
+
+
+def activities_after(j: ScanStreamJob) -> DataFrame:
+    """Decide every scan that has arrived and return the activity log with the accepted ones."""
+    stored = j.path("stored-activities")
+    start_log(j.activities, stored)
+    j.run_outcomes()
+    j.run_activities()
+    return j.activity_log(stored)
