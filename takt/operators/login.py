@@ -28,13 +28,15 @@ employee's next badge (the logout) or the employee itself if none follows.
 
 from __future__ import annotations
 
+import functools
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 FREE = -1        # occupant code of a free slot inside the replay
-NO_EMPLOYEE = -2  # badge whose employee field is not an integer
+NO_EMPLOYEE = -(1 << 63)  # badge whose employee field is not an integer
 
 LOGIN, LOGIN_DENIED, LOGOUT, OCCUPIED, BAD_FORMAT = (
     "LOGIN", "LOGIN_DENIED", "LOGOUT", "OCCUPIED", "BAD_FORMAT")
@@ -46,7 +48,13 @@ _SUMMARY_SCHEMA = ("workplace_id long, scanner int, bucket long, initial long, "
                    "start_state long, end_state long")
 _CHAIN_SCHEMA = "workplace_id long, scanner int, bucket long, bucket_start long, bucket_end long"
 _CHAIN_COLUMNS = [*CHUNK, "bucket_start", "bucket_end"]
-_REPLAY_SCHEMA = "scan_id long, outcome string, holder_after long"
+_REPLAY_SCHEMA = ("scan_id long, workplace_id long, scanner int, bucket long, emp_id long, "
+                  "outcome string, holder_after long")
+
+
+def _employee_code():
+    """The badge's employee without NULLs, which would turn the ids into floats in pandas."""
+    return F.coalesce("emp_id", F.lit(NO_EMPLOYEE)).alias("emp_id")
 
 
 def occupant_code(occupant):
@@ -100,9 +108,7 @@ def _sorted_groups(df: DataFrame, keys: list[str], order_cols: list[str], run, s
 def _as_lists(batch: pd.DataFrame) -> dict:
     cols = {}
     for c in batch.columns:
-        if c == "emp_id":
-            cols[c] = batch[c].fillna(NO_EMPLOYEE).astype("int64").tolist()
-        elif c == "eligible":
+        if c == "eligible":
             cols[c] = batch[c].fillna(False).astype(bool).tolist()
         else:
             cols[c] = batch[c].tolist()
@@ -183,15 +189,15 @@ def badge_step(state: int, emp: int, eligible: bool) -> tuple[str, int]:
     return OCCUPIED, state
 
 
-def _replay(columns: dict, lo: int, hi: int) -> dict:
-    """Outcome and occupant after each badge of one chunk."""
+def _replay(columns: dict, lo: int, hi: int, carried: list[str]) -> dict:
+    """Outcome and occupant after each badge of one chunk, beside its ``carried`` columns."""
     state = int(columns["bucket_start"][lo])
     outcomes, holders = [], []
     for e, ok in zip(columns["emp_id"][lo:hi], columns["eligible"][lo:hi]):
         outcome, state = badge_step(state, e, ok)
         outcomes.append(outcome)
         holders.append(None if state == FREE else state)
-    return {"scan_id": columns["scan_id"][lo:hi], "outcome": outcomes, "holder_after": holders}
+    return {c: columns[c][lo:hi] for c in carried} | {"outcome": outcomes, "holder_after": holders}
 
 
 def chain_badge_chunks(badges: DataFrame, order_cols: list[str]) -> DataFrame:
@@ -201,8 +207,8 @@ def chain_badge_chunks(badges: DataFrame, order_cols: list[str]) -> DataFrame:
     eligible`` plus the order columns.  Chunk summaries are chained per slot
     in Python; the chain sees summaries only, never the scans.
     """
-    cols = list(dict.fromkeys([*CHUNK, "initial", "scan_id", "emp_id", "eligible", *order_cols]))
-    summaries = _sorted_groups(badges.select(*cols), CHUNK, order_cols, _summarize,
+    cols = list(dict.fromkeys([*CHUNK, "initial", "scan_id", "eligible", *order_cols]))
+    summaries = _sorted_groups(badges.select(*cols, _employee_code()), CHUNK, order_cols, _summarize,
                                _SUMMARY_SCHEMA)
     return summaries.repartition(*SLOT).sortWithinPartitions(*CHUNK, "start_state").mapInPandas(
         _chain, _CHAIN_SCHEMA)
@@ -226,31 +232,37 @@ def quiet_chunk_starts(others: DataFrame, chained: DataFrame) -> DataFrame:
 
 
 def replay_badges(badges: DataFrame, starts: DataFrame, order_cols: list[str]) -> DataFrame:
-    """Outcome and occupant after every badge: ``scan_id, outcome, holder_after``."""
-    cols = list(dict.fromkeys([*CHUNK, "scan_id", "emp_id", "eligible", *order_cols]))
-    return _sorted_groups(badges.select(*cols).join(starts, CHUNK), CHUNK, order_cols, _replay,
-                          _REPLAY_SCHEMA)
+    """Every badge with its outcome and the slot's occupant after it.
+
+    Returns ``scan_id``, the chunk, ``emp_id``, the order columns, ``outcome``
+    and ``holder_after``.  Order columns besides ``scan_id`` are timestamps.
+    """
+    times = [c for c in order_cols if c != "scan_id"]
+    carried = ["scan_id", *CHUNK, "emp_id", *times]
+    rows = badges.join(starts, CHUNK).select(
+        "scan_id", *CHUNK, _employee_code(), "eligible", "bucket_start",
+        *[F.unix_micros(c).alias(c) for c in times])
+    found = _sorted_groups(rows, CHUNK, order_cols, functools.partial(_replay, carried=carried),
+                           _REPLAY_SCHEMA + "".join(f", {c} long" for c in times))
+    return found.withColumns({"emp_id": F.nullif("emp_id", F.lit(NO_EMPLOYEE)),
+                              **{c: F.timestamp_micros(c) for c in times}})
 
 
 def occupants_at(scans: DataFrame, badge_results: DataFrame, starts: DataFrame,
                  order_cols: list[str]) -> DataFrame:
-    """The occupant of its slot just before each of ``scans`` (NULL when free).
+    """``scans`` with ``operator``, the occupant of the slot just before each (NULL when free).
 
     An as-of lookup: within each chunk, the occupant after the last earlier
     badge, else the chunk's starting occupant.  Runs as a JVM window partitioned
-    by chunk.
+    by chunk, through which the scans carry their columns.
     """
     keys = list(dict.fromkeys([*CHUNK, *order_cols, "scan_id"]))
-    events = badge_results.select(*keys,
-                                  F.coalesce("holder_after", F.lit(FREE)).alias("_holder"),
-                                  F.lit(True).alias("_badge"))
-    probes = scans.select(*keys,
-                          F.lit(None).cast("long").alias("_holder"),
-                          F.lit(False).alias("_badge"))
+    events = badge_results.select(*keys, F.coalesce("holder_after", F.lit(FREE)).alias("_holder"))
+    probes = scans.withColumn("_probe", F.lit(True))
     w = (Window.partitionBy(*CHUNK).orderBy(*order_cols)
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    both = events.unionByName(probes).withColumn(
+    both = events.unionByName(probes, allowMissingColumns=True).withColumn(
         "_last", F.last("_holder", ignorenulls=True).over(w))
-    found = both.where(~F.col("_badge")).join(starts, CHUNK)
     code = F.coalesce("_last", "bucket_start")
-    return found.select("scan_id", F.when(code != FREE, code).alias("operator"))
+    return both.where("_probe").join(starts, CHUNK).select(
+        *scans.columns, F.when(code != FREE, code).alias("operator"))

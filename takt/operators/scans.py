@@ -262,17 +262,15 @@ class ScanReplay:
     def badge_outcomes(self) -> DataFrame:
         """``scan_id, workplace_id, scanner, emp_id, outcome, holder_after`` + order."""
         starts = self.badge_chunks.select(*login.CHUNK, "bucket_start")
-        res = login.replay_badges(self.badges, starts, self.order_cols)
-        return materialize(self.badges.select("scan_id", *login.CHUNK, "emp_id",
-                                              *[c for c in self.order_cols if c != "scan_id"])
-                           .join(res, "scan_id"))
+        return materialize(login.replay_badges(self.badges, starts, self.order_cols))
 
     @cached_property
     def element_operators(self) -> DataFrame:
         """Every element scan at a known slot with the slot's occupant then."""
-        ops = login.occupants_at(self.elements, self.badge_outcomes, self.chunk_starts,
-                                 self.order_cols)
-        return materialize(self.elements.join(ops, "scan_id"))
+        elements = self.elements.select("scan_id", "ts", *login.CHUNK, "OrderName", "PositionName",
+                                        "ElementNumber")
+        return materialize(login.occupants_at(elements, self.badge_outcomes, self.chunk_starts,
+                                              self.order_cols))
 
     def stored_counts(self) -> DataFrame:
         return element_record_counts(self.activities)

@@ -27,15 +27,16 @@ def normalize_dates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def employees_clean_dates(spark: SparkSession, folder: str) -> DataFrame:
-    """Clean staff dates; write clean rows and a quarantine of rejected rows."""
-    cleaned = emp.clean_dates(_employees(spark, folder))
-    clean_path = scratch_folder(spark, "staff-clean")
-    quarantine_path = scratch_folder(spark, "staff-quarantine")
-    cleaned.where(F.col("rejected_fields").isNull()).write.mode("overwrite").parquet(clean_path)
-    cleaned.where(F.col("rejected_fields").isNotNull()).write.mode("overwrite") \
-           .parquet(quarantine_path)
-    both = spark.read.parquet(clean_path).unionByName(spark.read.parquet(quarantine_path))
-    return both.select("EmpID", "StartDate", "ExitDate", "DOB", "rejected_fields")
+    """Clean staff dates; write clean rows and a quarantine of rejected rows.
+
+    One pass writes both, as the partitions ``rejected=false`` and ``rejected=true``.
+    """
+    cleaned = emp.clean_dates(_employees(spark, folder)).withColumn(
+        "rejected", F.col("rejected_fields").isNotNull())
+    path = scratch_folder(spark, "staff")
+    cleaned.write.partitionBy("rejected").parquet(path)
+    return spark.read.schema(cleaned.schema).parquet(path).select(
+        "EmpID", "StartDate", "ExitDate", "DOB", "rejected_fields")
 
 
 def employees_load(spark: SparkSession, folder: str) -> DataFrame:
