@@ -176,7 +176,10 @@ def _light_links(sets: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _heavy_lists(docs: DataFrame, sets: DataFrame, width: int, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
-    """The n-gram sets that may have partners, and their inverted lists (ngram, key, own, shared)."""
+    """The sets that may have partners, and their inverted lists (ngram, key, own, shared).
+
+    Of each set, (key, n, ngrams) hold its size and the n-grams that other sets have too, rarest first.
+    """
     pieces = sets.select("id", "key", "common", F.explode("pieces").alias("piece"))
     common = materialize(pieces.groupBy("piece").agg(F.min("key").alias("x"), F.max("key").alias("y")).where("x < y")
                          .select("piece"), "common-pieces")
@@ -196,27 +199,29 @@ def _heavy_lists(docs: DataFrame, sets: DataFrame, width: int, similarity: Simil
                          .groupBy("key").agg(F.first("ngrams").alias("ngrams")), "partner-ngrams")
     postings = ngrams.select("key", F.size("ngrams").cast("long").alias("n"), F.explode("ngrams").alias("ngram"))
     counts = postings.groupBy("ngram").agg(F.count("*").alias("sets")).where("sets > 1")
-    shared = postings.join(counts, "ngram").groupBy("key", "n").agg(
-        F.count("*").alias("shared"), F.sort_array(F.collect_list(F.struct("sets", "ngram"))).alias("rarest"))
-    # Of a set's rarest n-grams, its own come first and can lead to no one.
-    own = F.col("n") - F.col("shared")
+    # A set's own n-grams can lead to no one.
+    common = F.size("ngrams").cast("long")
+    shared = materialize(postings.join(counts, "ngram").groupBy("key", "n").agg(
+        F.sort_array(F.collect_list(F.struct("sets", "ngram"))).alias("rarest")).select(
+        "key", "n", F.col("rarest.ngram").alias("ngrams")).where(similarity.holds(common, F.col("n"))), "shared-ngrams")
+    own = F.col("n") - common
     prefix = F.floor(F.col("n") * (100 - similarity.percent) / 100) + 1 - own
-    lists = shared.where(similarity.holds(F.col("shared"), F.col("n"))).select(
-        "key", own.alias("own"), "shared", F.explode(F.slice("rarest", F.lit(1), prefix.cast("int"))).alias("r"))
-    return ngrams, materialize(lists.select(F.col("r.ngram").alias("ngram"), "key", "own", "shared"), "inverted-lists")
+    return shared, materialize(shared.select(
+        F.explode(F.slice("ngrams", F.lit(1), prefix.cast("int"))).alias("ngram"), "key", own.alias("own"),
+        common.alias("shared")), "inverted-lists")
 
 
-def _verified(pairs: DataFrame, ngrams: DataFrame, similarity: Similarity) -> DataFrame:
+def _verified(pairs: DataFrame, shared: DataFrame, similarity: Similarity) -> DataFrame:
     """Those of the (a, b) pairs whose sets are similar."""
-    left, right = ngrams.toDF("a", "x"), ngrams.toDF("b", "y")
+    left, right = shared.toDF("a", "n_a", "x"), shared.toDF("b", "n_b", "y")
     overlap = F.size(F.array_intersect("x", "y"))
     return (pairs.distinct().join(left, "a").join(right, "b")
-            .select("a", "b", overlap.alias("overlap"), (F.size("x") + F.size("y")).alias("both"))
+            .select("a", "b", overlap.alias("overlap"), (F.col("n_a") + F.col("n_b")).alias("both"))
             .where(similarity.holds(F.col("overlap"), F.col("both") - F.col("overlap"))).select("a", "b"))
 
 
 def _heavy_links(docs: DataFrame, sets: DataFrame, width: int, similarity: Similarity) -> DataFrame:
-    ngrams, lists = _heavy_lists(docs, sets, width, similarity)
+    shared, lists = _heavy_lists(docs, sets, width, similarity)
 
     def possible(a: str, b: str) -> Column:
         """Whether two sets can be similar, given how many n-grams each has for itself."""
@@ -228,7 +233,7 @@ def _heavy_links(docs: DataFrame, sets: DataFrame, width: int, similarity: Simil
     with_pivot = lists.alias("a").join(pivots.select("ngram", "p.*").alias("b"), "ngram")
     links = materialize(_verified(
         with_pivot.where(F.col("a.key") != F.col("b.key")).where(possible("a", "b"))
-        .select(F.col("a.key").alias("a"), F.col("b.key").alias("b")), ngrams, similarity), "pivot-links")
+        .select(F.col("a.key").alias("a"), F.col("b.key").alias("b")), shared, similarity), "pivot-links")
     labelled = materialize(
         lists.join(pivots.select("ngram", F.col("p.key").alias("pivot"), "members"), "ngram")
         .join(components(links).withColumnRenamed("node", "key"), "key", "left")
@@ -237,37 +242,44 @@ def _heavy_links(docs: DataFrame, sets: DataFrame, width: int, similarity: Simil
     apart = short.alias("a").join(short.alias("b"), (F.col("a.ngram") == F.col("b.ngram"))
                                   & (F.col("a.key") < F.col("b.key")) & (F.col("a.root") != F.col("b.root"))
                                   & possible("a", "b")).select(F.col("a.key").alias("a"), F.col("b.key").alias("b"))
-    around = _around_pivots(labelled.where(F.col("members") > SHORT_LIST), ngrams, similarity)
-    return links.union(_verified(apart.union(around), ngrams, similarity))
+    around = _around_pivots(labelled.where(F.col("members") > SHORT_LIST), shared, similarity)
+    return links.union(_verified(apart.union(around), shared, similarity))
 
 
-def _around_pivots(lists: DataFrame, ngrams: DataFrame, similarity: Similarity) -> DataFrame:
+def _around_pivots(lists: DataFrame, shared: DataFrame, similarity: Similarity) -> DataFrame:
     """Pairs of unlinked sets in long lists that may be similar, found by their differences from the pivot.
 
-    Let x and y differ from their pivot by the n-gram sets X and Y.  They differ
-    from each other by |X| + |Y| - 2 |X & Y| n-grams.  If x is too far from the
-    pivot to be linked with it, but similar to y, then X and Y overlap: by more
-    than |Y| * percent / (100 + percent), and by |X| less the most differences
-    between x and a similar set.  So both have a common n-gram among the rarest
-    of X and of Y.  Changed copies of one text, which agree in almost all their
-    n-grams, seldom agree in these.
+    Take from the pivot the n-grams that no other set has.  Let x and y differ
+    from the rest by the n-gram sets X and Y; they differ from each other by
+    |X| + |Y| - 2 |X & Y| n-grams.
+
+    If X and Y have nothing in common, each of x and y is at least as similar to
+    the pivot as to the other, because no set in the list has fewer n-grams of
+    its own than the pivot.  So similar sets that the pivot leaves apart have a
+    common n-gram in X and Y.  They have more than (|Y| - the pivot's own) *
+    percent / (100 + percent) if x is too far from the pivot to be linked with
+    it, and at least |X| less the most differences between x and a similar set.
+    So they meet among the rarest n-grams of X and of Y.  Neither changed copies
+    of one text nor different texts in one template often agree in these.
     """
     percent = similarity.percent
     members = lists.where("key <> pivot").select("pivot", "key", "root").distinct()
     split = members.groupBy("pivot").agg(F.min("root").alias("x"), F.max("root").alias("y")).where("x < y")
-    centres = materialize(split.select("pivot").join(ngrams.toDF("pivot", "centre"), "pivot"), "pivot-ngrams")
-    apart = members.join(centres, "pivot").join(ngrams, "key").select(
-        "pivot", "key", "root", F.size("ngrams").alias("n"), F.size("centre").alias("n_pivot"),
+    centres = materialize(split.select("pivot").join(shared.toDF("pivot", "n_pivot", "centre"), "pivot"), "pivot-ngrams")
+    apart = members.join(centres, "pivot").join(shared, "key").select(
+        "pivot", "key", "root", "n", "n_pivot", (F.col("n_pivot") - F.size("centre")).alias("pivot_own"),
+        (F.col("n") - F.size("ngrams")).alias("own"),
         F.concat(F.array_except("ngrams", "centre"), F.array_except("centre", "ngrams")).alias("gap"))
-    both = F.col("n") + F.col("n_pivot")
-    gaps = materialize(apart.withColumn("d", F.size("gap")).withColumn(
-        "far", ~similarity.holds(both - F.col("d"), both + F.col("d"))), "differences")
-    places = gaps.select("pivot", "key", "root", "n", "d", "far", F.explode("gap").alias("ngram"))
+    both, from_pivot = F.col("n") + F.col("n_pivot"), F.col("d") + F.col("pivot_own")
+    gaps = materialize(apart.withColumn("d", F.col("own") + F.size("gap")).withColumn(
+        "far", ~similarity.holds(both - from_pivot, both + from_pivot)), "differences")
+    places = gaps.select("pivot", "key", "root", "n", "d", "pivot_own", "far", F.explode("gap").alias("ngram"))
     counts = places.groupBy("pivot", "ngram").agg(F.count("*").alias("sets")).where("sets > 1")
-    ranked = places.join(counts, ["pivot", "ngram"]).groupBy("pivot", "key", "root", "n", "d", "far").agg(
+    ranked = places.join(counts, ["pivot", "ngram"]).groupBy(
+        "pivot", "key", "root", "n", "d", "pivot_own", "far").agg(
         F.count("*").alias("common"), F.sort_array(F.collect_list(F.struct("sets", "ngram"))).alias("rarest"))
     overlap = F.when(F.col("far"), F.greatest(F.lit(1), F.col("d") - F.floor(F.col("n") * (100 - percent) / percent))
-                     ).otherwise(F.floor(F.col("d") * percent / (100 + percent)) + 1)
+                     ).otherwise(F.floor((F.col("d") - F.col("pivot_own")) * percent / (100 + percent)) + 1)
     # As before, n-grams that no other set has come first and can lead to no one.
     prefix = F.greatest(F.lit(0), F.col("common") - overlap + 1).cast("int")
     short = materialize(ranked.select("pivot", "key", "root", "n", "d", "far", "common",

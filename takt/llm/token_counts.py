@@ -57,4 +57,14 @@ def context_limits(histogram: DataFrame) -> DataFrame:
         "tokens", "documents", "documents_over", truncated.alias("truncated_tokens"),
         (F.col("all_tokens") - truncated).alias("lost_tokens"),
         (F.col("all_tokens") - F.col("tokens_over")).alias("whole_tokens"),
-        (1 - F.col("documents_over") / F.col("all_documents")).alias("quantile"))
+        (1 - F.col("documents_over") / F.nullif("all_documents", F.lit(0))).alias("quantile"))
+
+
+def at_limits(histogram: DataFrame, limits: list[int]) -> DataFrame:
+    """``context_limits`` for chosen limits, whether or not a document has that length.
+
+    Each different limit gives one row.  Without any documents all counts are 0 and ``quantile`` is null.
+    """
+    asked = histogram.sparkSession.createDataFrame([(limit, 0) for limit in set(limits)], "tokens long, documents long")
+    lengths = histogram.select("tokens", "documents").union(asked).groupBy("tokens").agg(F.sum("documents").alias("documents"))
+    return context_limits(lengths).where(F.col("tokens").isin(limits))

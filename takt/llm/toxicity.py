@@ -42,8 +42,11 @@ def text_features(texts: pa.Array) -> Iterator[np.ndarray]:
 class Ftrl:
     """Follow-the-regularised-leader with per-coordinate rates (McMahan et al., 2013)."""
 
-    def __init__(self, rate: float = 1.0, smoothing: float = 1.0, l1: float = 8.0, l2: float = 0.1, toxic: float = 4.0):
-        """``toxic`` is what a toxic example counts for; they are rare."""
+    def __init__(self, rate: float = 2.0, smoothing: float = 1.0, l1: float = 12.0, l2: float = 0.1, toxic: float = 4.0):
+        """``toxic`` is what a toxic example counts for; they are rare.
+
+        The defaults had the best F1 when each fold of the training documents was scored by a model of the others.
+        """
         self.rate, self.smoothing, self.l1, self.l2, self.toxic = rate, smoothing, l1, l2, toxic
         self.z = np.zeros(1 << BITS, np.float32)
         self.n = np.zeros(1 << BITS, np.float32)

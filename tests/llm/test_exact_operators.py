@@ -9,8 +9,8 @@ import pytest
 
 from takt.llm.decontamination import build_index, contaminated, decontaminate, find_phrases, phrases
 from takt.llm.exact_dedup import exact_duplicates
-from takt.llm.packing import pack
-from takt.llm.token_counts import context_limits, length_histogram
+from takt.llm.packing import pack, write_buckets
+from takt.llm.token_counts import at_limits, context_limits, length_histogram
 from takt.llm.tokens import UnitTokenizer, tokenizer_path
 from tests.llm.brute import LOWER, phrase_hits
 
@@ -118,3 +118,29 @@ def test_empty_tables(spark, docs):
     assert context_limits(length_histogram(none, tokenizer_path())).count() == 0
     assert contaminated(none, bench).count() == 0
     assert decontaminate(docs, bench).count() == docs.count()
+
+
+def test_any_context_limit_can_be_asked_for(spark):
+    lengths = [0, 3, 3, 700, 5000]
+    histogram = spark.createDataFrame([(n, lengths.count(n)) for n in set(lengths)], "tokens long, documents long")
+    asked = [1, 3, 2048, 2048, 9000]
+    rows = {r.tokens: r for r in at_limits(histogram, asked).collect()}
+    assert set(rows) == set(asked)
+    for limit, r in rows.items():
+        assert r.documents == lengths.count(limit) and r.documents_over == sum(n > limit for n in lengths)
+        assert r.truncated_tokens == sum(min(n, limit) for n in lengths)
+        assert r.whole_tokens == sum(n for n in lengths if n <= limit)
+        assert r.quantile == pytest.approx(sum(n <= limit for n in lengths) / len(lengths))
+    (nothing,) = at_limits(histogram.limit(0), [5]).collect()
+    assert (nothing.truncated_tokens, nothing.quantile) == (0, None)
+
+
+def test_buckets_hold_sequences_of_one_length(spark, docs, tmp_path):
+    pieces = pack(docs, tokenizer_path(), longest=64)
+    write_buckets(pieces, f"{tmp_path}/buckets")
+    assert {f.name for f in (tmp_path / "buckets").iterdir() if f.is_dir()} == {
+        f"length={r.length}" for r in pieces.select("length").distinct().collect()}
+    back = spark.read.parquet(f"{tmp_path}/buckets")
+    assert back.where("octet_length(ids) <> 4 * length").count() == 0
+    columns = ["doc_id", "start", "length", "ids"]
+    assert Counter(map(tuple, back.select(columns).collect())) == Counter(map(tuple, pieces.select(columns).collect()))

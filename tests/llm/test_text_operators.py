@@ -71,6 +71,21 @@ def test_many_changed_copies_of_one_text_match_all_pairs(spark, percent, width):
     assert 1 < len({group for _, _, group in expected}) < len(rows)
 
 
+@pytest.mark.parametrize("percent,width", [(80, 5), (90, 3)])
+def test_texts_in_one_template_match_all_pairs(spark, percent, width):
+    random.seed(11)
+    template, rows = [f"t{i}" for i in range(200)], []
+    for i in range(120):
+        body = [f"b{i}x{j}" for j in range(random.choice([4, 8, 15, 25, 32]))]
+        rows.append((i, " ".join(template + body), "x", 0))
+        if i % 4 == 0:  # a near copy, which may lie on the other side of the limit
+            rows.append((1000 + i, changed(template + body, random.randrange(1, 6), i), "x", 0))
+    found = sorted(map(tuple, similar_groups(spark.createDataFrame(rows, SCHEMA), percent, width).collect()), key=str)
+    expected = expected_groups(rows, percent, width)
+    assert found == expected
+    assert 1 < len({group for _, _, group in expected}) < len(rows)
+
+
 def test_boundary_follows_cost():
     similarity = Similarity(90)
     assert cheapest_boundary({15: 100}, similarity) > 15  # 16 subsets are cheaper than lists
