@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from takt import schemas
 from takt.operators import activities as act
-from takt.operators import capacity, durations, man_hours, orders as order_ops
+from takt.operators import capacity, durations, effects, man_hours, orders as order_ops
 from takt.session import scratch_folder
 from takt.sources.snapshots import conform
 from takt.sources.tables import read_table
@@ -26,6 +26,11 @@ def element_work_durations(spark: SparkSession, folder: str) -> DataFrame:
     return act.work_durations(_activities(spark, folder))
 
 
+def operator_workplace_effects(spark: SparkSession, folder: str) -> DataFrame:
+    """How fast operators work, corrected for the workplaces at which they work."""
+    return effects.operator_effects(element_work_durations(spark, folder))
+
+
 def open_elements(spark: SparkSession, folder: str) -> DataFrame:
     """Elements started and never finished, with their line."""
     wp = conform(read_table(spark, folder, "workplaces"), schemas.WORKPLACES)

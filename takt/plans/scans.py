@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from takt import schemas
 from takt.operators import activities as act
-from takt.operators import holdings, routes
+from takt.operators import cnc, holdings, routes
 from takt.operators import scans as S
 from takt.operators import slots as slot_ops
 from takt.operators.ranking import chunked_running_max, span_bucket
@@ -146,6 +146,11 @@ def activity_gate(spark: SparkSession, folder: str) -> DataFrame:
     return replay(spark, folder).element_outcomes
 
 
+def cnc_three_phase_activity(spark: SparkSession, folder: str) -> DataFrame:
+    """Phase of every accepted element scan where CNC workplaces also record the loading of the program."""
+    return cnc.three_phase_gate(replay(spark, folder), read_table(spark, folder, "workplace_machines"))
+
+
 def scan_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     """The batch replay of every scan, with all of its effects written.
 
