@@ -2,15 +2,15 @@
 
 The logarithm of a work time is an operator effect plus a workplace effect,
 fitted by least squares.  Without its operators the fit is one equation per
-workplace.  Spark adds these equations up over all operators; the driver solves
-them, and Spark derives the operators' effects from the solution.  The driver
-holds a number for each pair of workplaces, of which a plant has hundreds, and
-nothing that grows with the elements or operators.
+workplace.  These equations are solved by conjugate gradients: each step is one
+Spark job over the operators.  The driver holds a few numbers per workplace,
+never one per pair of workplaces, and nothing that grows with the elements or
+operators.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -19,40 +19,72 @@ from pyspark.sql import functions as F
 
 from takt.session import materialize
 
+# The solution is exact enough once no workplace's mean logarithm is off by more.
+TOLERANCE = 1e-10
 
-def _equations(cells: DataFrame, workplaces: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Coefficients and right-hand sides of the workplaces' equations.
 
-    Each task adds up those of its operators, so its output is as small as the result.
+def _per_workplace(operators: DataFrame, workplaces: np.ndarray, add: np.ufunc, start: float,
+                   values: Callable[..., tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+    """One number per workplace, combined by ``add`` (a sum or minimum) over all operators.
+
+    ``values(operator, place, n, y)`` gets one item per operator and workplace
+    and returns the positions and numbers to combine.  Each task combines those
+    of its operators, so its output is as small as the result.
     """
-    def add_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        # The last column is the right-hand side.
-        total = np.zeros((len(workplaces), len(workplaces) + 1))
+    def combine(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = np.full(len(workplaces), start)
         for batch in batches:
-            for places, elements, logs in zip(batch["places"], batch["elements"], batch["logs"]):
-                at, n, y = np.searchsorted(workplaces, places), np.asarray(elements, float), np.asarray(logs)
-                total[np.ix_(at, at)] -= np.outer(n, n) / n.sum()
-                total[at, at] += n
-                total[at, -1] += y - n * y.sum() / n.sum()
-        row, column = np.nonzero(total)
-        yield pd.DataFrame({"row": row, "column": column, "value": total[row, column]})
+            if len(batch):
+                operator = np.repeat(np.arange(len(batch)), batch["places"].map(len))
+                place = np.searchsorted(workplaces, np.concatenate(batch["places"].to_list()))
+                add.at(total, *values(operator, place, np.concatenate(batch["elements"].to_list()).astype(float),
+                                      np.concatenate(batch["logs"].to_list())))
+        at = np.flatnonzero(total != start)
+        yield pd.DataFrame({"place": at, "value": total[at]})
+
+    over_tasks = F.sum if add is np.add else F.min
+    found = operators.mapInPandas(combine, "place long, value double").groupBy("place").agg(
+        over_tasks("value").alias("value")).toPandas()
+    total = np.full(len(workplaces), start)
+    total[found["place"]] = found["value"]
+    return total
+
+
+def _without_operator_means(operator: np.ndarray, n: np.ndarray, sums: np.ndarray) -> np.ndarray:
+    """``sums`` over n elements each, less what the operator's mean over all workplaces explains."""
+    return sums - n * (np.bincount(operator, sums) / np.bincount(operator, n))[operator]
+
+
+def _workplace_effects(operators: DataFrame, workplaces: np.ndarray) -> np.ndarray:
+    """Least-squares effects; only their differences within a group of linked workplaces count."""
+    n_elements = _per_workplace(operators, workplaces, np.add, 0.0, lambda operator, place, n, y: (place, n))
+    left = _per_workplace(operators, workplaces, np.add, 0.0,
+                          lambda operator, place, n, y: (place, _without_operator_means(operator, n, y)))
+    effects, direction, size = np.zeros(len(workplaces)), np.zeros(len(workplaces)), 1.0
+    while (np.abs(left) > TOLERANCE * n_elements).any():
+        scaled = left / n_elements
+        direction, size = scaled + direction * (left @ scaled / size), left @ scaled
+        image = _per_workplace(operators, workplaces, np.add, 0.0, lambda operator, place, n, y: (
+            place, _without_operator_means(operator, n, n * direction[place])))
+        step = size / (direction @ image)
+        effects += step * direction
+        left = left - step * image
+    return effects
+
+
+def _linked(operators: DataFrame, workplaces: np.ndarray) -> np.ndarray:
+    """For each workplace, the position of the first one that a chain of shared operators links it with."""
+    first = np.arange(len(workplaces))
+
+    def lowest(operator, place, n, y):
+        low = np.full(operator[-1] + 1, len(workplaces))
+        np.minimum.at(low, operator, first[place])
+        return first[place], low[operator]
 
-    # Sorted alike, the three lists match item by item.
-    per_operator = cells.groupBy("operator").agg(F.sort_array(F.collect_list(F.struct("workplace", "n", "y"))).alias("c")).select(
-        F.col("c.workplace").alias("places"), F.col("c.n").alias("elements"), F.col("c.y").alias("logs"))
-    sums = per_operator.mapInPandas(add_up, "row long, column long, value double").groupBy("row", "column").agg(
-        F.sum("value").alias("value")).toPandas()
-    total = np.zeros((len(workplaces), len(workplaces) + 1))
-    total[sums["row"], sums["column"]] = sums["value"]
-    return total[:, :-1], total[:, -1]
-
-
-def _linked(coefficients: np.ndarray) -> np.ndarray:
-    """For each workplace, the first one that a chain of shared operators links it with."""
-    first = np.arange(len(coefficients))
-    linked = (coefficients != 0) | np.eye(len(coefficients), dtype=bool)
     while True:
-        lower = np.where(linked, first, len(first)).min(axis=1, initial=len(first))
+        lower = np.minimum(first, _per_workplace(operators, workplaces, np.minimum, np.inf, lowest)[first]).astype(int)
+        while (lower[lower] != lower).any():
+            lower = lower[lower]
         if (lower == first).all():
             return first
         first = lower
@@ -71,12 +103,11 @@ def operator_effects(durations: DataFrame) -> DataFrame:
         "operator", F.col("WorkplaceNumber").alias("workplace")).agg(
         F.count("*").alias("n"), F.sum(F.ln("duration_s")).alias("y")), "operator-workplaces")
     workplaces = np.array(sorted(r[0] for r in cells.select("workplace").distinct().collect()), np.int64)
-    coefficients, sides = _equations(cells, workplaces)
-    first, effects = _linked(coefficients), np.zeros(len(workplaces))
-    for group in np.unique(first):
-        # Only differences count within a group, so its first workplace has effect 0.
-        rest = np.flatnonzero(first == group)[1:]
-        effects[rest] = np.linalg.solve(coefficients[np.ix_(rest, rest)], sides[rest])
+    # Sorted alike, the three lists match item by item.
+    per_operator = materialize(cells.groupBy("operator").agg(
+        F.sort_array(F.collect_list(F.struct("workplace", "n", "y"))).alias("c")).select(
+        F.col("c.workplace").alias("places"), F.col("c.n").alias("elements"), F.col("c.y").alias("logs")), "operators")
+    first, effects = _linked(per_operator, workplaces), _workplace_effects(per_operator, workplaces)
     solved = cells.sparkSession.createDataFrame(
         list(zip(workplaces.tolist(), first.tolist(), effects.tolist())), "workplace long, linked long, effect double")
     operators = cells.join(F.broadcast(solved), "workplace").groupBy("operator").agg(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -53,3 +54,17 @@ def test_effects_of_stored_work(spark, odd):
     found = {r.operator: (r.n_elements, r.comparison_group, r.time_factor)
              for r in reports.operator_workplace_effects(spark, odd).collect()}
     assert found and found == expected([tuple(r) for r in rows.collect()])
+
+
+def test_driver_holds_no_number_per_pair_of_workplaces(spark):
+    # Made up: pairs of operators share 20,000 workplaces, of which a full table of pairs would take 3.2 GB.
+    places = spark.range(20_000).withColumnRenamed("id", "WorkplaceNumber")
+    shared = places.withColumn("operator", F.explode(F.array(F.expr("WorkplaceNumber div 4 * 2"), F.expr("WorkplaceNumber div 4 * 2 + 1"))))
+    durations = shared.withColumn("duration_s", F.expr("(1 + WorkplaceNumber % 7) * if(operator % 2 = 0, 4.0D, 1.0D)"))
+    tracemalloc.start()
+    found = operator_effects(durations)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 100e6
+    wrong = found.where("n_elements <> 4 or comparison_group <> operator div 2 * 2 or abs(time_factor - if(operator % 2 = 0, 2, 0.5)) > 1e-6")
+    assert found.count() == 10_000 and wrong.isEmpty()
