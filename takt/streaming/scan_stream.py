@@ -12,12 +12,12 @@ nothing twice:
                 the slot's operator at that moment (state: one occupant per
                 slot, starting from workplaces).
 ``refused``     writes the outcome of scans that never reach a slot.
-``elements``    numbers accepted element scans per element key (state: one
-                record count per key in a ``MapState``, starting from the
-                stored activities, never expired because a finished element
-                stays finished).  Groups are a workplace and a hash bucket of
-                the element, so a busy workplace spreads over many tasks and
-                Spark's per-group cost is paid per bucket, not per element.
+``elements``    numbers accepted element scans per element key (state: a record
+                count of every element, starting from the stored activities,
+                never expired because a finished element stays finished).
+                Groups are hash buckets of the elements, each with one value
+                of state, so a busy workplace spreads over all tasks and
+                Spark's costs are paid per bucket, not per element.
 ``activities``  appends START and FINISH scans to the activity log.
 ``finished``    pairs every FINISH with its element's earlier record (state: the
                 first record of open elements only).
@@ -34,6 +34,7 @@ state store); Spark allows one such operator per query, hence the chain.  Each g
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass
 
 import pandas as pd
@@ -112,77 +113,75 @@ def _slot_state_machine(key, frames, state):
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-class ElementCounts(StatefulProcessor):
-    """Record count of every element; the stored activities are its state at the start."""
+class ElementState(StatefulProcessor):
+    """What is known of each element of a group, packed into one value of state.
+
+    A value for each element would cost calls to Spark for each one in a
+    micro-batch, which took most of the time.
+    """
 
     def init(self, handle: StatefulProcessorHandle) -> None:
-        self.counts = handle.getMapState(
-            "records", "OrderName string, PositionName string, ElementNumber int",
-            "records long")
+        self.packed = handle.getValueState("elements", "packed string")
 
-    def handleInitialState(self, key, initialState, timerValues) -> None:
-        for order, position, number, records in zip(*(initialState[c].tolist() for c in (
-                "OrderName", "PositionName", "ElementNumber", "stored_count"))):
-            self.counts.updateValue((order, position, int(number)), (int(records),))
+    def load(self) -> dict:
+        if not self.packed.exists():
+            return {}
+        elements, known = json.loads(self.packed.get()[0])
+        return dict(zip(map(tuple, elements), known))
 
-    def handleInputRows(self, key, rows, timerValues):
-        c = _columns(rows)
-        seen: dict = {}
-        out = {name: [] for name in _ELEMENT_COLS}
-        for i, scan_id in enumerate(c["scan_id"]):
-            element = (c["OrderName"][i], c["PositionName"][i], int(c["ElementNumber"][i]))
-            if element not in seen:
-                stored = self.counts.getValue(element)
-                seen[element] = stored[0] if stored is not None else 0
-            records = seen[element]
-            if records < 2:
-                outcome, operator = (S.START, S.FINISH)[records], int(c["operator"][i])
-                records += 1
-            else:
-                outcome, operator = S.ALREADY_FINISHED, None
-            seen[element] = records
-            for name, v in zip(_ELEMENT_COLS, (scan_id, c["ts_us"][i], key[0], *element,
-                                               outcome, operator)):
-                out[name].append(v)
-        for element, records in seen.items():
-            self.counts.updateValue(element, (records,))
-        yield pd.DataFrame(out)
+    def save(self, known: dict) -> None:
+        self.packed.update((json.dumps([list(known), list(known.values())], ensure_ascii=False),))
 
     def close(self) -> None:
         pass
 
 
-class OpenElements(StatefulProcessor):
-    """The first record of every element that has just one; its finish reports the element and forgets it."""
+def _elements(columns) -> list[tuple]:
+    return list(zip(*(list(columns[c]) for c in ("workplace_id", "OrderName", "PositionName")), map(int, columns["ElementNumber"])))
 
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.first = handle.getMapState(
-            "first", "OrderName string, PositionName string, ElementNumber int", "scan_id long, ts_us long")
+
+class ElementCounts(ElementState):
+    """Record count of every element; the stored activities are its state at the start."""
 
     def handleInitialState(self, key, initialState, timerValues) -> None:
-        for order, position, number, ts in zip(*(initialState[c].tolist() for c in (
-                "OrderName", "PositionName", "ElementNumber", "ts_us"))):
-            self.first.updateValue((order, position, int(number)), (None, int(ts)))
+        self.save(self.load() | dict(zip(_elements(initialState.to_dict("list")), initialState["stored_count"].tolist())))
 
     def handleInputRows(self, key, rows, timerValues):
-        c = _columns(rows)
-        out = {name: [] for name in _FINISHED_COLS}
-        for i, scan_id in enumerate(c["scan_id"]):
-            element, ts = (c["OrderName"][i], c["PositionName"][i], int(c["ElementNumber"][i])), c["ts_us"][i]
-            if c["outcome"][i] == S.START:
-                self.first.updateValue(element, (scan_id, ts))
+        c, records = _columns(rows), self.load()
+        outcomes, operators = [], []
+        for element, operator in zip(_elements(c), c["operator"]):
+            earlier = records.get(element, 0)
+            if earlier < 2:
+                records[element] = earlier + 1
+                outcomes.append((S.START, S.FINISH)[earlier])
+                operators.append(int(operator))
             else:
-                start_id, start = self.first.getValue(element)
-                self.first.removeKey(element)
-                for name, v in zip(_FINISHED_COLS, (scan_id, start_id, key[0], *element, min(start, ts), max(start, ts))):
-                    out[name].append(v)
-        if not out["finish_scan_id"]:
-            return
-        # Scan ids are too large for floats, which pandas would choose where some are missing.
-        yield pd.DataFrame(out | {"start_scan_id": pd.Series(out["start_scan_id"], dtype=object)})
+                outcomes.append(S.ALREADY_FINISHED)
+                operators.append(None)
+        self.save(records)
+        yield pd.DataFrame(c | {"outcome": outcomes, "operator": pd.array(operators, dtype="Int64")})[_ELEMENT_COLS]
 
-    def close(self) -> None:
-        pass
+
+class OpenElements(ElementState):
+    """The first record of every element that has just one; its finish reports the element and forgets it."""
+
+    def handleInitialState(self, key, initialState, timerValues) -> None:
+        self.save(self.load() | {element: (None, ts) for element, ts in zip(
+            _elements(initialState.to_dict("list")), initialState["ts_us"].tolist())})
+
+    def handleInputRows(self, key, rows, timerValues):
+        c, first, out = _columns(rows), self.load(), []
+        for element, scan_id, ts, outcome in zip(_elements(c), c["scan_id"], c["ts_us"], c["outcome"]):
+            if outcome == S.START:
+                first[element] = (scan_id, ts)
+            else:
+                start_id, start = first.pop(element)
+                out.append((scan_id, start_id, *element, min(start, ts), max(start, ts)))
+        self.save(first)
+        if out:
+            # Scan ids are too large for floats, which pandas would choose where some are missing.
+            found = dict(zip(_FINISHED_COLS, zip(*out)))
+            yield pd.DataFrame(found | {"start_scan_id": pd.array(found["start_scan_id"], dtype="Int64")})
 
 
 def invalid_outcomes(scans: DataFrame, workplaces: DataFrame) -> DataFrame:
@@ -202,8 +201,8 @@ class ScanStreamJob:
 
     ``source``: folder the scan files arrive in (``source_glob`` filters names);
 ``root``: folder for the job's sinks and checkpoints, one sub-folder each;
-    ``element_buckets``: tasks that one workplace's elements may spread over, part
-    of the state's key and so fixed for a checkpoint's lifetime.
+    ``element_buckets``: groups that all elements are spread over, part of the
+    state's key and so fixed for a checkpoint's lifetime.
     """
 
     spark: SparkSession
@@ -214,7 +213,7 @@ class ScanStreamJob:
     activities: DataFrame
     source_glob: str | None = None
     max_files_per_trigger: int | None = 1000
-    element_buckets: int = 64
+    element_buckets: int = 2048
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -287,28 +286,27 @@ class ScanStreamJob:
         scans = self._read(self.path("unique"), schemas.SCAN_REQUESTS)
         return self._run(invalid_outcomes(scans, self.workplaces), "refused", trigger)
 
+    def _by_element(self, rows: DataFrame):
+        """Groups of the element stages: ``rows`` by hash bucket of their element."""
+        return rows.withColumn("bucket", F.pmod(F.hash(*S.ELEMENT_KEY), F.lit(self.element_buckets))).groupBy("bucket")
+
     def run_elements(self, trigger: dict | None = None) -> StreamingQuery:
         rows = self._read(self.path("slots"), _SLOT_OUT)
-        cand = rows.where(F.col("outcome") == CANDIDATE)
-        bucket = F.pmod(F.hash("OrderName", "PositionName", "ElementNumber"), F.lit(self.element_buckets))
         stored = S.element_record_counts(self.activities).where(F.col("ElementNumber").isNotNull())
-        stored = stored.withColumn("bucket", bucket).groupBy("workplace_id", "bucket")
         self._use_rocksdb()
-        out = cand.withColumn("bucket", bucket).groupBy("workplace_id", "bucket").transformWithStateInPandas(
-            ElementCounts(), _ELEMENT_OUT, "Append", "None", stored)
+        out = self._by_element(rows.where(F.col("outcome") == CANDIDATE)).transformWithStateInPandas(
+            ElementCounts(), _ELEMENT_OUT, "Append", "None", self._by_element(stored))
         return self._run(out, "elements", trigger)
 
     def run_finished(self, trigger: dict | None = None) -> StreamingQuery:
         """Report each element in the micro-batch that brings its finish, however old its first record is."""
         rows = self._read(self.path("elements"), _ELEMENT_OUT)
-        bucket = F.pmod(F.hash("OrderName", "PositionName", "ElementNumber"), F.lit(self.element_buckets))
         single = self.activities.where(F.col("ElementNumber").isNotNull()).groupBy(*S.STORED_KEY).agg(
             F.count(F.lit(1)).alias("records"), F.first(F.unix_micros("Timestamp")).alias("ts_us")).where("records = 1")
-        stored = single.withColumnRenamed("WorkplaceNumber", "workplace_id").withColumn("bucket", bucket)
         self._use_rocksdb()
-        out = rows.where(F.col("outcome").isin(S.START, S.FINISH)).withColumn("bucket", bucket).groupBy(
-            "workplace_id", "bucket").transformWithStateInPandas(
-            OpenElements(), _FINISHED_OUT, "Append", "None", stored.groupBy("workplace_id", "bucket"))
+        out = self._by_element(rows.where(F.col("outcome").isin(S.START, S.FINISH))).transformWithStateInPandas(
+            OpenElements(), _FINISHED_OUT, "Append", "None",
+            self._by_element(single.withColumnRenamed("WorkplaceNumber", "workplace_id")))
         return self._run(out, "finished", trigger)
 
     def run_periods(self, trigger: dict | None = None, gap: str = "4 hours", lateness: str = "7 days") -> StreamingQuery:

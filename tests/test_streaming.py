@@ -4,14 +4,16 @@ from __future__ import annotations
 
 import os
 import tempfile
+from unittest.mock import Mock
 
+import pandas as pd
 import pyarrow.parquet as pq
 
 from brute_force import replay as brute_replay
 from takt import schemas
 from takt.sources.snapshots import conform
 from takt.sources.tables import read_table
-from takt.streaming.scan_stream import ScanStreamJob
+from takt.streaming.scan_stream import ElementCounts, OpenElements, ScanStreamJob
 
 
 def _load(folder, table):
@@ -99,3 +101,22 @@ def test_table_of_part_files_and_late_arrivals_lose_nothing(spark, odd):
     found = job.outcomes().collect()
     assert len(found) == len(set(table["scan_id"].to_pylist())) == len({r.scan_id for r in found})
     assert first.items() <= {r.scan_id: r.outcome for r in found}.items()
+
+
+def test_state_is_asked_once_for_many_elements():
+    """Made-up scans: each of 1,000 elements is started and finished in one micro-batch."""
+    n = 1000
+    scans = pd.DataFrame({
+        "scan_id": range(2 * n), "ts_us": range(2 * n), "workplace_id": 1, "OrderName": "made up", "PositionName": "é\"",
+        "ElementNumber": [*range(n)] * 2, "operator": 7, "outcome": ["START"] * n + ["FINISH"] * n})
+    for processor in (ElementCounts(), OpenElements()):
+        handle = Mock()
+        state = handle.getValueState.return_value
+        state.exists.return_value = False
+        processor.init(handle)
+        found = pd.concat(processor.handleInputRows((0,), iter([scans]), None))
+        assert len(found) == (2 * n if "outcome" in found else n)
+        assert len(handle.mock_calls) <= 4
+        # The saved state is read back alike.
+        state.exists.return_value, state.get.return_value = True, state.update.call_args.args[0]
+        assert processor.load() == ({(1, "made up", "é\"", i): 2 for i in range(n)} if "outcome" in found else {})
