@@ -29,6 +29,22 @@ def chunked_row_number(df: DataFrame, keys: list[str], order_cols: list[str],
             .drop("_local_rank", "_offset"))
 
 
+def keyed_row_number(df: DataFrame, keys: list[str], order_cols: list[str], bucket: str,
+                     out: str = "rank", most: int = 200_000) -> DataFrame:
+    """``row_number()`` over ``keys``, of which few have many rows; ``df`` is read more than once.
+
+    One shuffle by ``keys`` numbers the rows.  Only keys with more than ``most``
+    rows, found by counting hashes, are numbered per bucket, which shuffles more.
+    """
+    key = F.xxhash64(*keys)
+    large = [r[0] for r in df.groupBy(key.alias("key")).count().where(F.col("count") > most).select("key").collect()]
+    number = F.row_number().over(Window.partitionBy(*keys).orderBy(*order_cols))
+    if not large:
+        return df.withColumn(out, number)
+    return df.where(~key.isin(large)).withColumn(out, number).unionByName(
+        chunked_row_number(df.where(key.isin(large)), keys, order_cols, bucket, out))
+
+
 def chunked_running_max(df: DataFrame, keys: list[str], order_cols: list[str], bucket: str,
                         value: str, out: str) -> DataFrame:
     """Largest ``value`` over *earlier* rows of the same key, computed per bucket.

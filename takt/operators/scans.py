@@ -38,7 +38,7 @@ from pyspark.sql import functions as F
 from takt.functions import codes
 from takt.operators import login
 from takt.operators.joins import bounded_broadcast
-from takt.operators.ranking import chunked_row_number
+from takt.operators.ranking import keyed_row_number
 from takt.schemas import SLOT_COLUMNS
 from takt.session import materialize
 
@@ -226,7 +226,7 @@ class ScanReplay:
              .drop(s.scanner)
         reason = format_reason(j).when(F.col("WorkplaceID").isNull(), F.lit(UNKNOWN_SLOT))
         return materialize(j.select(
-            "scan_id", "ts", "Z", "ID", "f1", "f2", "f3", "workplace_id", "scanner",
+            "scan_id", "ts", "f1", "f2", "f3", "workplace_id", "scanner",
             reason.alias("reason"),
             F.when(F.col("f1") == codes.BADGE_PREFIX, "BADGE").otherwise("ELEMENT").alias("kind"),
             login.occupant_code(F.col("occupant")).alias("initial"),
@@ -280,7 +280,7 @@ class ScanReplay:
         """Logged-in element scans with an integer element number, ranked per element."""
         c = self.element_operators.where(F.col("operator").isNotNull()
                                          & F.col("ElementNumber").isNotNull())
-        ranked = chunked_row_number(c, ELEMENT_KEY, self.order_cols, "bucket")
+        ranked = keyed_row_number(c, ELEMENT_KEY, self.order_cols, "bucket")
         ranked = ranked.join(self.stored_counts(), ELEMENT_KEY, "left") \
                        .withColumn("stored_count", F.coalesce("stored_count", F.lit(0)).cast("bigint"))
         before = F.col("stored_count") + F.col("rank")

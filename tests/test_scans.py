@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from brute_force import replay as brute_replay
+from takt.operators.ranking import keyed_row_number
 from takt.operators.scans import ScanOrder, ScanReplay
 from takt.plans import scans as scan_jobs
 
@@ -208,3 +209,18 @@ def test_new_occupants_replace_the_stored_table(spark, odd, tmp_path):
     assert last and after == before | last
     merge_workplaces(spark, path, occupants)
     assert after == {(w.WorkplaceID, n): w[f"CurrentScanerUser{n}"] for w in spark.read.parquet(path).collect() for n in range(1, 6)}
+
+
+def test_ranks_of_elements_with_few_and_many_scans(spark):
+    """Made-up scans: most elements have two or three, one has 400."""
+    rows = spark.range(1000).selectExpr("id", "if(id % 5 < 2, -1, id div 10) as element", "id div 100 as bucket")
+    want = {}
+    for r in rows.orderBy("id").collect():
+        want.setdefault(r.element, []).append(r.id)
+    want = {i: n for ids in want.values() for n, i in enumerate(ids, 1)}
+    for most in (100, 1000):
+        ranked = keyed_row_number(rows, ["element"], ["id"], "bucket", most=most)
+        assert {r.id: r["rank"] for r in ranked.collect()} == want
+    ranked = keyed_row_number(rows, ["element"], ["id"], "bucket", most=1000)
+    exchanges = ranked._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+    assert exchanges == 1
