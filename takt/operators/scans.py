@@ -91,13 +91,22 @@ class ScanOrder:
         return ScanOrder(("scan_id",), bucket)
 
 
+# Distinct scans are found by sorting; a task that sorts so many takes a few hundred MB.
+SCANS_PER_TASK = 1_000_000
+
+
 # ------------------------------------------------------------------ dimensions
 
 def distinct_scans(raw: DataFrame) -> DataFrame:
     """One row per scan_id with ``copies``; redelivered copies are identical.
 
-    A partial aggregate: copies of a hot scan_id collapse map-side.
+    A partial aggregate: copies of a hot scan_id collapse map-side.  Where the
+    session's number of shuffle partitions is too small for the scans, they are
+    spread over more tasks first.
     """
+    tasks = raw.count() // SCANS_PER_TASK + 1
+    if tasks > int(raw.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+        raw = raw.repartition(tasks, "scan_id")
     return raw.groupBy("scan_id").agg(
         F.first("ts").alias("ts"), F.first("Z").alias("Z"), F.first("ID").alias("ID"),
         F.count(F.lit(1)).alias("copies"))

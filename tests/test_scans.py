@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from brute_force import replay as brute_replay
+from takt.operators import scans as S
 from takt.operators.ranking import keyed_row_number
 from takt.operators.scans import ScanOrder, ScanReplay
 from takt.plans import scans as scan_jobs
@@ -224,3 +225,12 @@ def test_ranks_of_elements_with_few_and_many_scans(spark):
     ranked = keyed_row_number(rows, ["element"], ["id"], "bucket", most=1000)
     exchanges = ranked._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
     assert exchanges == 1
+
+
+def test_many_scans_spread_over_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(S, "SCANS_PER_TASK", 10)
+    # Made up: 500 scans, each delivered twice.
+    raw = spark.range(1000).selectExpr("id div 2 as scan_id", "timestamp_seconds(id div 2) as ts", "'a:b:1' as Z", "'1:1' as ID")
+    found = S.distinct_scans(raw)
+    assert found.rdd.getNumPartitions() == 101
+    assert found.where("copies = 2").count() == found.count() == 500
