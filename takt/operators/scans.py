@@ -38,7 +38,7 @@ from pyspark.sql import functions as F
 from takt.functions import codes
 from takt.operators import login
 from takt.operators.joins import bounded_broadcast
-from takt.operators.ranking import keyed_row_number
+from takt.operators.ranking import keyed_row_number, span_bucket
 from takt.schemas import SLOT_COLUMNS
 from takt.session import materialize
 
@@ -66,13 +66,14 @@ class ScanOrder:
         return ScanOrder(("ts", "scan_id"), F.floor(F.unix_micros("ts") / F.lit(us)))
 
     @staticmethod
-    def adaptive(raw_scans: DataFrame, target_rows: int = 200_000,
-                 max_seconds: int = 3600) -> "ScanOrder":
+    def adaptive(raw_scans: DataFrame, target_rows: int = 50_000,
+                 max_seconds: int = 30 * 86_400) -> "ScanOrder":
         """Time order with chunks small enough for the busiest scanner.
 
-        Hourly chunks, unless the scanner with the most scans would average more
+        Monthly chunks, unless the scanner with the most scans would average more
         than ``target_rows`` per chunk over the scans' time span; then the chunk
-        width shrinks in proportion (down to one second).  Costs one partial
+        width shrinks in proportion (down to one second).  Each chunk has rows of
+        its own in several tables, so there should be few.  Costs one partial
         aggregate over the scans.
         """
         per_id = raw_scans.groupBy("ID").agg(
@@ -85,6 +86,12 @@ class ScanOrder:
         width = int(min(max_seconds, max(1.0, span * target_rows / row["n"])))
         return ScanOrder.by_time(width)
 
+    @staticmethod
+    def of_arrivals(scans: DataFrame, target_rows: int = 50_000) -> "ScanOrder":
+        """Arrival order in which the busiest scanner averages ``target_rows`` per chunk; ``ts`` only comes along."""
+        busiest = scans.groupBy("ID").count().agg(F.max("count")).first()[0] or 0
+        return ScanOrder(("scan_id", "ts"), span_bucket(scans, "scan_id", busiest // target_rows + 1))
+
     @staticmethod
     def by_arrival(bucket: Column) -> "ScanOrder":
         """Arrival order; ``bucket`` must not decrease with scan_id (see ``span_bucket``)."""
@@ -208,11 +215,14 @@ class ScanReplay:
     """The batch replay of a set of scans against stored slots and activities.
 
     Attributes are lazily built DataFrames sharing one prepared-scan plan.
+    ``distinct`` says that the scans hold no redelivered copies.
     """
 
     def __init__(self, raw_scans: DataFrame, workplaces: DataFrame, employees: DataFrame,
-                 activities: DataFrame, order: ScanOrder | None = None):
+                 activities: DataFrame, order: ScanOrder | None = None,
+                 distinct: bool = False):
         self.raw_scans = raw_scans
+        self.distinct = distinct
         self.workplaces = workplaces
         self.employees = employees
         self.activities = activities
@@ -227,7 +237,7 @@ class ScanReplay:
     @cached_property
     def prepared(self) -> DataFrame:
         """Distinct scans with fields, slot, reason and kind."""
-        d = decode(distinct_scans(self.raw_scans))
+        d = decode(self.raw_scans if self.distinct else distinct_scans(self.raw_scans))
         s = bounded_broadcast(slots(self.workplaces))
         d = d.withColumn("workplace_id", codes.parse_int(F.col("workplace"))) \
              .withColumn("scanner", codes.parse_scanner(F.col("scanner_text")))
@@ -275,11 +285,14 @@ class ScanReplay:
 
     @cached_property
     def element_operators(self) -> DataFrame:
+        """``operators_at_elements``, written once for all that read it."""
+        return materialize(self.operators_at_elements())
+
+    def operators_at_elements(self) -> DataFrame:
         """Every element scan at a known slot with the slot's occupant then."""
         elements = self.elements.select("scan_id", "ts", *login.CHUNK, "OrderName", "PositionName",
                                         "ElementNumber")
-        return materialize(login.occupants_at(elements, self.badge_outcomes, self.chunk_starts,
-                                              self.order_cols))
+        return login.occupants_at(elements, self.badge_outcomes, self.chunk_starts, self.order_cols)
 
     def stored_counts(self) -> DataFrame:
         return element_record_counts(self.activities)

@@ -110,5 +110,5 @@ def materialize(df, name: str = "intermediate"):
     """
     spark = df.sparkSession
     path = scratch_folder(spark, name)
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("overwrite").option("compression", "zstd").parquet(path)
     return spark.read.parquet(path)

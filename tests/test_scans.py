@@ -166,6 +166,20 @@ def test_surrogate_ids_follow_scan_order(spark, odd):
     assert got == {k: top + i + 1 for i, (_ts, k) in enumerate(accepted)}
 
 
+def test_only_busy_scanners_get_many_chunks(spark):
+    """Made-up scans: one scanner with 3,000 scans, evenly spread over a year."""
+    from takt.operators.scans import ScanOrder
+
+    raw = spark.range(3000).selectExpr(
+        "id * 7 + 5 as scan_id", "timestamp_seconds(1704067200 + id * 10512) as ts", "'1:1' as ID")
+    quiet = raw.select(ScanOrder.adaptive(raw).bucket.alias("chunk")).distinct().count()
+    assert quiet <= 14
+    for order in (ScanOrder.adaptive(raw, target_rows=100), ScanOrder.of_arrivals(raw, target_rows=100)):
+        sizes = [r["count"] for r in raw.groupBy(order.bucket.alias("chunk")).count().collect()]
+        assert 30 <= len(sizes) <= 32 and max(sizes) <= 101
+    assert raw.select(ScanOrder.of_arrivals(raw).bucket.alias("chunk")).distinct().count() == 1
+
+
 def test_adaptive_chunks_shrink_for_a_dense_scanner(spark):
     rows = [(i, T0 + dt.timedelta(seconds=i), "E:1:0", "1:1") for i in range(1000)]
     raw = spark.createDataFrame(rows, "scan_id long, ts timestamp, Z string, ID string")
