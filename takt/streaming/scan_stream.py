@@ -10,7 +10,7 @@ nothing twice:
 ``slots``       decodes and validates scans against the stored slots and staff,
                 and runs each slot's login state machine; element scans get
                 the slot's operator at that moment (state: one occupant per
-                slot, starting from workplaces).
+                slot, starting from workplaces, in the table ``occupants``).
 ``refused``     writes the outcome of scans that never reach a slot.
 ``elements``    numbers accepted element scans per element key (state: a record
                 count of every element, starting from the stored activities,
@@ -26,10 +26,11 @@ nothing twice:
 ``counts``      keeps per-day outcome counts, emitting updated counts each
                 micro-batch.
 
-The slot stage holds one ``applyInPandasWithState`` operator and the element
-stage one ``transformWithStateInPandas`` operator (which needs the RocksDB
-state store); Spark allows one such operator per query, hence the chain.  Each group's rows are sorted by
-``scan_id`` inside the state function, since a group arrives in chunks.
+The element stages hold one ``transformWithStateInPandas`` operator each (which
+needs the RocksDB state store); Spark allows one such operator per query, hence
+the chain.  Each group's rows are sorted by ``scan_id`` inside the state
+function, since a group arrives in chunks.  The slot stage writes its
+micro-batches itself: after a stop, restart it before the stages that read it.
 """
 
 from __future__ import annotations
@@ -41,21 +42,19 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from takt import schemas
 from takt.functions import codes
 from takt.operators import login
 from takt.operators.joins import bounded_broadcast
 from takt.operators import scans as S
-from takt.operators.slots import utc_day
+from takt.operators.slots import occupancy, utc_day
 
 CANDIDATE = "CANDIDATE"
 
 _SLOT_OUT = ("scan_id long, ts_us long, workplace_id long, scanner int, kind string, "
              "emp_id long, outcome string, holder_after long, operator long, "
              "OrderName string, PositionName string, ElementNumber int")
-_SLOT_STATE = "occupant long"
 _ELEMENT_OUT = ("scan_id long, ts_us long, workplace_id long, OrderName string, "
                 "PositionName string, ElementNumber int, outcome string, operator long")
 _FINISHED_OUT = ("finish_scan_id long, start_scan_id long, workplace_id long, OrderName string, "
@@ -76,40 +75,11 @@ def _columns(frames) -> dict:
     return cols
 
 
-def _value(v):
-    """A pandas cell as a Python value, NULL as None."""
-    return None if v is None or v != v else v
-
-
 _SLOT_COLS = [c.strip().split(" ")[0] for c in _SLOT_OUT.split(",")]
 _ELEMENT_COLS = [c.strip().split(" ")[0] for c in _ELEMENT_OUT.split(",")]
 _FINISHED_COLS = [c.strip().split(" ")[0] for c in _FINISHED_OUT.split(",")]
 
 
-def _slot_state_machine(key, frames, state):
-    c = _columns(frames)
-    occupant = state.get[0] if state.exists else int(c["initial"][0])
-    out = {name: [] for name in _SLOT_COLS}
-    for i, scan_id in enumerate(c["scan_id"]):
-        emp = _value(c["emp_id"][i])
-        number = _value(c["ElementNumber"][i])
-        if c["kind"][i] == "BADGE":
-            code = login.NO_EMPLOYEE if emp is None else int(emp)
-            outcome, occupant = login.badge_step(occupant, code, bool(c["eligible"][i]))
-            row = ("BADGE", None if emp is None else int(emp), outcome,
-                   None if occupant == login.FREE else occupant, None, None, None, None)
-        else:
-            operator = None if occupant == login.FREE else occupant
-            outcome = (S.NOT_LOGGED_IN if operator is None
-                       else S.BAD_FORMAT if number is None else CANDIDATE)
-            row = ("ELEMENT", None, outcome, None, operator, c["OrderName"][i],
-                   c["PositionName"][i], None if number is None else int(number))
-        for name, v in zip(_SLOT_COLS, (scan_id, c["ts_us"][i], key[0], key[1]) + row):
-            out[name].append(v)
-    state.update((occupant,))
-    yield pd.DataFrame(out)
-
-
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -222,8 +192,8 @@ class ScanStreamJob:
         return f"{self.root}/_checkpoints/{name}"
 
     def _read(self, path: str, schema, glob: str | None = None,
-              max_files: int | None = None) -> DataFrame:
-        reader = self.spark.readStream.schema(schema)
+              max_files: int | None = None, nested: bool = False) -> DataFrame:
+        reader = self.spark.readStream.schema(schema).option("recursiveFileLookup", nested)
         if glob:
             reader = reader.option("pathGlobFilter", glob)
         if max_files:
@@ -245,6 +215,14 @@ class ScanStreamJob:
             q.awaitTermination()
         return q
 
+    def _run_batches(self, df: DataFrame, name: str, write, mode: str, trigger: dict | None) -> StreamingQuery:
+        """Like ``_run``, for a stage that writes each micro-batch with ``write``."""
+        q = (df.writeStream.outputMode(mode).foreachBatch(write).option("checkpointLocation", self.checkpoint(name))
+             .trigger(**(trigger or {"availableNow": True})).start())
+        if not trigger:
+            q.awaitTermination()
+        return q
+
     # -- stages ---------------------------------------------------------------
     def run_unique(self, trigger: dict | None = None) -> StreamingQuery:
         """Drop redelivered copies.  Source files arrive in scan order, so this
@@ -256,30 +234,34 @@ class ScanStreamJob:
         return self._run(raw.dropDuplicates(["scan_id"]), "unique", trigger)
 
     def run_slots(self, trigger: dict | None = None) -> StreamingQuery:
-        self._use_rocksdb()
-        scans = self._read(self.path("unique"), schemas.SCAN_REQUESTS)
-        d = S.decode(scans)
-        d = d.withColumn("workplace_id", codes.parse_int(F.col("workplace"))) \
-             .withColumn("scanner", codes.parse_scanner(F.col("scanner_text")))
-        s = bounded_broadcast(S.slots(self.workplaces))
-        j = d.join(s, (d.workplace_id == s.WorkplaceID) & (d.scanner == s.scanner), "inner") \
-             .drop(s.scanner)
-        j = j.where(S.format_reason(j).isNull())
-        staff = S.staff_titles(self.employees).select("EmpID", "eligible")
-        badge = F.col("f1") == codes.BADGE_PREFIX
-        j = j.select(
-            "scan_id", F.unix_micros("ts").alias("ts_us"), "workplace_id", "scanner",
-            F.when(badge, "BADGE").otherwise("ELEMENT").alias("kind"),
-            F.when(badge, codes.parse_int(F.col("f2"))).alias("emp_id"),
-            F.when(~badge, F.col("f1")).alias("OrderName"),
-            F.when(~badge, F.col("f2")).alias("PositionName"),
-            F.when(~badge, codes.parse_int(F.col("f3")).try_cast("int")).alias("ElementNumber"),
-            login.occupant_code(F.col("occupant")).alias("initial"))
-        j = j.join(staff, j.emp_id == staff.EmpID, "left").drop("EmpID") \
-             .withColumn("eligible", F.coalesce("eligible", F.lit(False)))
-        out = j.groupBy("workplace_id", "scanner").applyInPandasWithState(
-            _slot_state_machine, _SLOT_OUT, _SLOT_STATE, "append", GroupStateTimeout.NoTimeout)
-        return self._run(out, "slots", trigger)
+        """Log operators in and out at the slots, and give each element scan the operator at its slot then.
+
+        A micro-batch is replayed in chunks of its slots from the occupants
+        that the one before left, so a busy slot spreads over many tasks.  What
+        it writes replaces what a stopped attempt at the same micro-batch left.
+        """
+        def decide(scans: DataFrame, batch_id: int) -> None:
+            workplaces = self._workplaces_before(batch_id)
+            r = S.ScanReplay(scans, workplaces, self.employees, self.activities, S.ScanOrder.of_arrivals(scans), distinct=True)
+            occupancy(r.badge_outcomes, workplaces, r.order_cols).write.mode("overwrite").parquet(
+                f"{self.path('occupants')}/{batch_id}")
+            badges = r.badge_outcomes.withColumn("kind", F.lit("BADGE"))
+            elements = r.operators_at_elements().withColumns({
+                "kind": F.lit("ELEMENT"),
+                "outcome": F.when(F.col("operator").isNull(), S.NOT_LOGGED_IN)
+                            .when(F.col("ElementNumber").isNull(), S.BAD_FORMAT).otherwise(CANDIDATE)})
+            badges.unionByName(elements, allowMissingColumns=True).withColumn("ts_us", F.unix_micros("ts")) \
+                  .select(*_SLOT_COLS).write.mode("overwrite").parquet(f"{self.path('slots')}/{batch_id}")
+
+        return self._run_batches(self._read(self.path("unique"), schemas.SCAN_REQUESTS), "slots", decide, "append", trigger)
+
+    def _workplaces_before(self, batch_id: int) -> DataFrame:
+        """Workplaces with the occupants that micro-batch ``batch_id`` of the slot stage starts with."""
+        stored = self.workplaces.select("WorkplaceID", *schemas.SLOT_COLUMNS)
+        if not batch_id:
+            return stored
+        kept = self.spark.read.parquet(f"{self.path('occupants')}/{batch_id - 1}")
+        return kept.join(stored, "WorkplaceID", "left_semi").unionByName(stored.join(kept, "WorkplaceID", "left_anti"))
 
     def run_refused(self, trigger: dict | None = None) -> StreamingQuery:
         """Write the outcome of malformed scans and of those at unknown slots."""
@@ -291,7 +273,7 @@ class ScanStreamJob:
         return rows.withColumn("bucket", F.pmod(F.hash(*S.ELEMENT_KEY), F.lit(self.element_buckets))).groupBy("bucket")
 
     def run_elements(self, trigger: dict | None = None) -> StreamingQuery:
-        rows = self._read(self.path("slots"), _SLOT_OUT)
+        rows = self._read(self.path("slots"), _SLOT_OUT, nested=True)
         stored = S.element_record_counts(self.activities).where(F.col("ElementNumber").isNotNull())
         self._use_rocksdb()
         out = self._by_element(rows.where(F.col("outcome") == CANDIDATE)).transformWithStateInPandas(
@@ -339,7 +321,7 @@ class ScanStreamJob:
         """Per-day outcome counts, updated rows written per micro-batch."""
         self._use_rocksdb()
         invalid = self._read(self.path("refused"), _REFUSED_OUT).select("ts", "outcome")
-        slots = self._read(self.path("slots"), _SLOT_OUT) \
+        slots = self._read(self.path("slots"), _SLOT_OUT, nested=True) \
             .where(F.col("outcome") != CANDIDATE) \
             .select(F.timestamp_micros("ts_us").alias("ts"), "outcome")
         elements = self._read(self.path("elements"), _ELEMENT_OUT) \
@@ -353,12 +335,7 @@ class ScanStreamJob:
             batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite") \
                  .parquet(f"{path}/batch_id={batch_id}")
 
-        q = (counts.writeStream.outputMode("update").foreachBatch(write_batch)
-             .option("checkpointLocation", self.checkpoint("counts"))
-             .trigger(**(trigger or {"availableNow": True})).start())
-        if not trigger:
-            q.awaitTermination()
-        return q
+        return self._run_batches(counts, "counts", write_batch, "update", trigger)
 
     def run_available(self) -> None:
         """Process everything that has arrived, stage by stage, then stop."""
@@ -375,7 +352,7 @@ class ScanStreamJob:
 
     # -- results --------------------------------------------------------------
     def slot_rows(self) -> DataFrame:
-        return self.spark.read.parquet(self.path("slots"))
+        return self.spark.read.schema(_SLOT_OUT).option("recursiveFileLookup", True).parquet(self.path("slots"))
 
     def element_rows(self) -> DataFrame:
         return self.spark.read.parquet(self.path("elements"))
