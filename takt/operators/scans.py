@@ -67,10 +67,10 @@ class ScanOrder:
 
     @staticmethod
     def adaptive(raw_scans: DataFrame, target_rows: int = 50_000,
-                 max_seconds: int = 30 * 86_400) -> "ScanOrder":
+                 max_seconds: int = 86_400) -> "ScanOrder":
         """Time order with chunks small enough for the busiest scanner.
 
-        Monthly chunks, unless the scanner with the most scans would average more
+        Daily chunks, unless the scanner with the most scans would average more
         than ``target_rows`` per chunk over the scans' time span; then the chunk
         width shrinks in proportion (down to one second).  Each chunk has rows of
         its own in several tables, so there should be few.  Costs one partial
