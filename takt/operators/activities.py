@@ -21,17 +21,16 @@ def _record():
 
 
 def first_two_records(activities: DataFrame) -> DataFrame:
-    """Per element: row count, first record and second record (NULL if none).
+    """Per element: first record, second record (NULL if none), and ``n_rows``, 1 for a single record or more.
 
-    Two partial aggregates instead of a per-element sort: the first record is
-    a ``min``; the second is the ``min`` over the element's other records.
+    The records are shuffled once.  Spark drops those beyond an element's first
+    two before that, so an element with very many doesn't fill a task.
     """
-    firsts = activities.groupBy(*ELEMENT).agg(F.min(_record()).alias("first"),
-                                              F.count(F.lit(1)).alias("n_rows"))
-    multi = firsts.where(F.col("n_rows") >= 2).select(*ELEMENT, "first")
-    seconds = (activities.join(multi, ELEMENT).where(_record() > F.col("first"))
-               .groupBy(*ELEMENT).agg(F.min(_record()).alias("second")))
-    return firsts.join(seconds, ELEMENT, "left")
+    order = Window.partitionBy(*ELEMENT).orderBy(_record())
+    early = activities.select(*ELEMENT, "Timestamp", "ActivityID", "EmpID", F.dense_rank().over(order).alias("place")).where("place <= 2")
+    return early.groupBy(*ELEMENT).agg(
+        F.min(_record()).alias("first"), F.count(F.lit(1)).alias("n_rows"),
+        F.min(F.when(F.col("place") == 2, _record())).alias("second"))
 
 
 def work_durations(activities: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ import math
 
 import pyarrow.parquet as pq
 
+from takt.operators import activities
 from takt.plans import reports
 
 
@@ -78,3 +79,15 @@ def test_plan_beside_recorded_work(spark):
         "ActivityID long, WorkplaceNumber long, OrderName string, PositionName string, ElementNumber int, Timestamp timestamp, EmpID long")
     found = {r[0]: tuple(r[4:]) for r in plan_vs_actual(orders, log).collect()}
     assert found == {1: (at(7), at(10), 2.0, 1), 2: (None,) * 4, 3: (None,) * 4, 4: (None, None, None, 0)}
+
+
+def test_first_two_records_need_one_shuffle(spark):
+    """Made-up records: element 0 has one, element 1 two and element 2 fifty."""
+    log = spark.range(53).selectExpr(
+        "52 - id as ActivityID", "1L as WorkplaceNumber", "'a' as OrderName", "'p' as PositionName",
+        "cast(case when id = 0 then 0 when id < 3 then 1 else 2 end as int) as ElementNumber",
+        "timestamp_seconds(100 - id div 2) as Timestamp", "id as EmpID")
+    records = activities.first_two_records(log)
+    assert records._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    got = {r.ElementNumber: (r.first.id, r.second and r.second.id, r.n_rows > 1) for r in records.collect()}
+    assert got == {0: (52, None, False), 1: (50, 51, True), 2: (0, 1, True)}
