@@ -100,6 +100,8 @@ class ScanOrder:
 
 # Distinct scans are found by sorting; a task that sorts so many takes a few hundred MB.
 SCANS_PER_TASK = 1_000_000
+# Ids of scans delivered again are broadcast up to this number, a few hundred MB.
+REPEATED_IDS = 4_000_000
 
 
 # ------------------------------------------------------------------ dimensions
@@ -107,14 +109,28 @@ SCANS_PER_TASK = 1_000_000
 def distinct_scans(raw: DataFrame) -> DataFrame:
     """One row per scan_id with ``copies``; redelivered copies are identical.
 
-    A partial aggregate: copies of a hot scan_id collapse map-side.  Where the
-    session's number of shuffle partitions is too small for the scans, they are
-    spread over more tasks first.
+    Only the ids are shuffled to find those delivered again.  Where these are
+    few, all other scans stay in their tasks and keep their order, which also
+    makes later shuffles and tables smaller.  Otherwise all scans are grouped,
+    spread over more tasks where the session's number of shuffle partitions is
+    too small for them.
     """
-    tasks = raw.count() // SCANS_PER_TASK + 1
+    total = raw.count()
+    tasks = total // SCANS_PER_TASK + 1
+    ids = raw.select("scan_id").repartition(max(tasks, raw.sparkSession.sparkContext.defaultParallelism), "scan_id")
+    again = materialize(ids.groupBy("scan_id").count().where("count > 1").select(F.col("scan_id").alias("again")), "repeated-scans")
+    if again.count() <= min(total // 10, REPEATED_IDS):
+        again, same = F.broadcast(again), F.col("scan_id").eqNullSafe(F.col("again"))
+        return raw.join(again, same, "left_anti").select("scan_id", "ts", "Z", "ID", F.lit(1).cast("long").alias("copies")).unionByName(
+            _merge_copies(raw.join(again, same, "left_semi")))
     if tasks > int(raw.sparkSession.conf.get("spark.sql.shuffle.partitions")):
         raw = raw.repartition(tasks, "scan_id")
-    return raw.groupBy("scan_id").agg(
+    return _merge_copies(raw)
+
+
+def _merge_copies(scans: DataFrame) -> DataFrame:
+    """A partial aggregate: copies of a hot scan_id collapse map-side."""
+    return scans.groupBy("scan_id").agg(
         F.first("ts").alias("ts"), F.first("Z").alias("Z"), F.first("ID").alias("ID"),
         F.count(F.lit(1)).alias("copies"))
 

@@ -248,3 +248,11 @@ def test_many_scans_spread_over_more_tasks(spark, monkeypatch):
     found = S.distinct_scans(raw)
     assert found.rdd.getNumPartitions() == 101
     assert found.where("copies = 2").count() == found.count() == 500
+
+
+def test_scans_delivered_once_stay_in_place(spark):
+    # Made up: of 1,000 scans only numbers 0 to 4 are delivered again.
+    raw = spark.range(1005).selectExpr("id % 1000 as scan_id", "timestamp_seconds(id % 1000) as ts", "'a:b:1' as Z", "'1:1' as ID")
+    found = [(r.scan_id, r.copies) for r in S.distinct_scans(raw).collect()]
+    assert found[:995] == [(i, 1) for i in range(5, 1000)]
+    assert sorted(found[995:]) == [(i, 2) for i in range(5)]
