@@ -225,6 +225,15 @@ def element_record_counts(activities: DataFrame) -> DataFrame:
         .withColumnRenamed("WorkplaceNumber", "workplace_id")
 
 
+def record_phases(candidates: DataFrame, stored_counts: DataFrame, order_cols: list[str]) -> DataFrame:
+    """``candidates`` with their ``rank`` among the scans of their element, its ``stored_count``, and the ``phase`` these give."""
+    ranked = keyed_row_number(candidates, ELEMENT_KEY, order_cols, "bucket")
+    ranked = ranked.join(stored_counts, ELEMENT_KEY, "left") \
+                   .withColumn("stored_count", F.coalesce("stored_count", F.lit(0)).cast("bigint"))
+    before = F.col("stored_count") + F.col("rank")
+    return ranked.withColumn("phase", F.when(before == 1, START).when(before == 2, FINISH).otherwise(ALREADY_FINISHED))
+
+
 # ------------------------------------------------------------------ replay
 
 class ScanReplay:
@@ -318,12 +327,7 @@ class ScanReplay:
         """Logged-in element scans with an integer element number, ranked per element."""
         c = self.element_operators.where(F.col("operator").isNotNull()
                                          & F.col("ElementNumber").isNotNull())
-        ranked = keyed_row_number(c, ELEMENT_KEY, self.order_cols, "bucket")
-        ranked = ranked.join(self.stored_counts(), ELEMENT_KEY, "left") \
-                       .withColumn("stored_count", F.coalesce("stored_count", F.lit(0)).cast("bigint"))
-        before = F.col("stored_count") + F.col("rank")
-        phase = F.when(before == 1, START).when(before == 2, FINISH).otherwise(ALREADY_FINISHED)
-        return materialize(ranked.withColumn("phase", phase))
+        return materialize(record_phases(c, self.stored_counts(), self.order_cols))
 
     @cached_property
     def element_outcomes(self) -> DataFrame:

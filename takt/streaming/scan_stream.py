@@ -12,12 +12,10 @@ nothing twice:
                 the slot's operator at that moment (state: one occupant per
                 slot, starting from workplaces, in the table ``occupants``).
 ``refused``     writes the outcome of scans that never reach a slot.
-``elements``    numbers accepted element scans per element key (state: a record
-                count of every element, starting from the stored activities,
-                never expired because a finished element stays finished).
-                Groups are hash buckets of the elements, each with one value
-                of state, so a busy workplace spreads over all tasks and
-                Spark's costs are paid per bucket, not per element.
+``elements``    numbers accepted element scans per element key, after the stored
+                activities and the scans accepted before (state: what the
+                stage wrote, never expired because a finished element stays
+                finished).
 ``activities``  appends START and FINISH scans to the activity log.
 ``finished``    pairs every FINISH with its element's earlier record (state: the
                 first record of open elements only).
@@ -26,11 +24,13 @@ nothing twice:
 ``counts``      keeps per-day outcome counts, emitting updated counts each
                 micro-batch.
 
-The element stages hold one ``transformWithStateInPandas`` operator each (which
-needs the RocksDB state store); Spark allows one such operator per query, hence
-the chain.  Each group's rows are sorted by ``scan_id`` inside the state
-function, since a group arrives in chunks.  The slot stage writes its
-micro-batches itself: after a stop, restart it before the stages that read it.
+``finished`` holds a ``transformWithStateInPandas`` operator (which needs the
+RocksDB state store).  Its groups are hash buckets of the elements, each with one
+value of state, so a busy workplace spreads over all tasks and Spark's costs are
+paid per bucket, not per element.  Each group's rows are sorted by ``scan_id``
+inside the state function, since a group arrives in chunks.  The slot and element
+stages write their micro-batches themselves: after a stop, restart them before the
+stages that read them.
 """
 
 from __future__ import annotations
@@ -48,6 +48,7 @@ from takt.functions import codes
 from takt.operators import login
 from takt.operators.joins import bounded_broadcast
 from takt.operators import scans as S
+from takt.operators.ranking import span_bucket
 from takt.operators.slots import occupancy, utc_day
 
 CANDIDATE = "CANDIDATE"
@@ -171,7 +172,7 @@ class ScanStreamJob:
 
     ``source``: folder the scan files arrive in (``source_glob`` filters names);
 ``root``: folder for the job's sinks and checkpoints, one sub-folder each;
-    ``element_buckets``: groups that all elements are spread over, part of the
+    ``element_buckets``: groups that open elements are spread over, part of the
     state's key and so fixed for a checkpoint's lifetime.
     """
 
@@ -201,7 +202,7 @@ class ScanStreamJob:
         return reader.parquet(path)
 
     def _use_rocksdb(self) -> None:
-        """Keep streaming state in RocksDB (required by the element stage); a query
+        """Keep streaming state in RocksDB (required by the stage of finished elements); a query
         keeps the provider recorded in its checkpoint on restart."""
         if self.spark.conf.get(STATE_PROVIDER, "") != ROCKSDB:
             self.spark.conf.set(STATE_PROVIDER, ROCKSDB)
@@ -269,20 +270,38 @@ class ScanStreamJob:
         return self._run(invalid_outcomes(scans, self.workplaces), "refused", trigger)
 
     def _by_element(self, rows: DataFrame):
-        """Groups of the element stages: ``rows`` by hash bucket of their element."""
+        """Groups of the stage of finished elements: ``rows`` by hash bucket of their element."""
         return rows.withColumn("bucket", F.pmod(F.hash(*S.ELEMENT_KEY), F.lit(self.element_buckets))).groupBy("bucket")
 
     def run_elements(self, trigger: dict | None = None) -> StreamingQuery:
-        rows = self._read(self.path("slots"), _SLOT_OUT, nested=True)
-        stored = S.element_record_counts(self.activities).where(F.col("ElementNumber").isNotNull())
-        self._use_rocksdb()
-        out = self._by_element(rows.where(F.col("outcome") == CANDIDATE)).transformWithStateInPandas(
-            ElementCounts(), _ELEMENT_OUT, "Append", "None", self._by_element(stored))
-        return self._run(out, "elements", trigger)
+        """Decide element scans by how many records their element has.
+
+        A micro-batch numbers its scans after the stored activities and what the
+        ones before it accepted, which is the state that a restart goes on from.
+        What it writes replaces what a stopped attempt at it left.
+        """
+        def decide(rows: DataFrame, batch_id: int) -> None:
+            scans = rows.where(F.col("outcome") == CANDIDATE).drop("outcome")
+            scans = scans.withColumn("bucket", span_bucket(scans, "scan_id"))
+            decided = S.record_phases(scans, S.element_record_counts(self._records_before(batch_id)), ["scan_id"])
+            accepted = F.col("phase").isin(S.START, S.FINISH)
+            decided.withColumns({"outcome": F.col("phase"), "operator": F.when(accepted, F.col("operator"))}) \
+                   .select(*_ELEMENT_COLS).write.mode("overwrite").parquet(f"{self.path('elements')}/batch_id={batch_id}")
+
+        return self._run_batches(self._read(self.path("slots"), _SLOT_OUT, nested=True), "elements", decide, "append", trigger)
+
+    def _records_before(self, batch_id: int) -> DataFrame:
+        """Element keys of the records that micro-batch ``batch_id`` of the element stage starts with."""
+        stored = self.activities.select(*S.STORED_KEY)
+        if not batch_id:
+            return stored
+        decided = self.spark.read.schema(f"{_ELEMENT_OUT}, batch_id long").parquet(self.path("elements"))
+        return stored.unionByName(decided.where((F.col("batch_id") < batch_id) & F.col("outcome").isin(S.START, S.FINISH))
+                                  .withColumnRenamed("workplace_id", "WorkplaceNumber").select(*S.STORED_KEY))
 
     def run_finished(self, trigger: dict | None = None) -> StreamingQuery:
         """Report each element in the micro-batch that brings its finish, however old its first record is."""
-        rows = self._read(self.path("elements"), _ELEMENT_OUT)
+        rows = self._read(self.path("elements"), _ELEMENT_OUT, nested=True)
         single = self.activities.where(F.col("ElementNumber").isNotNull()).groupBy(*S.STORED_KEY).agg(
             F.count(F.lit(1)).alias("records"), F.first(F.unix_micros("Timestamp")).alias("ts_us")).where("records = 1")
         self._use_rocksdb()
@@ -309,7 +328,7 @@ class ScanStreamJob:
     def run_activities(self, trigger: dict | None = None) -> StreamingQuery:
         """Append accepted scans to the activity log, ids after the stored maximum."""
         top = self.activities.agg(F.max("ActivityID")).first()[0] or 0
-        rows = self._read(self.path("elements"), _ELEMENT_OUT)
+        rows = self._read(self.path("elements"), _ELEMENT_OUT, nested=True)
         acc = rows.where(F.col("outcome").isin(S.START, S.FINISH)).select(
             (F.lit(top) + F.col("scan_id")).cast("bigint").alias("ActivityID"),
             F.col("workplace_id").alias("WorkplaceNumber"), "OrderName", "PositionName",
@@ -324,7 +343,7 @@ class ScanStreamJob:
         slots = self._read(self.path("slots"), _SLOT_OUT, nested=True) \
             .where(F.col("outcome") != CANDIDATE) \
             .select(F.timestamp_micros("ts_us").alias("ts"), "outcome")
-        elements = self._read(self.path("elements"), _ELEMENT_OUT) \
+        elements = self._read(self.path("elements"), _ELEMENT_OUT, nested=True) \
             .select(F.timestamp_micros("ts_us").alias("ts"), "outcome")
         counts = invalid.unionByName(slots).unionByName(elements) \
             .groupBy(utc_day(F.col("ts")).alias("day"), "outcome").agg(
@@ -355,7 +374,7 @@ class ScanStreamJob:
         return self.spark.read.schema(_SLOT_OUT).option("recursiveFileLookup", True).parquet(self.path("slots"))
 
     def element_rows(self) -> DataFrame:
-        return self.spark.read.parquet(self.path("elements"))
+        return self.spark.read.schema(_ELEMENT_OUT).option("recursiveFileLookup", True).parquet(self.path("elements"))
 
     def outcomes(self) -> DataFrame:
         """``scan_id, outcome, operator`` of every scan decided so far."""

@@ -99,6 +99,26 @@ def test_repeated_micro_batch_starts_from_the_same_occupants(spark, odd):
     assert len({r.scan_id for r in once}) == len(once)
 
 
+def test_repeated_micro_batch_counts_the_same_records(spark, odd):
+    """The element stage stops after it wrote its second micro-batch, before Spark noted that it had ended."""
+    table = pq.read_table(f"{odd}/scan_requests.parquet").sort_by("scan_id")
+    source, root = (tempfile.mkdtemp(prefix="run-", dir="/tmp") for _ in range(2))
+    half = table.num_rows // 2
+    job = _job(spark, odd, source, root)
+    for i, part in enumerate((table.slice(0, half), table.slice(half))):
+        pq.write_table(part, os.path.join(source, f"part-{i}.parquet"))
+        job.run_unique()
+        job.run_slots()
+        # What the stage wrote is its state, so that no scan passes through a store of single keys.
+        assert not job.run_elements().lastProgress["stateOperators"]
+    once = sorted(job.element_rows().collect(), key=lambda r: r.scan_id)
+    for name in ("1", ".1.crc"):
+        os.remove(f"{job.checkpoint('elements')}/commits/{name}")
+    job.run_elements()
+    assert sorted(job.element_rows().collect(), key=lambda r: r.scan_id) == once
+    assert len({r.scan_id for r in once}) == len(once)
+
+
 def test_table_of_part_files_and_late_arrivals_lose_nothing(spark, odd):
     """The later half of the scans arrives first; every scan still gets one outcome."""
     from takt.streaming import jobs
