@@ -206,6 +206,8 @@ class ScanStreamJob:
         keeps the provider recorded in its checkpoint on restart."""
         if self.spark.conf.get(STATE_PROVIDER, "") != ROCKSDB:
             self.spark.conf.set(STATE_PROVIDER, ROCKSDB)
+        # Counting the rows of state would look up every key once more.
+        self.spark.conf.set("spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows", "false")
 
     def _run(self, df: DataFrame, name: str, trigger: dict | None) -> StreamingQuery:
         """Start a stage; with a continuous trigger it keeps running and its handle is the caller's."""
