@@ -37,6 +37,7 @@ from pyspark.sql import functions as F
 
 FREE = -1        # occupant code of a free slot inside the replay
 NO_EMPLOYEE = -(1 << 63)  # badge whose employee field is not an integer
+FIRST = -(1 << 63)  # scan id and time that sort before those of all scans
 
 LOGIN, LOGIN_DENIED, LOGOUT, OCCUPIED, BAD_FORMAT = (
     "LOGIN", "LOGIN_DENIED", "LOGOUT", "OCCUPIED", "BAD_FORMAT")
@@ -190,8 +191,12 @@ def badge_step(state: int, emp: int, eligible: bool) -> tuple[str, int]:
 
 
 def _replay(columns: dict, lo: int, hi: int, carried: list[str]) -> dict:
-    """Outcome and occupant after each badge of one chunk, beside its ``carried`` columns."""
-    state = int(columns["bucket_start"][lo])
+    """Outcome and occupant after each badge of one chunk, beside its ``carried`` columns.
+
+    The chunk's first row is no badge; its employee is the occupant at the start.
+    """
+    state = int(columns["emp_id"][lo])
+    lo += 1
     outcomes, holders = [], []
     for e, ok in zip(columns["emp_id"][lo:hi], columns["eligible"][lo:hi]):
         outcome, state = badge_step(state, e, ok)
@@ -239,9 +244,11 @@ def replay_badges(badges: DataFrame, starts: DataFrame, order_cols: list[str]) -
     """
     times = [c for c in order_cols if c != "scan_id"]
     carried = ["scan_id", *CHUNK, "emp_id", *times]
-    rows = badges.join(starts, CHUNK).select(
-        "scan_id", *CHUNK, _employee_code(), "eligible", "bucket_start",
-        *[F.unix_micros(c).alias(c) for c in times])
+    # Joined instead, the starts of many chunks would be held in memory by every task.
+    first = F.lit(FIRST)
+    rows = badges.select("scan_id", *CHUNK, _employee_code(), "eligible", *[F.unix_micros(c).alias(c) for c in times]).unionByName(
+        starts.select(first.alias("scan_id"), *CHUNK, F.col("bucket_start").alias("emp_id"), F.lit(False).alias("eligible"),
+                      *[first.alias(c) for c in times])).where(F.col("bucket").isNotNull())
     found = _sorted_groups(rows, CHUNK, order_cols, functools.partial(_replay, carried=carried),
                            _REPLAY_SCHEMA + "".join(f", {c} long" for c in times))
     return found.withColumns({"emp_id": F.nullif("emp_id", F.lit(NO_EMPLOYEE)),
@@ -253,16 +260,18 @@ def occupants_at(scans: DataFrame, badge_results: DataFrame, starts: DataFrame,
     """``scans`` with ``operator``, the occupant of the slot just before each (NULL when free).
 
     An as-of lookup: within each chunk, the occupant after the last earlier
-    badge, else the chunk's starting occupant.  Runs as a JVM window partitioned
-    by chunk, through which the scans carry their columns.
+    badge, else the chunk's starting occupant, which stands before all badges.
+    Runs as a JVM window partitioned by chunk, through which the scans carry
+    their columns.
     """
     keys = list(dict.fromkeys([*CHUNK, *order_cols, "scan_id"]))
     events = badge_results.select(*keys, F.coalesce("holder_after", F.lit(FREE)).alias("_holder"))
+    # Rows without a scan sort first.
+    events = events.unionByName(starts.select(*CHUNK, F.col("bucket_start").alias("_holder")), allowMissingColumns=True)
     probes = scans.withColumn("_probe", F.lit(True))
     w = (Window.partitionBy(*CHUNK).orderBy(*order_cols)
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    both = events.unionByName(probes, allowMissingColumns=True).withColumn(
+    both = events.unionByName(probes, allowMissingColumns=True).where(F.col("bucket").isNotNull()).withColumn(
         "_last", F.last("_holder", ignorenulls=True).over(w))
-    code = F.coalesce("_last", "bucket_start")
-    return both.where("_probe").join(starts, CHUNK).select(
-        *scans.columns, F.when(code != FREE, code).alias("operator"))
+    return both.where("_probe").select(
+        *scans.columns, F.when(F.col("_last") != FREE, F.col("_last")).alias("operator"))

@@ -256,3 +256,16 @@ def test_scans_delivered_once_stay_in_place(spark):
     found = [(r.scan_id, r.copies) for r in S.distinct_scans(raw).collect()]
     assert found[:995] == [(i, 1) for i in range(5, 1000)]
     assert sorted(found[995:]) == [(i, 2) for i in range(5)]
+
+
+def test_chunk_starts_are_not_held_by_every_task(spark):
+    """Made-up badges: employee 7 holds the slot when the second chunk starts, and logs out in it."""
+    from takt.operators import login
+
+    badges = spark.sql("""select * from values (1L, timestamp'2024-01-01', 5L, 1, 0L, 8L, true), (2L, timestamp'2024-01-02', 5L, 1, 1L, 7L, true)
+                          as t(scan_id, ts, workplace_id, scanner, bucket, emp_id, eligible)""")
+    starts = spark.sql("select * from values (5L, 1, 0L, -1L), (5L, 1, 1L, 7L) as t(workplace_id, scanner, bucket, bucket_start)")
+    found = login.replay_badges(badges, starts, ["ts", "scan_id"])
+    assert {(r.scan_id, r.outcome, r.holder_after) for r in found.collect()} == {(1, "LOGIN", 8), (2, "LOGOUT", None)}
+    held = login.occupants_at(badges.select("scan_id", "ts", *login.CHUNK), found, starts, ["ts", "scan_id"])
+    assert all("Join" not in df._jdf.queryExecution().optimizedPlan().toString() for df in (found, held))
