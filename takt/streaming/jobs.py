@@ -92,8 +92,7 @@ def stream_replay_corrections(spark: SparkSession, folder: str) -> DataFrame:
     """Scans that the continuous job decided otherwise than their true order does; writes the corrected activity log."""
     j = job(spark, folder)
     log = activities_after(j)
-    scans = conform(read_table(spark, folder, "scan_requests"), schemas.SCAN_REQUESTS)
-    replay = ScanReplay(scans, j.workplaces, j.employees, j.activities)
+    replay = ScanReplay(j.unique_scans(), j.workplaces, j.employees, j.activities, distinct=True)
     found = materialize(corrections.differences(j.outcomes(), replay.outcomes), "corrections")
     corrections.corrected_log(log, found, replay.accepted).write.parquet(j.path("corrected-activities"))
     return found

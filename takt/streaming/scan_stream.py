@@ -372,6 +372,10 @@ class ScanStreamJob:
         self.run_elements()
 
     # -- results --------------------------------------------------------------
+    def unique_scans(self) -> DataFrame:
+        """Every scan that has arrived, once."""
+        return self.spark.read.parquet(self.path("unique"))
+
     def slot_rows(self) -> DataFrame:
         return self.spark.read.schema(_SLOT_OUT).option("recursiveFileLookup", True).parquet(self.path("slots"))
 
